@@ -7,7 +7,7 @@ from tillmart.functions.measures import or_zero
 from tillmart.operators.sales import member_sales
 from tillmart.scaling.graphs import pagerank
 from tillmart.scaling.pairs import pairs_between
-from tillmart.scaling.skew import find_hot_keys
+from tillmart.scaling.skew import Skew
 from tillmart.scaling.timelines import consecutive
 from tillmart.sources import Source, materialize, read_table
 
@@ -20,7 +20,7 @@ def next_purchase_centrality(spark: SparkSession, source: Source, damping: float
     """
     lines = member_sales(read_table(spark, source, "order_lines"), "sku_id", "paid_ts")
     purchases = lines.groupBy("member_id", "paid_ts").agg(F.collect_set("sku_id").alias("skus"))
-    steps = consecutive(purchases, ["member_id"], "paid_ts", "skus", find_hot_keys(lines, "member_id"))
+    steps = consecutive(purchases, ["member_id"], "paid_ts", "skus", Skew(lines).of("member_id"))
     counted = steps.groupBy("earlier", "later").agg(F.count("*").alias("weight"))
     edges = materialize(pairs_between(counted, "earlier", "later", F.col("a") != F.col("b")))
     skus = materialize(lines.select(F.col("sku_id").alias("node")).distinct())

@@ -1,17 +1,18 @@
 """Shopper types, learned from the mix of product lines that members buy."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.operators.sales import member_sales
 from tillmart.sources import Source, materialize, read_table
 
-# The search ends once a pass lowers the sum of squared distances by less than this share.
-MIN_GAIN = 2e-4
+# The search ends once a pass lowers the mean squared distance by less than this.
+MIN_GAIN = 5e-5
 
-Centre = Sequence[float]
+# A mix this close to a centre is that centre.
+SAME_MIX = 1e-9
 
 
 def member_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> DataFrame:
@@ -24,73 +25,61 @@ def member_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> D
     lines = member_sales(read_table(spark, source, "order_lines"), "product_line")
     # Spark refuses to pivot more than spark.sql.pivotMaxValues product lines, which bounds a mix.
     counts = lines.groupBy("member_id").pivot("product_line").count()
-    shares = [f"share_{place}" for place in range(len(counts.columns) - 1)]
-    if not shares:
+    width = len(counts.columns) - 1
+    if not width:
         return spark.createDataFrame([], "member_id bigint, line_count bigint, cluster_id int, distance double")
-    mixes = materialize(
-        counts.toDF("member_id", *shares)
-        .fillna(0, shares)
-        .withColumn("line_count", F.expr(" + ".join(shares)))
-        .withColumns({share: F.col(share) / F.col("line_count") for share in shares})
+    mixes = materialize(_as_mixes(counts))
+
+    means = _favourite_line_means(mixes, width, clusters)
+    settled = False
+    while not settled:
+        centres = means
+        assigned = mixes.withColumn("cluster_id", _nearest(centres))
+        sizes, means = _group_means(assigned, F.col("cluster_id"), width)
+        complete = len(means) == len(centres)
+        settled = complete and np.average(((means - centres) ** 2).sum(axis=1), weights=sizes) < MIN_GAIN
+        if complete and len(means) < clusters:
+            outlier = assigned.agg(F.max(F.struct(_distance(means), "mix"))).first()[0]
+            if outlier.distance > SAME_MIX:
+                means, settled = np.vstack([means, outlier.mix]), False
+    return assigned.select("member_id", "line_count", "cluster_id", _distance(means))
+
+
+def _as_mixes(counts: DataFrame) -> DataFrame:
+    lines = [f"line_{place}" for place in range(1, len(counts.columns))]
+    return (
+        counts.toDF("member_id", *lines)
+        .fillna(0, lines)
+        .withColumn("line_count", F.expr(" + ".join(lines)))
+        .select("member_id", "line_count", F.array(*(F.expr(f"{line} / line_count") for line in lines)).alias("mix"))
     )
 
-    means = _favourite_line_means(mixes, shares, clusters)
-    while True:
-        assigned = _assign(mixes, shares, means)
-        found = _summarize(assigned, shares)
-        spread = sum(cluster.spread for cluster in found)
-        gain = sum(cluster.members * _squared_gap(cluster.mean, means[cluster.cluster_id]) for cluster in found)
-        complete = len(found) == len(means)
-        means = [cluster.mean for cluster in found]
-        widest = max(found, key=lambda cluster: cluster.outlier.gap)
-        if len(found) < clusters and widest.outlier.gap > 1e-18:
-            means.append(widest.outlier.mix)
-        elif complete and gain <= MIN_GAIN * spread + 1e-18:
-            break
-    distance = F.sqrt(_squared_gaps(shares, means)[F.col("cluster_id")])
-    return assigned.select("member_id", "line_count", "cluster_id", distance.alias("distance"))
-
-
-def _favourite_line_means(mixes: DataFrame, shares: list[str], clusters: int) -> list[Centre]:
-    """The mean mix of the fans of each of the most liked lines, and of all other members together."""
-    mix = F.array(*shares)
-    groups = (
-        mixes.groupBy(F.array_position(mix, F.array_max(mix)).alias("favourite"))
-        .agg(F.count("*").alias("members"), F.array(*map(F.sum, shares)).alias("sums"))
-        .collect()
-    )
-    groups.sort(key=lambda group: (-group.members, group.favourite))
-    pools = [[group] for group in groups[: clusters - 1]] + [groups[clusters - 1 :]]
-    return [
-        [sum(sums) / sum(group.members for group in pool) for sums in zip(*(group.sums for group in pool))]
-        for pool in pools
-        if pool
-    ]
 
+def _favourite_line_means(mixes: DataFrame, width: int, clusters: int) -> np.ndarray:
+    """The mean mix of the fans of each of the most liked lines, and of all other members together."""
+    sizes, means = _group_means(mixes, F.array_position("mix", F.array_max("mix")), width)
+    own, pooled = np.split(np.argsort(-sizes, kind="stable"), [clusters - 1])
+    rest = [np.average(means[pooled], axis=0, weights=sizes[pooled])] if len(pooled) else []
+    return np.array([*means[own], *rest])
 
-def _assign(mixes: DataFrame, shares: list[str], centres: Sequence[Centre]) -> DataFrame:
-    return (
-        mixes.withColumn("gaps", _squared_gaps(shares, centres))
-        .withColumn("gap", F.array_min("gaps"))
-        .withColumn("cluster_id", F.array_position("gaps", F.col("gap")).cast("int") - 1)
-    )
 
+def _group_means(mixes: DataFrame, group: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size and the mean mix of each group, of which there is one per cluster or product line."""
+    mean = F.expr(f"array({', '.join(f'avg(mix[{place}])' for place in range(width))})")
+    _, sizes, means = zip(*sorted(mixes.groupBy(group).agg(F.count("*"), mean).collect()))
+    return np.array(sizes), np.array(means)
 
-def _summarize(assigned: DataFrame, shares: list[str]) -> list[Row]:
-    """One row per cluster that has members, with the member farthest out to seed a missing one."""
-    summaries = assigned.groupBy("cluster_id").agg(
-        F.count("*").alias("members"),
-        F.sum("gap").alias("spread"),
-        F.array(*map(F.avg, shares)).alias("mean"),
-        F.max(F.struct("gap", F.array(*shares).alias("mix"))).alias("outlier"),
-    )
-    return sorted(summaries.collect())
 
+def _nearest(centres: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def nearest(mix: pa.Array) -> pa.Array:
+        shares = mix.flatten().to_numpy().reshape(len(mix), centres.shape[1])
+        return pa.array(((centres**2).sum(axis=1) - 2 * shares @ centres.T).argmin(axis=1), pa.int32())
 
-def _squared_gaps(shares: list[str], centres: Sequence[Centre]) -> Column:
-    gaps = (" + ".join(f"pow({share} - {value}D, 2)" for share, value in zip(shares, centre)) for centre in centres)
-    return F.array(*map(F.expr, gaps))
+    return nearest("mix")
 
 
-def _squared_gap(one: Centre, other: Centre) -> float:
-    return sum((a - b) ** 2 for a, b in zip(one, other))
+def _distance(centres: np.ndarray) -> Column:
+    centre = F.array(*map(F.lit, centres))[F.col("cluster_id")]
+    squares = F.zip_with("mix", centre, lambda share, mean: (share - mean) * (share - mean))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")

@@ -10,7 +10,7 @@ from tillmart.operators.geography import with_geography
 from tillmart.operators.members import member_profiles, shopper_segments, with_cohorts, with_member_profile
 from tillmart.operators.prior_year import with_prior_year
 from tillmart.operators.products import with_catalog, with_product_status
-from tillmart.operators.purchases import with_purchase_ranks
+from tillmart.operators.purchases import PURCHASE, TIMELINE_KEYS, with_purchase_ranks
 from tillmart.operators.sales import list_sales, reportable, with_load_stamp, with_sale_labels
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.scaling.skew import Skew
@@ -29,6 +29,8 @@ MART_COLUMNS = """
     batch_date load_ts
 """.split()
 
+MART_KEYS = (("order_id",), PURCHASE, *TIMELINE_KEYS)
+
 MART_SETTINGS = {
     # Lets a join on (order, member, time) use the shuffle by order that the baskets made, and a
     # join on (member, year) the shuffle by member.
@@ -67,7 +69,7 @@ def build_mart(
 ) -> DataFrame:
     """The rows of the mart. The wide lines are shuffled twice: once by order and once by member."""
     order_lines = tables["order_lines"]
-    skew = Skew(order_lines)
+    skew = Skew(order_lines, MART_KEYS)
     return label_lines(reported_with_baskets(order_lines, skew, rules), tables, skew, run_time, rules)
 
 

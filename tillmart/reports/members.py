@@ -9,12 +9,12 @@ from tillmart.functions.conditions import filled
 from tillmart.functions.labels import band
 from tillmart.functions.measures import net_amount, ratio
 from tillmart.operators import children
-from tillmart.operators.purchases import PAYMENT, distinct_purchases
+from tillmart.operators.purchases import PAYMENT, TIMELINE_KEYS, distinct_purchases
 from tillmart.operators.sales import member_sales
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.scaling.lookups import lookup
 from tillmart.scaling.scores import with_quantile_scores
-from tillmart.scaling.skew import Skew, find_hot_keys
+from tillmart.scaling.skew import Skew
 from tillmart.scaling.timelines import consecutive, with_max_so_far
 from tillmart.sources import Source, materialize, read_table
 
@@ -71,7 +71,7 @@ def child_age_at_purchase(spark: SparkSession, source: Source) -> DataFrame:
         .where(children.is_child() & children.is_usable() & filled("created_ts"))
         .select("member_id", F.col("created_ts").alias("paid_ts"), children.ranked_record().alias("best"))
     )
-    skew = Skew(member_sales(order_lines).select(*PAYMENT).union(records.select(*PAYMENT)))
+    skew = Skew(member_sales(order_lines).select(*PAYMENT).union(records.select(*PAYMENT)), TIMELINE_KEYS)
     purchases = distinct_purchases(order_lines, "paid_ts")
     return with_max_so_far(purchases, records, "member_id", "paid_ts", "best", skew).select(
         *purchases.columns,
@@ -93,7 +93,7 @@ def price_band_trade_up(spark: SparkSession, source: Source, rules: Rules = DEFA
         .groupBy("member_id", "product_line", "paid_ts")
         .agg(F.max("list_price").alias("price"))
     )
-    moves = consecutive(purchases, ["member_id", "product_line"], "paid_ts", "price", find_hot_keys(lines, "member_id"))
+    moves = consecutive(purchases, ["member_id", "product_line"], "paid_ts", "price", Skew(lines).of("member_id"))
     all_moves_from_band = F.sum("transitions").over(Window.partitionBy("product_line", "from_band"))
     return (
         moves.groupBy(

@@ -7,7 +7,7 @@ results are the same for any choice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillmart.scaling.lookups import fits_broadcast
 from tillmart.session import shuffle_partitions
 
+# Below this many rows a key is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.tillmart.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
@@ -24,6 +25,10 @@ PIECES_PER_PARTITION = 4
 # Key sizes are estimated from enough rows to see a key at the threshold this many times.
 SIGHTINGS = 100
 
+# What xxhash64 gives for a null.
+_NULL_HASH = 42
+
+Key = tuple[str, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -31,7 +36,7 @@ Transform = Callable[[DataFrame], DataFrame]
 class HotKeys:
     """The hot values of a key, held as hashes so that nulls and any types are treated alike."""
 
-    key: tuple[str, ...]
+    key: Key
     hashes: tuple[int, ...] = ()
     pieces: int = 1
 
@@ -42,6 +47,10 @@ class HotKeys:
     def salt(self) -> str:
         return "_salt_" + "_".join(self.key)
 
+    def without_null(self) -> "HotKeys":
+        """The hot keys that remain once rows with a null key are filtered out."""
+        return replace(self, hashes=tuple(value for value in self.hashes if value != _NULL_HASH))
+
     def matches(self) -> Column:
         return F.xxhash64(*self.key).isin(*self.hashes) if self else F.lit(False)
 
@@ -70,45 +79,50 @@ class HotKeys:
 
 
 class Skew:
-    """Finds the hot keys of one table on demand and remembers them."""
+    """Finds the hot keys of one table on demand, and remembers them.
+
+    Keys that are ``expected`` to be asked for are all looked up with the first scan.
+    """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, expected: Sequence[Key] = ()) -> None:
         self._rows = rows
-        self._found: dict[tuple[str, ...], HotKeys] = {}
+        self._expected = expected
+        self._found: dict[Key, HotKeys] = {}
 
     def of(self, *key: str) -> HotKeys:
+        if any(not hot and set(part) <= set(key) for part, hot in self._found.items()):
+            return HotKeys(key)
         if key not in self._found:
-            part_is_even = any(not hot and set(part) <= set(key) for part, hot in self._found.items())
-            self._found[key] = HotKeys(key) if part_is_even else find_hot_keys(self._rows, *key)
+            wanted = sorted({key, *self._expected} - self._found.keys())
+            self._found |= zip(wanted, _find_hot_keys(self._rows, wanted))
         return self._found[key]
 
 
-def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows below which a key is never worth splitting."""
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+def _find_hot_keys(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
+    """Estimate, in one scan of the keys' columns, which values are larger than one piece.
 
-
-def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
-    """Estimate, in one scan of the key's columns, which values are larger than one piece.
-
-    At most ``pieces`` values can each hold ``1 / pieces`` of the rows, which bounds the list.
+    At most ``pieces`` values of a key can each hold ``1 / pieces`` of the rows, which bounds the lists.
     """
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    threshold = hot_key_rows(rows)
+    spark = rows.sparkSession
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    threshold = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     sightings = min(SIGHTINGS, threshold)
     largest = (
-        rows.select(*key)
+        rows.select(*{name for key in keys for name in key})
         .sample(sightings / threshold, seed=0)
-        .select(F.xxhash64(*key).alias("hash"))
-        .rollup("hash")
+        .select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))).alias("key", "hash"))
+        .groupBy("key", "hash")
         .agg(F.count("*").alias("seen"))
         .where(F.col("seen") >= sightings)
         .orderBy(F.desc("seen"))
-        .take(pieces + 1)
+        .take(len(keys) * pieces + 1)
     )
-    total = largest[0].seen if largest else 0
-    hashes = sorted(row.hash for row in largest if row.hash is not None and row.seen * pieces >= total)
-    return HotKeys(key, tuple(hashes), pieces)
+    # The constant after the keys' hashes is seen in every row, and so comes first with their number.
+    hot = [row for row in largest if row.seen * pieces >= largest[0].seen]
+    return [
+        HotKeys(key, tuple(sorted(row.hash for row in hot if row.key == place)), pieces)
+        for place, key in enumerate(keys)
+    ]
 
 
 def salted_join(
@@ -143,9 +157,7 @@ def keyed_join(rows: DataFrame, table: DataFrame, skew: Skew, on: str | Sequence
     return salted_join(rows, table, skew.of(*key), how)
 
 
-def with_group_totals(
-    rows: DataFrame, skew: Skew, key: str, totals: Mapping[tuple[str, ...], Mapping[str, Column]]
-) -> DataFrame:
+def with_group_totals(rows: DataFrame, skew: Skew, key: str, totals: Mapping[Key, Mapping[str, Column]]) -> DataFrame:
     """Give each row aggregates of the groups it is in. Every grouping must include ``key``.
 
     ``totals`` maps grouping columns to named aggregates. Ordinary keys are shuffled once and

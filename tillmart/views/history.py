@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.prior_year import with_prior_year, with_prior_year_lines
-from tillmart.operators.purchases import distinct_purchases, rank_purchases, with_purchase_ranks
+from tillmart.operators.purchases import (
+    PURCHASE,
+    TIMELINE_KEYS,
+    distinct_purchases,
+    rank_purchases,
+    with_purchase_ranks,
+)
 from tillmart.operators.sales import reportable
 from tillmart.rules import DEFAULT_RULES, Rules
 from tillmart.scaling.skew import Skew
@@ -18,7 +24,7 @@ def purchase_events(spark: SparkSession, source: Source) -> DataFrame:
 def purchase_ranks(spark: SparkSession, source: Source) -> DataFrame:
     """Each member's purchases numbered in payment order, over their lifetime and within each year."""
     order_lines = read_table(spark, source, "order_lines")
-    ranked = rank_purchases(distinct_purchases(order_lines), Skew(order_lines))
+    ranked = rank_purchases(distinct_purchases(order_lines), Skew(order_lines, TIMELINE_KEYS))
     return ranked.select("member_id", "order_id", "paid_ts", "lifetime_rank", "ytd_rank")
 
 
@@ -36,7 +42,7 @@ def first_vs_repeat(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     """Whether each reported line belongs to a first or a repeat purchase, ever and in its year."""
     order_lines = read_table(spark, source, "order_lines")
     lines = reportable(order_lines, rules).select("order_id", "member_id", "sku_id", "paid_ts")
-    return with_purchase_ranks(lines, order_lines, Skew(order_lines)).select(
+    return with_purchase_ranks(lines, order_lines, Skew(order_lines, [PURCHASE, *TIMELINE_KEYS])).select(
         *lines.columns, "lifetime_rank", "ytd_rank", "purchase_type_lifetime", "purchase_type_ytd"
     )
 
