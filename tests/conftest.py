@@ -1,5 +1,7 @@
 import pytest
 
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 from tillmart.session import build_session, settings
 
 # Under these settings a few rows make a key hot or a group wide, and nothing is ever broadcast,
@@ -20,6 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tests run many short jobs, which are over before the optimising compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
     )
@@ -32,3 +36,13 @@ def spark(tmp_path_factory):
 def as_if_huge(spark):
     with settings(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def no_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))

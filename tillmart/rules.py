@@ -1,5 +1,6 @@
 """The business rules that every job shares: campaigns, bands, exclusions and labels."""
 
+import tomllib
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -16,6 +17,10 @@ class Campaign:
     first_day: date
     last_day: date
 
+    def __post_init__(self) -> None:
+        if self.days < 1:
+            raise ValueError(f"campaign {self.name} ends before it starts")
+
     @property
     def year(self) -> int:
         """A campaign that spans New Year counts for the year in which it ends."""
@@ -100,3 +105,24 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+
+
+def load_rules(path: str) -> Rules:
+    """Read rules from a TOML file whose keys are the fields of ``Rules``. Others keep their defaults."""
+    with open(path, "rb") as file:
+        stated = tomllib.load(file, parse_float=Decimal)
+    try:
+        return Rules(**{name: _rule(name, value) for name, value in stated.items()})
+    except TypeError as error:
+        raise ValueError(f"{path}: {error}") from error
+
+
+def _rule(name: str, value: object) -> object:
+    if name == "merged_tiers":
+        return tuple(dict(value).items())
+    if isinstance(getattr(DEFAULT_RULES, name, None), tuple):
+        if not isinstance(value, list):
+            raise TypeError(f"{name} must be a list")
+        record = Campaign if name == "campaigns" else Band if name.endswith("_bands") else None
+        return tuple(record(**entry) if record else entry for entry in value)
+    return value

@@ -40,12 +40,14 @@ from tillmart.views.members import (
     shopper_segment,
 )
 from tillmart.views.products import (
+    adult_skus,
     price_band,
     product_attributes,
     product_status,
     sale_geography,
     sku_age_marks,
     sku_audience,
+    store_geography,
 )
 from tillmart.views.sales import (
     campaign_calendar,
@@ -60,6 +62,7 @@ from tillmart.views.sales import (
 )
 
 __all__ = [
+    "adult_skus",
     "basket_multi_unit",
     "basket_other_line",
     "basket_other_sku",
@@ -102,6 +105,7 @@ __all__ = [
     "shopper_segment",
     "sku_age_marks",
     "sku_audience",
+    "store_geography",
     "transaction_attributes",
     "ytd_purchase_rank",
 ]

@@ -1,8 +1,9 @@
 """Views of what was sold, and where."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmart.operators.geography import with_geography
+from tillmart.operators.geography import store_places, with_geography
 from tillmart.operators.products import catalog, with_catalog, with_product_status
 from tillmart.operators.sales import reportable
 from tillmart.rules import DEFAULT_RULES, Rules
@@ -14,6 +15,12 @@ def sku_age_marks(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
     return catalog(read_table(spark, source, "products"), rules).select("sku_id", "age_mark", "min_age", "is_adult")
 
 
+def adult_skus(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The SKUs whose age mark makes them adult products, and how many reported lines each one labels so."""
+    adult = sku_age_marks(spark, source, rules).where("is_adult").drop("is_adult")
+    return _with_line_count(adult, "sku_id", reportable(read_table(spark, source, "order_lines"), rules))
+
+
 def product_attributes(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The catalog facts, launch date, price band, range status and audience of each reported line."""
     return with_product_status(catalogued_lines(spark, source, rules), read_table(spark, source, "assortment")).select(
@@ -48,6 +55,12 @@ def product_status(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
     return with_product_status(lines, assortment).select("order_id", "sku_id", "product_status")
 
 
+def store_geography(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The distinct places of each store, and its reported lines, which the mart repeats for every place."""
+    places = store_places(read_table(spark, source, "stores"), read_table(spark, source, "city_maturity"))
+    return _with_line_count(places, "store_id", reportable(read_table(spark, source, "order_lines"), rules))
+
+
 def sale_geography(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The city and province of each reported line's store, with the city's tier and market maturity."""
     lines = reportable(read_table(spark, source, "order_lines"), rules)
@@ -60,3 +73,7 @@ def sale_geography(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
 def catalogued_lines(spark: SparkSession, source: Source, rules: Rules) -> DataFrame:
     lines = reportable(read_table(spark, source, "order_lines"), rules)
     return with_catalog(lines, read_table(spark, source, "products"), rules)
+
+
+def _with_line_count(rows: DataFrame, key: str, lines: DataFrame) -> DataFrame:
+    return rows.join(lines.groupBy(key).agg(F.count("*").alias("line_count")), key, "left").fillna({"line_count": 0})
