@@ -1,5 +1,8 @@
 """Conditions on an order line."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,14 +27,20 @@ def is_guest() -> Column:
     return F.col("member_id").isNull()
 
 
-def joined_in_store_since_launch(rules: Rules) -> Column:
-    """The buyer signed up in a store on or after the day the product came out."""
-    return (F.col("join_date") >= F.col("launch_date")) & F.col("reg_channel").contains(rules.store_channel_marker)
+def joined_in_store(rules: Rules) -> Column:
+    return F.col("reg_channel").contains(rules.store_channel_marker)
+
+
+def joined_since_launch() -> Column:
+    """The buyer signed up on or after the day the product came out."""
+    return F.col("join_date") >= F.col("launch_date")
+
+
+def holds(condition: Column) -> Column:
+    """True or false, never null: a condition that is unknown does not hold."""
+    return condition.eqNullSafe(True)
 
 
 def filled(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
-    condition = F.lit(True)
-    for name in columns:
-        condition &= F.col(name).isNotNull()
-    return condition
+    return reduce(and_, (F.col(name).isNotNull() for name in columns))

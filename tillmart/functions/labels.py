@@ -28,11 +28,11 @@ def decode(column: str, labels: Iterable[tuple[int | str, str]], default: Column
 
 
 def band(value: Column, bands: Sequence[Band], default: str | None = None) -> Column:
-    def holds(each: Band) -> Column:
+    def covers(each: Band) -> Column:
         reached = value.isNotNull() if each.start is None else value >= each.start
         return reached if each.stop is None else reached & (value < each.stop)
 
-    return first_label(((holds(each), each.label) for each in bands), default)
+    return first_label(((covers(each), each.label) for each in bands), default)
 
 
 def flag(condition: Column) -> Column:
@@ -40,6 +40,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, "Y").otherwise("N")
 
 
+def flags(*columns: str) -> list[Column]:
+    """Boolean columns as 'Y' or 'N', under their own names."""
+    return [flag(F.col(name)).alias(name) for name in columns]
+
+
 def unless_guest(label: Column) -> Column:
     """A member's attribute as text, or the guest marker on a line without a member."""
     return F.when(is_guest(), GUEST).otherwise(label.cast("string"))
@@ -49,6 +54,10 @@ def sale_type() -> Column:
     return unless_guest(F.lit("member"))
 
 
+def cohort(is_new: Column) -> Column:
+    return unless_guest(F.when(is_new, "new_member").when(~is_new, "existing_member"))
+
+
 def campaign(rules: Rules) -> Column:
     day = F.col("txn_date")
     windows = ((day.between(F.lit(each.first_day), F.lit(each.last_day)), each.name) for each in rules.campaigns)

@@ -7,34 +7,29 @@ reported are still part of a basket. Filter the result, not the input.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.conditions import filled
-from tillmart.functions.labels import flag
+from tillmart.functions.conditions import filled, holds
 from tillmart.functions.measures import if_effective
-from tillmart.scaling.skew import Skew, salted_join, with_group_totals
+from tillmart.scaling.skew import NO_SKEW, Skew, salted_join, with_group_totals
 
 ORDER_DAY = ("order_id", "txn_date")
+ORDER_LINE = ("order_id", "product_line")
 
 
 def with_basket_variety(lines: DataFrame, skew: Skew) -> DataFrame:
-    """Add ``basket_other_sku``, ``basket_other_sku_same_line`` and ``basket_other_line``.
+    """Add the booleans ``basket_other_sku``, ``basket_other_sku_same_line`` and ``basket_other_line``.
 
     A basket holds a value other than the line's own exactly when its smallest or its largest
     value differs from it, so no line is ever compared with another.
     """
     totals = {
-        ("order_id", "product_line"): _extremes("sku_id", "line"),
+        ORDER_LINE: _extremes("sku_id", "line"),
         ("order_id",): _extremes("sku_id", "order") | _extremes("product_line", "order"),
     }
-    return (
-        with_group_totals(lines, skew, "order_id", totals)
-        .withColumns(
-            {
-                "basket_other_sku": flag(_has_other("sku_id", "order")),
-                "basket_other_sku_same_line": flag(filled("product_line") & _has_other("sku_id", "line")),
-                "basket_other_line": flag(_has_other("product_line", "order")),
-            }
-        )
-        .drop(*(name for aggregates in totals.values() for name in aggregates))
+    return with_group_totals(lines, skew, "order_id", totals).select(
+        *lines.columns,
+        holds(_has_other("sku_id", "order")).alias("basket_other_sku"),
+        holds(filled("product_line") & _has_other("sku_id", "line")).alias("basket_other_sku_same_line"),
+        holds(_has_other("product_line", "order")).alias("basket_other_line"),
     )
 
 
@@ -45,7 +40,7 @@ def order_quantities(lines: DataFrame) -> DataFrame:
 
 
 def with_order_quantity(lines: DataFrame, skew: Skew) -> DataFrame:
-    """Add ``order_qty``, a member's units on the line's order and day, and ``basket_multi_unit``.
+    """Add ``order_qty``, a member's units on the line's order and day, and the boolean ``basket_multi_unit``.
 
     A line is repeated for each member on its order that day. Guests have no total of their own,
     so an order without a member is never a multi-unit order.
@@ -66,14 +61,13 @@ def with_order_quantity(lines: DataFrame, skew: Skew) -> DataFrame:
         return salted_join(part, order_quantities(part).drop("member_id"), skew.of(*ORDER_DAY))
 
     totalled = skew.of("order_id").split(lines, by_window, by_join)
-    return totalled.withColumn("basket_multi_unit", flag(F.col("order_qty") >= 2))
+    return totalled.withColumn("basket_multi_unit", holds(F.col("order_qty") >= 2))
 
 
-def _extremes(column: str, scope: str) -> dict[str, Column]:
-    value = if_effective(column)
-    return {f"{scope}_min_{column}": F.min(value), f"{scope}_max_{column}": F.max(value)}
+def with_baskets(lines: DataFrame, skew: Skew) -> DataFrame:
+    """Both operators at once. Hot orders part from the others only once, so those share one shuffle."""
 
+    def both(part: DataFrame, skew: Skew) -> DataFrame:
+        return with_order_quantity(with_basket_variety(part, skew), skew)
 
-def _has_other(column: str, scope: str) -> Column:
-    own = F.col(column)
-    return (own != F.col(f"{scope}_min_{column}")) | (own != F.col(f"{scope}_max_{column}"))
+    return skew.of("order_id").split(lines, lambda part: both(part, NO_SKEW), lambda part: both(part, skew))

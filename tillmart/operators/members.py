@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions import labels
-from tillmart.functions.conditions import joined_in_store_since_launch
+from tillmart.functions.conditions import holds, joined_in_store, joined_since_launch
 from tillmart.operators.children import child_records, kid_age_band
 from tillmart.operators.products import with_catalog
 from tillmart.operators.sales import member_sales
@@ -89,13 +89,18 @@ def with_tier(lines: DataFrame, members: DataFrame, skew: Skew, rules: Rules = D
     return keyed_join(lines, tiers, skew, "member_id").withColumn("tier", labels.unless_guest(F.col("tier")))
 
 
-def with_cohorts(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add whether the buyer is new since the ``launch_date`` of the product, and new this year."""
-    at_launch = F.when(joined_in_store_since_launch(rules), "new_member").otherwise("existing_member")
-    this_year = labels.decode(
-        "ytd_member_label",
-        [(rules.new_member_label, "new_member"), (rules.existing_member_label, "existing_member")],
+def with_sign_up(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Read the two sign-up texts of a line into ``joined_in_store`` and ``new_this_year``, which may be null."""
+    label = F.col("ytd_member_label")
+    known = label.isin(rules.new_member_label, rules.existing_member_label)
+    return lines.withColumns(
+        {"joined_in_store": joined_in_store(rules), "new_this_year": F.when(known, label == rules.new_member_label)}
     )
+
+
+def with_cohorts(lines: DataFrame) -> DataFrame:
+    """Label the buyer as new or existing, since the ``launch_date`` and this year. Needs ``with_sign_up``."""
+    new_since_launch = holds(F.col("joined_in_store") & joined_since_launch())
     return lines.withColumns(
-        {"cohort_at_launch": labels.unless_guest(at_launch), "cohort_ytd": labels.unless_guest(this_year)}
+        {"cohort_at_launch": labels.cohort(new_since_launch), "cohort_ytd": labels.cohort(F.col("new_this_year"))}
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.labels import flag
+from tillmart.functions.conditions import holds
 from tillmart.operators.products import adult_skus, with_catalog
 from tillmart.operators.sales import member_sales
 from tillmart.rules import DEFAULT_RULES, Rules
@@ -13,14 +13,14 @@ from tillmart.scaling.skew import Skew, salted_join
 def with_prior_year_lines(
     lines: DataFrame, order_lines: DataFrame, skew: Skew, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the flags ``prior_year_same_line`` and ``prior_year_core_line``."""
+    """Add the booleans ``prior_year_same_line`` and ``prior_year_core_line``."""
     return _with_flags(lines, member_sales(order_lines, "txn_date"), skew, rules)
 
 
 def with_prior_year(
     lines: DataFrame, order_lines: DataFrame, products: DataFrame, skew: Skew, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the two product-line flags, ``prior_year_adult`` and ``prior_year_kids`` with one join.
+    """Add the two booleans on product lines, ``prior_year_adult`` and ``prior_year_kids`` with one join.
 
     A purchase without a SKU is known to be a kids product only if the catalog has no adult SKU.
     """
@@ -33,7 +33,7 @@ def with_prior_year(
 def _with_flags(lines: DataFrame, history: DataFrame, skew: Skew, rules: Rules, **tests: Column) -> DataFrame:
     """Reduce the history to one row per member and year, and join it to the year that follows.
 
-    Each of the ``tests`` becomes a flag: some line of the year passed it. The set in a row holds
+    Each of the ``tests`` becomes a boolean: some line of the year passed it. The set in a row holds
     each product line once, so it is as large as the range and does not grow with the sales.
     """
     tests["prior_year_core_line"] = F.col("product_line").isin(*rules.core_lines)
@@ -42,7 +42,7 @@ def _with_flags(lines: DataFrame, history: DataFrame, skew: Skew, rules: Rules,
         *(F.bool_or(test).alias(name) for name, test in tests.items()),
     )
     dated = lines.withColumn("sale_year", F.year("txn_date"))
-    flags = {name: flag(F.col(name)) for name in tests}
-    flags["prior_year_same_line"] = flag(F.array_contains("prior_lines", F.col("product_line")))
+    flags = {name: holds(F.col(name)) for name in tests}
+    flags["prior_year_same_line"] = holds(F.array_contains("prior_lines", F.col("product_line")))
     joined = salted_join(dated, years, skew.of("member_id"), also_on=["sale_year"])
     return joined.withColumns(flags).drop("sale_year", "prior_lines")

@@ -4,13 +4,21 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmart.operators.baskets import with_basket_variety, with_order_quantity
+from tillmart.functions.labels import flag
+from tillmart.operators.baskets import ORDER_DAY, ORDER_LINE, with_baskets
 from tillmart.operators.geography import with_geography
-from tillmart.operators.members import member_profiles, shopper_segments, with_cohorts, with_member_profile
+from tillmart.operators.members import (
+    member_profiles,
+    shopper_segments,
+    with_cohorts,
+    with_member_profile,
+    with_sign_up,
+)
 from tillmart.operators.prior_year import with_prior_year
 from tillmart.operators.products import with_catalog, with_product_status
-from tillmart.operators.purchases import PURCHASE, TIMELINE_KEYS, with_purchase_ranks
+from tillmart.operators.purchases import PURCHASE, TIMELINE_KEYS, with_purchase_ranks, with_purchase_types
 from tillmart.operators.sales import list_sales, reportable, with_load_stamp, with_sale_labels
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.scaling.skew import Skew
@@ -29,12 +37,18 @@ MART_COLUMNS = """
     batch_date load_ts
 """.split()
 
-MART_KEYS = (("order_id",), PURCHASE, *TIMELINE_KEYS)
+# The columns that are worked out as booleans and published as 'Y' or 'N'.
+MART_FLAGS = [name for name in MART_COLUMNS if name.startswith(("prior_year_", "basket_"))]
+
+# The keys that the mart groups or joins by, and so must check for hot values.
+MART_KEYS = (("order_id",), ORDER_DAY, ORDER_LINE, PURCHASE, *TIMELINE_KEYS)
 
 MART_SETTINGS = {
     # Lets a join on (order, member, time) use the shuffle by order that the baskets made, and a
     # join on (member, year) the shuffle by member.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Joins by hash, without sorting the wide lines, if every partition of the other side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One open file per year spares the writer a sort of the finished rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
@@ -75,12 +89,7 @@ def build_mart(
 
 def reported_with_baskets(whole_orders: DataFrame, skew: Skew, rules: Rules) -> DataFrame:
     """The first half of the mart: the reported lines of some whole orders, with their basket flags."""
-    return (
-        list_sales(whole_orders)
-        .transform(with_basket_variety, skew)
-        .transform(with_order_quantity, skew)
-        .transform(reportable, rules)
-    )
+    return reportable(with_baskets(with_sign_up(list_sales(whole_orders), rules), skew), rules)
 
 
 def label_lines(
@@ -88,7 +97,7 @@ def label_lines(
 ) -> DataFrame:
     """The second half of the mart. ``tables`` must hold all order lines of the lines' members.
 
-    Joins are grouped by key, and the lookups, which widen the rows, come after the last shuffle.
+    Joins are grouped by key. Lookups and text labels widen the rows, so they follow the last shuffle.
     """
     order_lines, products = tables["order_lines"], tables["products"]
     segments = shopper_segments(order_lines, products, rules)
@@ -100,9 +109,11 @@ def label_lines(
         .transform(with_prior_year, order_lines, products, skew, rules)
         .transform(with_catalog, products, rules)
         .transform(with_product_status, tables["assortment"])
-        .transform(with_cohorts, rules)
+        .transform(with_purchase_types)
+        .transform(with_cohorts)
         .transform(with_sale_labels, rules)
         .transform(with_geography, tables["stores"], tables["city_maturity"], tables["city_tiers"])
         .transform(with_load_stamp, run_time)
+        .withColumns({name: flag(F.col(name)) for name in MART_FLAGS})
         .select(*MART_COLUMNS)
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmart.functions.conditions import filled, joined_in_store_since_launch
+from tillmart.functions.conditions import filled, joined_in_store, joined_since_launch
 from tillmart.functions.labels import first_label
 from tillmart.functions.measures import net_amount, net_qty, or_zero, ratio, so_far
 from tillmart.operators.baskets import with_basket_variety
@@ -92,7 +92,7 @@ def launch_performance(spark: SparkSession, source: Source, rules: Rules = DEFAU
         .groupBy("sku_id", "member_id")
         .agg(
             F.min("launch_week").alias("buyer"),
-            F.min(F.when(joined_in_store_since_launch(rules), F.col("launch_week"))).alias("new_buyer"),
+            F.min(F.when(joined_in_store(rules) & joined_since_launch(), F.col("launch_week"))).alias("new_buyer"),
         )
         .unpivot("sku_id", ["buyer", "new_buyer"], "arrives_as", "launch_week")
         .groupBy("sku_id", "launch_week")
@@ -149,16 +149,16 @@ def sku_role_scorecard(spark: SparkSession, source: Source, rules: Rules = DEFAU
         scored(with_basket_variety(effective(order_lines), skew)),
         "order_id",
         orders=F.lit(True),
-        solo_orders=F.col("basket_other_sku") == "N",
-        cross_line_orders=F.col("basket_other_line") == "Y",
+        solo_orders=~F.col("basket_other_sku"),
+        cross_line_orders=F.col("basket_other_line"),
     )
     first_payments = member_sales(order_lines).groupBy("member_id").agg(F.min("paid_ts").alias("first_paid_ts"))
     member_lines = salted_join(scored(member_sales(order_lines)), first_payments, skew.of("member_id"))
     buyer_roles = {
         "buyers": F.lit(True),
         "first_time_buyers": F.col("paid_ts") == F.col("first_paid_ts"),
-        "same_line_buyers": F.col("prior_year_same_line") == "Y",
-        "core_line_buyers": F.col("prior_year_core_line") == "Y",
+        "same_line_buyers": F.col("prior_year_same_line"),
+        "core_line_buyers": F.col("prior_year_core_line"),
     }
     buyers = _count_per_sku_year(
         with_prior_year_lines(member_lines, order_lines, skew, rules), "member_id", **buyer_roles

@@ -98,6 +98,18 @@ class Skew:
         return self._found[key]
 
 
+class _NoSkew(Skew):
+    def __init__(self) -> None:
+        pass
+
+    def of(self, *key: str) -> HotKeys:
+        return HotKeys(key)
+
+
+# For rows from which the hot keys have already been taken out.
+NO_SKEW = _NoSkew()
+
+
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
     """Estimate, in one scan of the keys' columns, which values are larger than one piece.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.functions.labels import flags
 from tillmart.operators.baskets import order_quantities, with_basket_variety, with_order_quantity
 from tillmart.operators.sales import list_sales, reportable
 from tillmart.rules import DEFAULT_RULES, Rules
@@ -20,7 +21,7 @@ def basket_multi_unit(spark: SparkSession, source: Source, rules: Rules = DEFAUL
     """The members' units on each reported line's order and day, and whether they are two or more."""
     order_lines = read_table(spark, source, "order_lines")
     return reportable(with_order_quantity(list_sales(order_lines), Skew(order_lines)), rules).select(
-        "order_id", "member_id", "sku_id", "txn_date", "qty", "order_qty", "basket_multi_unit"
+        "order_id", "member_id", "sku_id", "txn_date", "qty", "order_qty", *flags("basket_multi_unit")
     )
 
 
@@ -28,7 +29,7 @@ def basket_variety(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
     """Whether each reported line's order holds another SKU, one of the same product line, or another line."""
     order_lines = read_table(spark, source, "order_lines")
     return reportable(with_basket_variety(list_sales(order_lines), Skew(order_lines)), rules).select(
-        *_LINE, "is_effective", "basket_other_sku", "basket_other_sku_same_line", "basket_other_line"
+        *_LINE, "is_effective", *flags("basket_other_sku", "basket_other_sku_same_line", "basket_other_line")
     )
 
 

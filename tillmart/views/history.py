@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.functions.labels import flags
 from tillmart.operators.prior_year import with_prior_year, with_prior_year_lines
 from tillmart.operators.purchases import (
     PURCHASE,
@@ -9,6 +10,7 @@ from tillmart.operators.purchases import (
     distinct_purchases,
     rank_purchases,
     with_purchase_ranks,
+    with_purchase_types,
 )
 from tillmart.operators.sales import reportable
 from tillmart.rules import DEFAULT_RULES, Rules
@@ -42,9 +44,8 @@ def first_vs_repeat(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     """Whether each reported line belongs to a first or a repeat purchase, ever and in its year."""
     order_lines = read_table(spark, source, "order_lines")
     lines = reportable(order_lines, rules).select("order_id", "member_id", "sku_id", "paid_ts")
-    return with_purchase_ranks(lines, order_lines, Skew(order_lines, [PURCHASE, *TIMELINE_KEYS])).select(
-        *lines.columns, "lifetime_rank", "ytd_rank", "purchase_type_lifetime", "purchase_type_ytd"
-    )
+    ranked = with_purchase_ranks(lines, order_lines, Skew(order_lines, [PURCHASE, *TIMELINE_KEYS]))
+    return with_purchase_types(ranked.select(*lines.columns, "lifetime_rank", "ytd_rank"))
 
 
 def prior_year_lines(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -52,7 +53,7 @@ def prior_year_lines(spark: SparkSession, source: Source, rules: Rules = DEFAULT
     order_lines = read_table(spark, source, "order_lines")
     lines = reportable(order_lines, rules).select("order_id", "member_id", "sku_id", "txn_date", "product_line")
     flagged = with_prior_year_lines(lines, order_lines, Skew(order_lines), rules)
-    return flagged.select(*lines.columns, "prior_year_same_line", "prior_year_core_line")
+    return flagged.select(*lines.columns, *flags("prior_year_same_line", "prior_year_core_line"))
 
 
 def prior_year_same_line(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -70,7 +71,7 @@ def prior_year_audience(spark: SparkSession, source: Source, rules: Rules = DEFA
     order_lines = read_table(spark, source, "order_lines")
     products = read_table(spark, source, "products")
     flagged = with_prior_year(reportable(order_lines, rules), order_lines, products, Skew(order_lines), rules)
-    return flagged.select("order_id", "member_id", "sku_id", "txn_date", "prior_year_adult", "prior_year_kids")
+    return flagged.select("order_id", "member_id", "sku_id", "txn_date", *flags("prior_year_adult", "prior_year_kids"))
 
 
 def prior_year_adult(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -12,6 +12,7 @@ from tillmart.operators.members import (
     shopper_segments,
     with_cohorts,
     with_member_profile,
+    with_sign_up,
     with_tier,
 )
 from tillmart.operators.sales import reportable
@@ -103,7 +104,7 @@ def member_tier(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULE
 
 def member_cohorts(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Whether each reported line's buyer is new or existing, since the product's launch and this year."""
-    return with_cohorts(catalogued_lines(spark, source, rules), rules).select(
+    return with_cohorts(with_sign_up(catalogued_lines(spark, source, rules), rules)).select(
         "order_id", "member_id", "sku_id", "join_date", "launch_date", "cohort_at_launch", "cohort_ytd"
     )
 
