@@ -10,6 +10,7 @@ from tillmart.functions.conditions import is_guest
 from tillmart.rules import Band, Rules
 
 GUEST = "non_member"
+MIXED_SEGMENT = "both_kids_and_adult"
 
 # Leading spaces, a whole number and perhaps a fraction, as in "18+", "6-12" or "1 1/2+".
 _AGE_MARK = r"^ *([0-9]+)(?: ([0-9]+)/([0-9]+))?"
@@ -79,11 +80,7 @@ def age_in_run_year(birthday: Column | str, run_time: datetime) -> Column:
 
 def shopper_segment(bought_adult: Column, bought_kids: Column) -> Column:
     return first_label(
-        [
-            (bought_adult & bought_kids, "both_kids_and_adult"),
-            (bought_adult, "only_adult"),
-            (bought_kids, "only_kids"),
-        ]
+        [(bought_adult & bought_kids, MIXED_SEGMENT), (bought_adult, "only_adult"), (bought_kids, "only_kids")]
     )
 
 

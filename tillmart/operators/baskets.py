@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled, holds
 from tillmart.functions.measures import if_effective
-from tillmart.scaling.skew import NO_SKEW, Skew, salted_join, with_group_totals
+from tillmart.scaling.skew import Skew, Transform, salted_join, with_group_totals
 
 ORDER_DAY = ("order_id", "txn_date")
 ORDER_LINE = ("order_id", "product_line")
@@ -67,10 +67,10 @@ def with_order_quantity(lines: DataFrame, skew: Skew) -> DataFrame:
 def with_baskets(lines: DataFrame, skew: Skew) -> DataFrame:
     """Both operators at once. Hot orders part from the others only once, so those share one shuffle."""
 
-    def both(part: DataFrame, skew: Skew) -> DataFrame:
-        return with_order_quantity(with_basket_variety(part, skew), skew)
+    def both(part_skew: Skew) -> Transform:
+        return lambda part: with_order_quantity(with_basket_variety(part, part_skew), part_skew)
 
-    return skew.of("order_id").split(lines, lambda part: both(part, NO_SKEW), lambda part: both(part, skew))
+    return skew.of("order_id").split(lines, both(skew.without_hot("order_id")), both(skew))
 
 
 def _extremes(column: str, scope: str) -> dict[str, Column]:

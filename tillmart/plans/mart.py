@@ -68,10 +68,14 @@ def sales_mart(
     """
     tables = read_tables(spark, source)
     table = open_target(spark, target, "sales_mart")
-    publish_mart(build_mart(tables, run_time, rules), table)
+    rebuild_mart(table, tables, run_time, rules)
     return table.read()
 
 
+def rebuild_mart(table: PublishedTable, tables: Mapping[str, DataFrame], run_time: datetime, rules: Rules) -> None:
+    publish_mart(build_mart(tables, run_time, rules), table)
+
+
 def publish_mart(rows: DataFrame, table: PublishedTable) -> None:
     """Replace the table by ``rows``, in one folder per year so that readers can skip years."""
     with settings(table.spark, not_yet_set(table.spark, MART_SETTINGS)):
@@ -81,29 +85,28 @@ def publish_mart(rows: DataFrame, table: PublishedTable) -> None:
 def build_mart(
     tables: Mapping[str, DataFrame], run_time: datetime = DEFAULT_RUN_TIME, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The rows of the mart. The wide lines are shuffled twice: once by order and once by member."""
+    """The rows of the mart, not yet written anywhere."""
     order_lines = tables["order_lines"]
-    skew = Skew(order_lines, MART_KEYS)
-    return label_lines(reported_with_baskets(order_lines, skew, rules), tables, skew, run_time, rules)
-
-
-def reported_with_baskets(whole_orders: DataFrame, skew: Skew, rules: Rules) -> DataFrame:
-    """The first half of the mart: the reported lines of some whole orders, with their basket flags."""
-    return reportable(with_baskets(with_sign_up(list_sales(whole_orders), rules), skew), rules)
+    return label_orders(order_lines, tables, Skew(order_lines, MART_KEYS), run_time, rules)
 
 
-def label_lines(
-    lines: DataFrame, tables: Mapping[str, DataFrame], skew: Skew, run_time: datetime, rules: Rules
+def label_orders(
+    whole_orders: DataFrame, tables: Mapping[str, DataFrame], skew: Skew, run_time: datetime, rules: Rules
 ) -> DataFrame:
-    """The second half of the mart. ``tables`` must hold all order lines of the lines' members.
+    """The mart rows of some orders. ``tables`` must hold all order lines of their members.
 
-    Joins are grouped by key. Lookups and text labels widen the rows, so they follow the last shuffle.
+    The lines are shuffled twice: by order for baskets and ranks, then by member for the profile and
+    the prior year. Lookups and text labels widen the rows, so they follow the last shuffle.
     """
     order_lines, products = tables["order_lines"], tables["products"]
     segments = shopper_segments(order_lines, products, rules)
     profiles = member_profiles(tables["members"], tables["birthday_history"], segments, run_time, rules)
     return (
-        lines.transform(with_purchase_ranks, order_lines, skew)
+        list_sales(whole_orders)
+        .transform(with_sign_up, rules)
+        .transform(with_baskets, skew)
+        .transform(reportable, rules)
+        .transform(with_purchase_ranks, order_lines, skew)
         .transform(skew.of("member_id").salted)
         .transform(with_member_profile, profiles, skew)
         .transform(with_prior_year, order_lines, products, skew, rules)

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.measures import money
 from tillmart.plans.late_merge import as_known_at
-from tillmart.plans.mart import build_mart, publish_mart
+from tillmart.plans.mart import build_mart, publish_mart, rebuild_mart
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.sources import PublishedTable, Source, materialize, open_target, read_tables
 
@@ -35,7 +36,7 @@ class StoppingTable(PublishedTable):
         still_running = F.assert_true(place_in_task < _ROWS_BEFORE_STOP, _STOP_MESSAGE).isNull()
         try:
             super().write_folder(rows.where(still_running), partition_by)
-        except SparkRuntimeException as error:
+        except (PySparkException, Py4JJavaError) as error:
             if _STOP_MESSAGE not in str(error):
                 raise
         raise RunStopped(_STOP_MESSAGE)
@@ -56,7 +57,7 @@ def sales_mart_restart(
     tables = read_tables(spark, source)
     table = open_target(spark, None, "sales_mart_drill")
 
-    publish_mart(build_mart(as_known_at(tables, first_run_time), first_run_time, rules), table)
+    rebuild_mart(table, as_known_at(tables, first_run_time), first_run_time, rules)
     first = _figures(table, "first")
 
     refreshed = build_mart(tables, run_time, rules)

@@ -97,17 +97,11 @@ class Skew:
             self._found |= zip(wanted, _find_hot_keys(self._rows, wanted))
         return self._found[key]
 
-
-class _NoSkew(Skew):
-    def __init__(self) -> None:
-        pass
-
-    def of(self, *key: str) -> HotKeys:
-        return HotKeys(key)
-
-
-# For rows from which the hot keys have already been taken out.
-NO_SKEW = _NoSkew()
+    def without_hot(self, *key: str) -> "Skew":
+        """The skew of the rows that remain once the hot values of ``key`` are taken out."""
+        rest = Skew(self._rows, self._expected)
+        rest._found = {**self._found, key: HotKeys(key)}
+        return rest
 
 
 def _find_hot_keys(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:

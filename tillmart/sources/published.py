@@ -136,8 +136,8 @@ class PublishedTable:
 
 
 def open_target(spark: SparkSession, target: str | None, name: str) -> PublishedTable:
-    """The table at ``target``, or a new one called after ``name`` in the shared folder."""
-    return PublishedTable(spark, target or shared_folder(spark).child(f"{name}-{uuid4().hex}"))
+    """The table at ``target``, or else a new one in the shared folder that lasts until the application ends."""
+    return PublishedTable(spark, target or f"{shared_folder(spark).make_temporary()}/{name}")
 
 
 def _version_file(number: int) -> str:
