@@ -156,8 +156,10 @@ def test_campaign_uplift_tells_the_campaign_from_the_season(spark, tmp_path):
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(730)]
     rows = [line(1, 1, 1, day, store_id=store) for day in days for store in (1, 2) for _ in range(1 + (day.month == 6))]
     rows += [line(2, 100 + day, 1, date(2023, 6, day)) for day in range(1, 31)]
-    rows += [line(3, 101, 1, "2022-01-05", distributor="LBR"), line(4, 5, 1, None), line(5, 1, 1, days[520], store_id=None)]
-    found = models.campaign_uplift(spark, write_tables(tmp_path, order_lines=rows), rules).orderBy("store_id").toPandas()
+    rows += [line(3, 101, 1, "2022-01-05", distributor="LBR"), line(4, 5, 1, None)]
+    rows += [line(5, 1, 1, days[520], store_id=None), line(6, 1, 1, "9999-12-01", store_id=3)]
+    folder = write_tables(tmp_path, order_lines=rows)
+    found = models.campaign_uplift(spark, folder, rules).orderBy("store_id").toPandas()
     assert list(found.store_id) == [1, 2]
     assert list(found.baseline_amount) == pytest.approx([3000, 3000])
     assert list(found.season_factor) == pytest.approx([2, 2])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled
 from tillmart.scaling.graphs import connected_components
-from tillmart.scaling.pairs import pairs_within, widest_groups
+from tillmart.scaling.pairs import pairs_in_groups, widest_groups
 from tillmart.scaling.skew import Skew, keyed_join
 from tillmart.sources import Source, materialize, read_table
 
@@ -33,8 +33,7 @@ def _links(cards: DataFrame) -> DataFrame:
     """Count each card's distinct partners: by arithmetic on the widest orders, by pairs on the rest."""
     wide_orders = widest_groups(cards.groupBy("order_id").count().toDF("group", "width"))
     is_wide = F.col("order_id").isin(wide_orders)
-    orders = cards.where(~is_wide).groupBy("order_id").agg(F.collect_list("member_id").alias("items"))
-    pairs = pairs_within(orders.withColumn("weight", F.lit(1)))
+    pairs = pairs_in_groups(cards.where(~is_wide).select("order_id", "member_id").toDF("group", "item"))
     if not wide_orders:
         return _partners(pairs)
 

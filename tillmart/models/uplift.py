@@ -4,6 +4,8 @@ from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from itertools import count, islice
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ CONTROL_YEARS = 4
 
 _CELL = ["store_id", "product_line"]
 _PERIOD = ["campaign", "campaign_year", "years_away"]
+_CALENDAR = pa.schema(
+    {
+        "campaign": pa.string(),
+        "campaign_year": pa.int32(),
+        "years_away": pa.int32(),
+        "in_campaign": pa.bool_(),
+        "txn_date": pa.date32(),
+    }
+)
 
 
 def campaign_uplift(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,8 +48,9 @@ def campaign_uplift(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     """
     order_lines = read_table(spark, source, "order_lines")
     days = materialize(_daily_figures(order_lines, rules))
+    listed = pa.Table.from_pylist(list(_calendar_days(rules.campaigns)), _CALENDAR)
     # The calendar has a few thousand rows for each campaign in the rules, whatever the data.
-    calendar = F.broadcast(_calendar(spark, rules.campaigns))
+    calendar = F.broadcast(spark.createDataFrame(listed))
     during = F.col("in_campaign")
 
     def split(column: str) -> list[Column]:
@@ -47,9 +59,12 @@ def campaign_uplift(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
             or_zero(F.sum(F.when(~during, F.col(column)))).alias(f"ordinary_{column}"),
         ]
 
+    # A store's life is cut to the calendar, so that a stray date does not add centuries of days.
+    first_day = F.greatest(F.min("txn_date"), F.lit(pc.min(listed["txn_date"]).as_py()))
+    last_day = F.least(F.max("txn_date"), F.lit(pc.max(listed["txn_date"]).as_py()))
     open_days = (
         days.groupBy("store_id")
-        .agg(F.explode(F.sequence(F.min("txn_date"), F.max("txn_date"))).alias("txn_date"))
+        .agg(F.explode(F.when(first_day <= last_day, F.sequence(first_day, last_day))).alias("txn_date"))
         .join(calendar, "txn_date")
         .groupBy(*_PERIOD, "store_id")
         .agg(F.count_if(during).alias("campaign_days"), ratio(F.count_if(during), F.count_if(~during)).alias("scale"))
@@ -88,9 +103,11 @@ def _baseline(column: str) -> Column:
 def _season(column: str) -> Column:
     """Actual over baseline in the control years, pooled over the stores."""
     product_line = Window.partitionBy("campaign", "campaign_year", "product_line")
-    control = F.col("years_away") != 0
-    actual, baseline = (F.sum(F.when(control, value)).over(product_line) for value in (F.col(column), _baseline(column)))
-    return ratio(actual, baseline)
+
+    def in_control_years(value: Column) -> Column:
+        return F.sum(F.when(F.col("years_away") != 0, value)).over(product_line)
+
+    return ratio(in_control_years(F.col(column)), in_control_years(_baseline(column)))
 
 
 def _daily_figures(order_lines: DataFrame, rules: Rules) -> DataFrame:
@@ -120,15 +137,7 @@ def _daily_figures(order_lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _calendar(spark: SparkSession, campaigns: Sequence[Campaign]) -> DataFrame:
-    periods = spark.createDataFrame(
-        list(_periods(campaigns)),
-        "campaign string, campaign_year int, years_away int, in_campaign boolean, days array<date>",
-    )
-    return periods.select(*_PERIOD, "in_campaign", F.explode("days").alias("txn_date"))
-
-
-def _periods(campaigns: Sequence[Campaign]) -> Iterator[tuple[str, int, int, bool, list[date]]]:
+def _calendar_days(campaigns: Sequence[Campaign]) -> Iterator[dict]:
     """The campaign days and the ordinary days of each campaign, in its own year and its control years."""
     taken = {day for campaign in campaigns for day in _days_of(campaign)}
 
@@ -138,13 +147,15 @@ def _periods(campaigns: Sequence[Campaign]) -> Iterator[tuple[str, int, int, boo
 
     for campaign in campaigns:
         ordinary = nearest_free(campaign.first_day, -1) + nearest_free(campaign.last_day, 1)
+        month = campaign.first_day.replace(day=1)
         for years in range(-CONTROL_YEARS, CONTROL_YEARS + 1):
-            shift = campaign.first_day.replace(campaign.first_day.year + years, day=1) - campaign.first_day.replace(day=1)
+            shift = month.replace(month.year + years) - month
             during = [day + shift for day in _days_of(campaign)]
             if years == 0 or taken.isdisjoint(during):
                 around = [day + shift for day in ordinary if day + shift not in taken]
-                yield campaign.name, campaign.year, years, True, during
-                yield campaign.name, campaign.year, years, False, around
+                period = {"campaign": campaign.name, "campaign_year": campaign.year, "years_away": years}
+                yield from ({**period, "in_campaign": True, "txn_date": day} for day in during)
+                yield from ({**period, "in_campaign": False, "txn_date": day} for day in around)
 
 
 def _days_of(campaign: Campaign) -> list[date]:

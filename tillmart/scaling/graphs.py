@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmart.scaling.lookups import fits_broadcast, lookup
 from tillmart.scaling.skew import Skew, keyed_join
+from tillmart.session import settings, shuffle_partitions
 from tillmart.sources import materialize
 
 # PageRank stores its scores, and looks at how far they moved, after this many steps.
@@ -53,11 +54,24 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
 
     Random jumps pass through an extra, null node. That makes each step one join and one sum, with
     no separate pass for nodes without outgoing edges, and leaves the scores of the real nodes in
-    the same proportions. Steps go on until the scores move by less than ``tolerance`` in total.
+    the same proportions. Steps go on until one moves the scores by less than ``tolerance`` in total.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    moves = materialize(_moves(nodes, edges, damping))
+    # A node has at most one move from each other node, so keeping the moves by their end cannot
+    # overload a task, and lets every step sum them up without a shuffle.
+    moves = _moves(nodes, edges, damping).repartition(shuffle_partitions(nodes.sparkSession), "b").persist()
+    try:
+        # All steps are alike and their sizes known, so planning each anew would only cost time.
+        with settings(nodes.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            scores = _settle(moves, tolerance).where("node IS NOT NULL")
+    finally:
+        moves.unpersist()
+    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+
+
+def _settle(moves: DataFrame, tolerance: float) -> DataFrame:
+    """Walk the moves from an even start until one step shifts the scores by less than ``tolerance``."""
     scores = materialize(moves.where("a IS NULL").select(F.col("b").alias("node"), F.col("chance").alias("score")))
     # Every step has one score per node, so one check of the size holds for all of them.
     small = fits_broadcast(scores)
@@ -66,16 +80,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         arrived = moves.join(F.broadcast(scores) if small else scores, F.col("a").eqNullSafe(F.col("node")))
         return arrived.groupBy("b").agg(F.sum(F.col("chance") * F.col("score"))).toDF("node", "score")
 
-    change = 1.0
-    while change > tolerance:
-        earlier = scores
+    while True:
         for _ in range(STEPS_PER_CHECK):
             scores = step(scores)
         scores = materialize(scores)
-        both = scores.union(earlier.withColumn("score", -F.col("score")))
-        change = both.groupBy("node").agg(F.abs(F.sum("score")).alias("moved")).agg(F.sum("moved")).first()[0]
-    scores = scores.where("node IS NOT NULL")
-    return scores.withColumn("score", F.col("score") / scores.agg(F.sum("score")).scalar())
+        both = step(scores).union(scores.withColumn("score", -F.col("score")))
+        shifts = both.groupBy("node").agg(F.abs(F.sum("score")).alias("shift"))
+        if shifts.agg(F.sum("shift")).first()[0] < tolerance:
+            return scores
 
 
 def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:

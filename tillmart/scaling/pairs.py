@@ -81,6 +81,22 @@ def pairs_within(sets: DataFrame) -> DataFrame:
     return pairs_between(sets.where(F.size("items") > 1), "items", "items", F.col("a") < F.col("b"))
 
 
+def pairs_in_groups(rows: DataFrame) -> DataFrame:
+    """As ``pairs_within``, for distinct rows of ``group`` and ``item`` where no list may hold a whole group.
+
+    A group's items are dealt into lists of about a tile's side, and each two of those meet once.
+    """
+    widths = rows.groupBy("group").agg(F.count("*").alias("width"))
+    lists = (
+        rows.join(widths, "group")
+        .groupBy("group", F.pmod(F.hash("item"), F.ceil(F.col("width") / TILE_SIDE)).alias("list"))
+        .agg(F.collect_list("item").alias("items"))
+        .drop("list")
+    )
+    meetings = lists.join(lists.withColumnRenamed("items", "others"), "group").withColumn("weight", F.lit(1))
+    return pairs_between(meetings, "items", "others", F.col("a") < F.col("b"))
+
+
 def pairs_between(sets: DataFrame, left: str, right: str, keep: Column) -> DataFrame:
     """Sum ``weight`` over the rows with ``a`` in the array ``left`` and ``b`` in the array ``right``."""
 
