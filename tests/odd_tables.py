@@ -18,7 +18,9 @@ _PRODUCT_LINES = ["CITY", "CITY", "CITY ", "city", "DUPLO", "ART", "a.b `c`", ""
 _CITIES = ["上海", "上海 ", "北京", "成都", ""]
 
 # The edges of years, months and campaigns, and a leap day.
-_EDGE_DAYS = "2021-12-25 2021-12-26 2022-12-31 2023-01-01 2023-01-31 2023-06-07 2023-06-08 2024-02-29 2025-09-01".split()
+_EDGE_DAYS = """
+    2021-12-25 2021-12-26 2022-12-31 2023-01-01 2023-01-31 2023-06-07 2023-06-08 2024-02-29 2025-09-01
+""".split()
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
@@ -81,6 +83,7 @@ def _line(draw: random.Random, order: int, member: int | None, day: date, receip
         day,
         qty=draw.choice([1, 1, 1, 2, 5, 0, -1, -2]),
         list_amount=draw.choice(_PRICES),
+        product_rrp=draw.choice(_PRICES),
         is_list_sale=draw.choice([1] * 10 + [0, 2]),
         is_effective=draw.random() < 0.85,
         product_line=draw.choice(_PRODUCT_LINES),

@@ -39,6 +39,14 @@ def segment_of_lines() -> Column:
     return labels.shopper_segment(F.bool_or("is_adult"), F.bool_or(~F.col("is_adult"))).alias("shopper_segment")
 
 
+def first_days_of_lines() -> list[Column]:
+    """Aggregate lines that carry ``is_adult`` into the days of the first kids and the first adult purchase."""
+    return [
+        F.min(F.when(~F.col("is_adult"), F.col("txn_date"))).alias("first_kids_date"),
+        F.min(F.when(F.col("is_adult"), F.col("txn_date"))).alias("first_adult_date"),
+    ]
+
+
 def shopper_segments(order_lines: DataFrame, products: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per buying member: whether they ever bought adult products, kids products or both."""
     return (

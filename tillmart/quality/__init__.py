@@ -1,13 +1,16 @@
 """Checks that explain, before the mart is built, what it will drop, mislabel or multiply."""
 
+from tillmart.quality.arrivals import first_purchase_restatement, late_arrival_restatement, store_sales_gaps
 from tillmart.quality.lookups import lookup_key_audit, unmatched_keys
-from tillmart.quality.order_lines import late_arrival_restatement, order_lines_validation
+from tillmart.quality.order_lines import order_lines_validation
 from tillmart.quality.reconciliation import sales_mart_reconciliation
 
 __all__ = [
+    "first_purchase_restatement",
     "late_arrival_restatement",
     "lookup_key_audit",
     "order_lines_validation",
     "sales_mart_reconciliation",
+    "store_sales_gaps",
     "unmatched_keys",
 ]

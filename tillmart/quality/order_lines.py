@@ -4,10 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled
-from tillmart.functions.dates import month_of
-from tillmart.functions.measures import line_net, money
-from tillmart.operators.sales import reportable
-from tillmart.rules import DEFAULT_RULES, Rules
 from tillmart.scaling.skew import Skew, with_group_totals
 from tillmart.sources import Source, open_target, read_table
 
@@ -43,21 +39,3 @@ def _checks() -> dict[str, Column]:
         "before_join": F.col("txn_date") < F.col("join_date"),
         "repeated": F.col("copies") > 1,
     }
-
-
-def late_arrival_restatement(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Show how far each distributor's monthly sales moved because lines arrived after month end."""
-    arrived = F.col("ingest_ts").cast("date")
-    late = arrived > F.last_day("txn_date")
-    return (
-        reportable(read_table(spark, source, "order_lines"), rules)
-        .where(filled("txn_date"))
-        .groupBy("distributor", month_of("txn_date").alias("sale_month"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(late).alias("late_lines"),
-            money(F.sum(F.when(~late, line_net()))).alias("amount_at_close"),
-            money(F.sum(line_net())).alias("final_amount"),
-            F.max(F.datediff(arrived, "txn_date")).alias("max_delay_days"),
-        )
-    )

@@ -1,11 +1,13 @@
 """Exact reports on trading, SKUs and members."""
 
+from tillmart.reports.histories import member_segment_history, sku_price_history
 from tillmart.reports.members import child_age_at_purchase, member_rfm, price_band_trade_up, shared_card_screen
 from tillmart.reports.retention import (
     cohort_retention,
     product_line_buyer_flow,
     repurchase_intervals,
     rolling_active_members,
+    second_purchase_curve,
     segment_migration,
 )
 from tillmart.reports.skus import (
@@ -35,6 +37,7 @@ __all__ = [
     "launch_performance",
     "mart_dashboard_summary",
     "member_rfm",
+    "member_segment_history",
     "price_band_trade_up",
     "product_line_buyer_flow",
     "product_mix_cube",
@@ -43,10 +46,12 @@ __all__ = [
     "return_matching",
     "rolling_active_members",
     "same_store_growth",
+    "second_purchase_curve",
     "segment_migration",
     "shared_card_screen",
     "sku_abc_classes",
     "sku_buyer_profile",
+    "sku_price_history",
     "sku_role_scorecard",
     "top_skus_by_city_tier",
 ]

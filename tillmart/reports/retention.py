@@ -4,6 +4,8 @@ Each report first reduces the lines to one row per member and day, month or year
 window is then no longer than the calendar, however many lines their card has.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tillmart.functions.measures import before, money, net_amount, or_zero, rati
 from tillmart.operators.members import segment_of_lines
 from tillmart.operators.products import with_catalog
 from tillmart.operators.sales import member_sales
-from tillmart.rules import DEFAULT_RULES, Rules
+from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.sources import Source, materialize, read_table
 
 ACTIVITY_SPANS = (30, 90, 365)
@@ -174,6 +176,39 @@ def repurchase_intervals(spark: SparkSession, source: Source, pooled_from: int =
     )
 
 
+def second_purchase_curve(
+    spark: SparkSession, source: Source, run_time: datetime = DEFAULT_RUN_TIME, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Show week by week what share of first-time buyers has come back, by what they bought on their first day.
+
+    A plain repurchase rate holds it against recent buyers that they have had little time. This is
+    the Kaplan-Meier estimate, in which a member is ``waiting`` only in the weeks that have passed
+    in full before the run date. Weeks in which nobody ``returned`` are left out.
+    """
+    run_date = F.lit(run_time.date())
+    lines = member_sales(read_table(spark, source, "order_lines")).where(F.col("txn_date") < run_date)
+    member = Window.partitionBy("member_id").orderBy("txn_date")
+    segment = Window.partitionBy("first_segment")
+    return (
+        with_catalog(lines, read_table(spark, source, "products"), rules)
+        .groupBy("member_id", "txn_date")
+        .agg(segment_of_lines())
+        .select(
+            F.col("shopper_segment").alias("first_segment"),
+            F.row_number().over(member).alias("visit"),
+            F.ceil(F.datediff(F.lead("txn_date").over(member), "txn_date") / 7).alias("weeks_waited"),
+            F.floor((F.datediff(run_date, "txn_date") - 1) / 7).alias("weeks_seen"),
+        )
+        .where(F.col("visit") == 1)
+        .groupBy("first_segment", F.least("weeks_waited", "weeks_seen").cast("int").alias("week"))
+        .agg(F.count("*").alias("leaving"), F.count_if(F.col("weeks_waited") <= F.col("weeks_seen")).alias("returned"))
+        .withColumn("waiting", F.sum("leaving").over(so_far(segment.orderBy(F.desc("week")))))
+        .where(F.col("returned") > 0)
+        .withColumn("away_share", F.product(1 - ratio("returned", "waiting")).over(so_far(segment.orderBy("week"))))
+        .select("first_segment", "week", "waiting", "returned", (1 - F.col("away_share")).alias("returned_share"))
+    )
+
+
 def rolling_active_members(spark: SparkSession, source: Source) -> DataFrame:
     """Count for every day the members who bought in the last 30, 90 and 365 days, and those who lapsed.
 
@@ -193,16 +228,18 @@ def rolling_active_members(spark: SparkSession, source: Source) -> DataFrame:
     steps = (
         stretches.unpivot(["start", "count"], [end.alias(name) for name, end in ends.items()], "measure", "end")
         .unpivot(["measure", "count"], ["start", "end"], "edge", "report_date")
-        .groupBy("report_date")
-        .pivot("measure", list(ends))
-        .agg(F.sum(F.when(F.col("edge") == "start", 1).otherwise(-1) * F.col("count")))
+        .groupBy("measure", "report_date")
+        .agg(F.sum(F.when(F.col("edge") == "start", 1).otherwise(-1) * F.col("count")).alias("change"))
     )
     calendar = stretches.select(F.explode(F.sequence(F.min("start"), F.max("start"))).alias("report_date"))
-    # The only window over a whole table in this package: by now there is one row per day.
-    to_date = so_far(Window.orderBy("report_date"))
+    to_date = so_far(Window.partitionBy("measure").orderBy("report_date"))
     return (
-        calendar.join(steps, "report_date", "left")
-        .select("report_date", *(F.sum(name).over(to_date).alias(name) for name in ends))
+        calendar.withColumn("measure", F.explode(F.lit(list(ends))))
+        .join(steps, ["measure", "report_date"], "left")
+        .withColumn("members", F.sum("change").over(to_date))
+        .groupBy("report_date")
+        .pivot("measure", list(ends))
+        .agg(F.max("members"))
         .withColumn("lapsed", F.col("ever") - F.col(f"active_{max(ACTIVITY_SPANS)}d"))
         .drop("ever")
     )

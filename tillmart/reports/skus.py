@@ -206,7 +206,7 @@ def return_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Match returns to the sale of that SKU on their order: partial, full, excess or unmatched."""
     is_sale, is_return = F.col("qty") > 0, F.col("qty") < 0
     sold, returned = F.col("sold_qty"), F.col("returned_qty")
-    outcome = first_label([(sold == 0, "unmatched"), (returned < sold, "partial"), (returned == sold, "full")], "excess")
+    outcomes = [(sold == 0, "unmatched"), (returned < sold, "partial"), (returned == sold, "full")]
     return (
         list_sales(read_table(spark, source, "order_lines"))
         .where(filled("sku_id") & (F.col("qty") != 0))
@@ -218,5 +218,6 @@ def return_matching(spark: SparkSession, source: Source) -> DataFrame:
             F.min(F.when(is_return, F.col("txn_date"))).alias("return_date"),
         )
         .where(returned > 0)
-        .withColumns({"days_to_return": F.datediff("return_date", "sale_date"), "outcome": outcome})
+        .withColumn("days_to_return", F.datediff("return_date", "sale_date"))
+        .withColumn("outcome", first_label(outcomes, "excess"))
     )

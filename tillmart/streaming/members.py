@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.operators.children import child_records
-from tillmart.operators.members import segment_of_lines
+from tillmart.operators.members import first_days_of_lines, segment_of_lines
 from tillmart.operators.products import with_catalog
 from tillmart.operators.purchases import rank_purchases
 from tillmart.operators.sales import member_sales
@@ -81,15 +81,8 @@ def stream_shopper_segment(
     products = read_table(spark, source, "products")
     table = open_target(spark, target, "shopper_segment")
     feed = open_feed(spark, source, "order_lines", inbox, table)
-    segments = (
-        with_catalog(member_sales(feed.rows), products, rules)
-        .groupBy("member_id")
-        .agg(
-            segment_of_lines(),
-            F.min(F.when(~F.col("is_adult"), F.col("txn_date"))).alias("first_kids_date"),
-            F.min(F.when(F.col("is_adult"), F.col("txn_date"))).alias("first_adult_date"),
-        )
-    )
+    lines = with_catalog(member_sales(feed.rows), products, rules)
+    segments = lines.groupBy("member_id").agg(segment_of_lines(), *first_days_of_lines())
     feed.drain(Sink(segments, table, ["member_id"]))
     return table.read()
 
