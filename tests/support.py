@@ -1,6 +1,8 @@
 """Building small tables, and comparing a job with its SQL definition."""
 
+import io
 import os
+from contextlib import redirect_stdout
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from math import isclose
@@ -9,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tillmart.definitions import sql_definition
@@ -65,13 +67,19 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+def by_key(rows: DataFrame, key: str, *columns: Column | str) -> dict:
     """Map each row's key to its one other column, or to a tuple of several."""
     found = rows.select(key, *columns).collect()
     assert len({row[0] for row in found}) == len(found)
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_definition(result: DataFrame, folder: str, name: str) -> None:
     assert_same_rows(result, run_sql(folder, sql_definition(name)))
 

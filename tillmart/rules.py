@@ -36,8 +36,8 @@ class Band:
     """The values from ``start`` up to, but without, ``stop``. ``None`` leaves an end open."""
 
     label: str
-    start: int | Decimal | None
-    stop: int | Decimal | None
+    start: int | Decimal | None = None
+    stop: int | Decimal | None = None
 
 
 # The marketing calendar: Chinese New Year, Children's Day, summer and the year-end holidays.
