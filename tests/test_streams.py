@@ -1,5 +1,6 @@
 """Streams take each delivered file once, in whatever order files come and wherever a run stops."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -76,3 +77,15 @@ def test_a_finished_replay_is_not_played_again(spark, odd_data, tmp_path):
     for _ in range(2):
         days = streaming.stream_store_daily_sales(spark, odd_data, str(tmp_path))
     assert_matches_definition(days, odd_data, "stream_store_daily_sales")
+
+
+def test_an_inbox_carries_on_from_a_replay_and_takes_a_file_of_any_date(spark, tmp_path):
+    history = write_tables(tmp_path / "source", order_lines=[line(1, 1, 1, "2024-05-01"), line(2, 1, 1, "2024-06-01")])
+    target, held_up = str(tmp_path / "target"), tmp_path / "inbox/held_up.parquet"
+    streaming.stream_baskets(spark, history, target)
+
+    write_table(held_up, "order_lines", [line(1, 1, 2, "2024-05-01")])
+    written = datetime(2024, 5, 1).timestamp()
+    os.utime(held_up, (written, written))
+    baskets = streaming.stream_baskets(spark, history, target, str(held_up.parent))
+    assert by_key(baskets, "order_id", "skus") == {1: 2, 2: 1}

@@ -24,6 +24,11 @@ def hour_number(column: str) -> Column:
     return F.unix_date(F.col(column).cast("date")).cast("long") * 24 + F.hour(column)
 
 
+def minute_number(column: str) -> Column:
+    """A number that rises by one with each minute of the clock."""
+    return hour_number(column) * 60 + F.minute(column)
+
+
 def as_utc_instant(wall_time: Column) -> Column:
     """Read a wall-clock time as UTC. Watermarks take only instants."""
     return F.timestamp_seconds((wall_time - wall_clock(_EPOCH)).cast("decimal(20,6)"))

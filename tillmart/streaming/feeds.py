@@ -1,5 +1,6 @@
 """Streams of delivered files, and sinks that take each batch exactly once."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmart.functions.dates import as_utc_instant
+from tillmart.functions.dates import minute_number
 from tillmart.scaling.skew import Transform
 from tillmart.session import not_yet_set, settings
 from tillmart.sources import SCHEMAS, PublishedTable, Source, read_table
@@ -26,6 +27,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+INBOX_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # By default Spark skips a file that is dated a week before the newest one, as a held-up delivery may be.
+    "maxFileAge": "36500d",
+}
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -56,6 +65,7 @@ class Sink:
     def write(self, batch: DataFrame, delivery: str) -> None:
         """Write a batch, unless it got in just before a stop and is now offered again."""
         if self.table.current().delivery == delivery:
+            _log.info("%s is already in %s", delivery, self.table.folder.path)
             # Spark saves a batch's state only as its rows are read.
             batch.write.format("noop").mode("append").save()
             return
@@ -67,11 +77,11 @@ class Sink:
 
 
 class Feed:
-    """The rows of a source table that arrive as Parquet files in, or below, the folder ``inbox``."""
+    """Some ``columns`` of a source table whose rows arrive as Parquet files in, or below, the folder ``inbox``."""
 
-    def __init__(self, spark: SparkSession, table: str, inbox: str) -> None:
+    def __init__(self, spark: SparkSession, table: str, columns: Sequence[str], inbox: str) -> None:
         self.spark = spark
-        self.rows = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(inbox)
+        self.rows = spark.readStream.schema(SCHEMAS[table]).options(**INBOX_OPTIONS).parquet(inbox).select(*columns)
 
     def drain(self, *sinks: Sink) -> None:
         """Process all files that have arrived since the sinks last ran, and stop."""
@@ -92,21 +102,18 @@ class Feed:
 class Replay(Feed):
     """A stored table played back in several deliveries, to fill a stream's target from history.
 
-    The stream stops and resumes from its checkpoint between deliveries. The deliveries wait
-    inside the target's folder, so a replay that is stopped goes on where it was.
+    The stream stops and resumes from its checkpoint between deliveries. The deliveries hold only
+    the feed's columns and wait inside the target's folder, so a stopped replay goes on where it was.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, table: str, target: PublishedTable) -> None:
-        self._history = read_table(spark, source, table)
+    def __init__(self, history: DataFrame, table: str, columns: Sequence[str], target: PublishedTable) -> None:
+        self._history = history
         self._folder = target.folder
-        super().__init__(spark, table, self._folder.make("_inbox"))
+        super().__init__(target.spark, table, columns, self._folder.make("_inbox"))
 
     def drain(self, *sinks: Sink) -> None:
         if not self._folder.exists("_waiting"):
-            draft = f"_cutting-{uuid4().hex}"
-            numbered = self._history.withColumn("delivery", F.format_string("%06d", self._delivery_number()))
-            numbered.write.partitionBy("delivery").parquet(self._folder.child(draft))
-            self._folder.move(draft, "_waiting")
+            self._cut_deliveries()
         waiting = [name for name in self._folder.names("_waiting") if name.startswith("delivery=")]
         for name in waiting:
             self._folder.move(f"_waiting/{name}", f"_inbox/{name.removeprefix('delivery=')}")
@@ -114,16 +121,34 @@ class Replay(Feed):
         if not waiting:
             super().drain(*sinks)
 
+    def _cut_deliveries(self) -> None:
+        draft = f"_cutting-{uuid4().hex}"
+        delivery = F.lpad(self._delivery_number().cast("string"), 6, "0").alias("delivery")
+        self._history.select(*self.rows.columns, delivery).write.parquet(
+            self._folder.child(draft), partitionBy="delivery"
+        )
+        self._folder.move(draft, "_waiting")
+
     def _delivery_number(self) -> Column:
         """Cut by equal spans of arrival time. A table without one may be cut in any way."""
         deliveries = int(self.spark.conf.get(REPLAY_DELIVERIES_SETTING, str(DEFAULT_REPLAY_DELIVERIES)))
         if "ingest_ts" not in self._history.columns:
             return F.pmod(F.hash(*self._history.columns), F.lit(deliveries))
-        arrival = F.unix_seconds(as_utc_instant(F.col("ingest_ts")))
+        arrival = minute_number("ingest_ts")
         first, last = self._history.agg(F.min(arrival), F.max(arrival) + 1).first()
         return F.width_bucket(arrival, F.lit(first), F.lit(last), deliveries)
 
 
-def open_feed(spark: SparkSession, source: Source, table: str, inbox: str | None, target: PublishedTable) -> Feed:
-    """Follow ``inbox``, or without one replay the source's own table."""
-    return Feed(spark, table, inbox) if inbox else Replay(spark, source, table, target)
+def open_feed(
+    source: Source, inbox: str | None, target: PublishedTable, table: str, columns: Sequence[str] = ()
+) -> Feed:
+    """Follow ``inbox``, or without one replay the source's own table. No ``columns`` means all."""
+    columns = columns or SCHEMAS[table].names
+    if inbox:
+        return Feed(target.spark, table, columns, inbox)
+    return Replay(read_table(target.spark, source, table), table, columns, target)
+
+
+def order_line_feed(source: Source, inbox: str | None, target: PublishedTable, *columns: str) -> Feed:
+    """A feed of order lines with ``columns`` and the three that say whether a line is reported and valid."""
+    return open_feed(source, inbox, target, "order_lines", ["is_list_sale", "is_effective", "distributor", *columns])

@@ -11,7 +11,7 @@ from tillmart.operators.sales import member_sales
 from tillmart.rules import DEFAULT_RULES, Rules
 from tillmart.scaling.skew import Skew, keyed_join
 from tillmart.sources import PublishedTable, Source, open_target, read_table
-from tillmart.streaming.feeds import Sink, open_feed
+from tillmart.streaming.feeds import Sink, open_feed, order_line_feed
 
 _PURCHASE = ["member_id", "order_id", "paid_ts"]
 
@@ -25,7 +25,7 @@ def stream_purchase_events(
     ``dropDuplicates``, this aggregate merges repeated lines before the shuffle.
     """
     table = open_target(spark, target, "purchase_events")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
+    feed = order_line_feed(source, inbox, table, *_PURCHASE)
     new_purchases = (
         member_sales(feed.rows)
         .withColumn("batch_time", F.current_timestamp())
@@ -46,7 +46,7 @@ def stream_purchase_ranks(
     The target table is the only state, so no member's history has to fit into one state entry.
     """
     table = open_target(spark, target, "purchase_ranks")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
+    feed = order_line_feed(source, inbox, table, *_PURCHASE)
     lines = member_sales(feed.rows, "paid_ts").select(*_PURCHASE)
     feed.drain(Sink(lines, table, _PURCHASE, lambda batch: _new_and_renumbered(batch, table)))
     return table.read()
@@ -80,7 +80,7 @@ def stream_shopper_segment(
     """Keep each member's shopper segment current, with the day of their first kids and adult purchase."""
     products = read_table(spark, source, "products")
     table = open_target(spark, target, "shopper_segment")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
+    feed = order_line_feed(source, inbox, table, "member_id", "sku_id", "txn_date")
     lines = with_catalog(member_sales(feed.rows), products, rules)
     segments = lines.groupBy("member_id").agg(segment_of_lines(), *first_days_of_lines())
     feed.drain(Sink(segments, table, ["member_id"]))
@@ -92,6 +92,6 @@ def stream_child_record(
 ) -> DataFrame:
     """Apply the birthday change log, in any order, to a table of each member's preferred child record."""
     table = open_target(spark, target, "child_record")
-    feed = open_feed(spark, source, "birthday_history", inbox, table)
+    feed = open_feed(source, inbox, table, "birthday_history")
     feed.drain(Sink(child_records(feed.rows), table, ["member_id"]))
     return table.read()

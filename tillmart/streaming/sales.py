@@ -13,7 +13,7 @@ from tillmart.operators.sales import effective, list_sales, reportable, with_sal
 from tillmart.rules import DEFAULT_RULES, Rules
 from tillmart.scaling.skew import Skew
 from tillmart.sources import PublishedTable, Source, open_target, read_table
-from tillmart.streaming.feeds import Sink, open_feed
+from tillmart.streaming.feeds import Sink, open_feed, order_line_feed
 
 ON_TIME = timedelta(hours=24)
 LATE_LINES_FOLDER = "late_lines"
@@ -29,8 +29,8 @@ def stream_enriched_sales(
     """Append reported lines to a table as they arrive, with campaign, price band, audience and tier."""
     products, members = read_table(spark, source, "products"), read_table(spark, source, "members")
     table = open_target(spark, target, "enriched_sales")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
     own = ["order_id", "member_id", "sku_id", "txn_date", "qty", "list_amount", "ingest_ts"]
+    feed = order_line_feed(source, inbox, table, *own)
 
     def enrich(lines: DataFrame) -> DataFrame:
         return (
@@ -53,8 +53,8 @@ def stream_store_daily_sales(
 ) -> DataFrame:
     """Keep the daily sales of each store current. A late line corrects its day, however long ago."""
     table = open_target(spark, target, "store_daily_sales")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
     key = ["store_id", "txn_date"]
+    feed = order_line_feed(source, inbox, table, *key, "member_id", "qty", "list_amount")
     days = (
         reportable(feed.rows, rules)
         .groupBy(*key)
@@ -79,7 +79,7 @@ def stream_line_sales_windows(
     watermark then only frees windows that no line can reach on time any more.
     """
     table = open_target(spark, target, "line_sales_windows")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
+    feed = open_feed(source, inbox, table, "order_lines")
     lines = effective(reportable(feed.rows, rules))
     on_time = (F.col("ingest_ts") - F.col("paid_ts")).between(timedelta(0), ON_TIME).eqNullSafe(True)
     windows = (
@@ -103,7 +103,7 @@ def stream_baskets(
     An order's state is its totals and its distinct SKUs and product lines, never its lines.
     """
     table = open_target(spark, target, "baskets")
-    feed = open_feed(spark, source, "order_lines", inbox, table)
+    feed = order_line_feed(source, inbox, table, "order_id", "sku_id", "product_line", "qty", "ingest_ts")
     baskets = (
         list_sales(feed.rows)
         .groupBy("order_id")
