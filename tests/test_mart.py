@@ -140,8 +140,9 @@ def test_a_faulty_source_stops_the_job_before_it_writes(spark, scenario, tmp_pat
 def test_a_stopped_refresh_changes_nothing(spark, mart, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     publish_mart(mart, table)
+    many_rows = mart.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5000))))
     with pytest.raises(RunStopped):
-        publish_mart(spark.range(5000, numPartitions=1).toDF("cal_year"), StoppingTable(spark, str(tmp_path)))
+        publish_mart(many_rows, StoppingTable(spark, str(tmp_path)))
     assert table.read().count() == mart.count()
 
 

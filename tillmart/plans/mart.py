@@ -47,8 +47,6 @@ MART_SETTINGS = {
     # Lets a join on (order, member, time) use the shuffle by order that the baskets made, and a
     # join on (member, year) the shuffle by member.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    # Joins by hash, without sorting the wide lines, if every partition of the other side is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One open file per year spares the writer a sort of the finished rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
@@ -72,6 +70,16 @@ def sales_mart(
     return table.read()
 
 
+def published_mart(
+    spark: SparkSession, source: Source, path: str | None, run_time: datetime, rules: Rules
+) -> DataFrame:
+    """The mart as its readers find it at ``path``. If there is none yet, it is published first."""
+    table = open_target(spark, path, "sales_mart")
+    if not table.exists():
+        rebuild_mart(table, read_tables(spark, source), run_time, rules)
+    return table.read()
+
+
 def rebuild_mart(table: PublishedTable, tables: Mapping[str, DataFrame], run_time: datetime, rules: Rules) -> None:
     publish_mart(build_mart(tables, run_time, rules), table)
 
@@ -79,7 +87,7 @@ def rebuild_mart(table: PublishedTable, tables: Mapping[str, DataFrame], run_tim
 def publish_mart(rows: DataFrame, table: PublishedTable) -> None:
     """Replace the table by ``rows``, in one folder per year so that readers can skip years."""
     with settings(table.spark, not_yet_set(table.spark, MART_SETTINGS)):
-        table.replace(rows, partition_by=["cal_year"])
+        table.replace(rows.select(*MART_COLUMNS), partition_by=["cal_year"])
 
 
 def build_mart(
@@ -95,8 +103,9 @@ def label_orders(
 ) -> DataFrame:
     """The mart rows of some orders. ``tables`` must hold all order lines of their members.
 
-    The lines are shuffled twice: by order for baskets and ranks, then by member for the profile and
-    the prior year. Lookups and text labels widen the rows, so they follow the last shuffle.
+    The lines are shuffled twice: by order for baskets and ranks, then by member for the prior year
+    and the profile, which in this sequence also share a sort. Lookups and text labels widen the
+    rows, so they follow the last shuffle.
     """
     order_lines, products = tables["order_lines"], tables["products"]
     segments = shopper_segments(order_lines, products, rules)
@@ -107,9 +116,9 @@ def label_orders(
         .transform(with_baskets, skew)
         .transform(reportable, rules)
         .transform(with_purchase_ranks, order_lines, skew)
-        .transform(skew.of("member_id").salted)
-        .transform(with_member_profile, profiles, skew)
+        .transform(skew.of("member_id").shuffled)
         .transform(with_prior_year, order_lines, products, skew, rules)
+        .transform(with_member_profile, profiles, skew)
         .transform(with_catalog, products, rules)
         .transform(with_product_status, tables["assortment"])
         .transform(with_purchase_types)

@@ -6,6 +6,7 @@ so such keys are handled here. Which keys count as hot only decides where rows a
 results are the same for any choice.
 """
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -31,6 +32,8 @@ _NULL_HASH = 42
 Key = tuple[str, ...]
 Transform = Callable[[DataFrame], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -61,7 +64,7 @@ class HotKeys:
         return ordinary(rows.where(~self.matches())).unionByName(hot(rows.where(self.matches())))
 
     def salted(self, rows: DataFrame) -> DataFrame:
-        """Add the salt column. Salting once ahead of several joins lets them share a shuffle.
+        """Add the salt column, which is 0 unless the row's key is hot.
 
         The salt follows a row's other ids and its input partition, so that exact copies part too.
         Unlike a random number, neither changes when a lost task runs again.
@@ -72,6 +75,10 @@ class HotKeys:
         piece = F.pmod(F.hash(F.spark_partition_id(), *other_ids), F.lit(self.pieces))
         return rows.withColumn(self.salt, F.when(self.matches(), piece).otherwise(0))
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """Salt and shuffle rows once, ahead of several joins on the key that can then share that shuffle."""
+        return self.salted(rows).repartition(*self.key, self.salt) if self else rows.repartition(*self.key)
+
     def replicated(self, summary: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         last_piece = F.when(self.matches(), self.pieces - 1).otherwise(0)
@@ -94,7 +101,10 @@ class Skew:
             return HotKeys(key)
         if key not in self._found:
             wanted = sorted({key, *self._expected} - self._found.keys())
-            self._found |= zip(wanted, _find_hot_keys(self._rows, wanted))
+            for hot in _find_hot_keys(self._rows, wanted):
+                self._found[hot.key] = hot
+                if hot:
+                    _log.info("spreading %d hot values of %s", len(hot.hashes), ", ".join(hot.key))
         return self._found[key]
 
     def without_hot(self, *key: str) -> "Skew":

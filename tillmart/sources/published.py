@@ -8,6 +8,7 @@ far, so a restart has nothing to clean up. A table has one writer at a time.
 
 import dataclasses
 import json
+import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
@@ -23,6 +24,8 @@ MAX_UPSERT_FOLDERS = 16
 
 _WRITTEN_IN = "_written_in"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclasses.dataclass(frozen=True)
 class Version:
@@ -105,6 +108,7 @@ class PublishedTable:
 
     def _publish(self, version: Version) -> None:
         self.folder.create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
+        _log.info("published version %d of %s", version.number, self.folder.path)
 
     def _published(self) -> Version:
         version = self.current()
