@@ -16,6 +16,8 @@ from tillmart.sources import PublishedTable, SchemaError, catalog_source
 
 _HELP = {
     "target": "folder of the table that the job publishes",
+    "mart": "folder of the published mart; without it one is built for this run",
+    "sketches": "folder in which to keep the daily buyer summaries",
     "inbox": "folder in which deliveries arrive; without it the source table is replayed",
     "rules": "TOML file with the business rules that differ from the defaults",
     "run_time": "time at which ages and load stamps are figured (default: now)",

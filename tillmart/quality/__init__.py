@@ -1,6 +1,7 @@
-"""Checks that explain, before the mart is built, what it will drop, mislabel or multiply."""
+"""Checks on what the mart will drop, mislabel or multiply, and on the mart once it is published."""
 
 from tillmart.quality.arrivals import first_purchase_restatement, late_arrival_restatement, store_sales_gaps
+from tillmart.quality.audit import sales_mart_audit
 from tillmart.quality.lookups import lookup_key_audit, unmatched_keys
 from tillmart.quality.order_lines import order_lines_validation
 from tillmart.quality.reconciliation import sales_mart_reconciliation
@@ -10,6 +11,7 @@ __all__ = [
     "late_arrival_restatement",
     "lookup_key_audit",
     "order_lines_validation",
+    "sales_mart_audit",
     "sales_mart_reconciliation",
     "store_sales_gaps",
     "unmatched_keys",

@@ -1,7 +1,14 @@
 """Exact reports on trading, SKUs and members."""
 
 from tillmart.reports.histories import member_segment_history, sku_price_history
-from tillmart.reports.members import child_age_at_purchase, member_rfm, price_band_trade_up, shared_card_screen
+from tillmart.reports.members import (
+    child_age_at_purchase,
+    member_home_store,
+    member_rfm,
+    price_band_trade_up,
+    shared_card_screen,
+)
+from tillmart.reports.portfolio import product_line_adoption, product_line_by_child_age
 from tillmart.reports.retention import (
     cohort_retention,
     product_line_buyer_flow,
@@ -36,10 +43,13 @@ __all__ = [
     "geography_rollup",
     "launch_performance",
     "mart_dashboard_summary",
+    "member_home_store",
     "member_rfm",
     "member_segment_history",
     "price_band_trade_up",
+    "product_line_adoption",
     "product_line_buyer_flow",
+    "product_line_by_child_age",
     "product_mix_cube",
     "recruiting_skus",
     "repurchase_intervals",

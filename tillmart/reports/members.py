@@ -60,6 +60,33 @@ def shared_card_screen(spark: SparkSession, source: Source) -> DataFrame:
     return suspects.join(orders, "member_id").withColumn("order_share", ratio("orders", all_orders))
 
 
+def member_home_store(spark: SparkSession, source: Source) -> DataFrame:
+    """Give each member a home store for local offers: the one in which they bought on the most days.
+
+    The mart only knows where each sale took place. Among equals the store of the latest visit
+    wins, then the higher id. ``home_share`` is its part of the member's visits to all ``stores``.
+    """
+    return (
+        member_sales(read_table(spark, source, "order_lines"), "store_id", "txn_date")
+        .groupBy("member_id", "store_id")
+        .agg(F.count_distinct("txn_date").alias("visits"), F.max("txn_date").alias("last_visit"))
+        .groupBy("member_id")
+        .agg(
+            F.max(F.struct("visits", "last_visit", "store_id")).alias("home"),
+            F.count("*").alias("stores"),
+            F.sum("visits").alias("all_visits"),
+        )
+        .select(
+            "member_id",
+            "home.store_id",
+            F.col("home.visits").alias("home_visits"),
+            F.col("home.last_visit").alias("last_home_visit"),
+            "stores",
+            ratio("home.visits", "all_visits").alias("home_share"),
+        )
+    )
+
+
 def child_age_at_purchase(spark: SparkSession, source: Source) -> DataFrame:
     """Give each purchase the best child record known when it was paid, and the child's age then.
 

@@ -20,7 +20,7 @@ from tillmart.functions.measures import (
 )
 from tillmart.operators.products import with_catalog
 from tillmart.operators.sales import member_sales, reportable
-from tillmart.plans.mart import sales_mart
+from tillmart.plans.mart import published_mart
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.scaling.lookups import lookup
 from tillmart.scaling.rollups import cube_levels, roll_up
@@ -32,18 +32,18 @@ _ORDERS_AND_BUYERS = {"orders": "order_id", "buyers": "member_id"}
 def mart_dashboard_summary(
     spark: SparkSession,
     source: Source,
-    target: str | None = None,
+    mart: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Publish the mart at ``target`` and summarise the stored table as its dashboard does."""
-    return dashboard_summary(sales_mart(spark, source, target, run_time, rules))
+    """Total net sales, valid orders and buyers by year, city maturity, shopper segment and purchase type.
 
-
-def dashboard_summary(mart: DataFrame) -> DataFrame:
-    """Net sales, valid orders and buyers by year, city maturity, shopper segment and purchase type."""
+    Like the dashboard, this reads only the stored table at ``mart`` and counts all its rows, also
+    those that the lookups multiplied. If no mart has been published there yet, one is built first.
+    """
     return (
-        mart.groupBy("cal_year", "city_maturity", "shopper_segment", "purchase_type_ytd")
+        published_mart(spark, source, mart, run_time, rules)
+        .groupBy("cal_year", "city_maturity", "shopper_segment", "purchase_type_ytd")
         .agg(net_amount(), net_qty(), *orders_and_buyers())
         .withColumns({"amount_per_order": ratio("net_amount", "orders"), "units_per_order": ratio("net_qty", "orders")})
     )

@@ -36,12 +36,12 @@ def approx_buyer_cube(spark: SparkSession, source: Source, rules: Rules = DEFAUL
 
 
 def approx_campaign_reach(
-    spark: SparkSession, source: Source, target: str | None = None, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, source: Source, sketches: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Publish daily buyer sketches at ``target``, and estimate each campaign's reach from them alone."""
-    sketches = daily_buyer_sketches(read_table(spark, source, "order_lines"), rules)
-    table = open_target(spark, target, "daily_buyers")
-    table.replace(sketches)
+    """Publish daily buyer summaries at ``sketches``, and estimate each campaign's reach from them alone."""
+    daily_buyers = daily_buyer_sketches(read_table(spark, source, "order_lines"), rules)
+    table = open_target(spark, sketches, "daily_buyers")
+    table.replace(daily_buyers)
     return campaign_reach(table.read(), rules)
 
 
