@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, by_key, line, plan_of, sample_data, write_tables
-from tillmart import Band, Rules, plans, quality
+from tillmart import Band, Rules, plans, quality, reports
 from tillmart.plans.late_merge import as_known_at, merge_delivery
 from tillmart.plans.mart import MART_COLUMNS, MART_SETTINGS, build_mart, publish_mart
 from tillmart.plans.restart import RunStopped, StoppingTable
@@ -155,6 +155,23 @@ def test_reconciliation_predicts_the_totals_of_the_mart(spark, odd_data):
     )
 
 
+def test_an_audit_names_the_months_that_are_behind_or_damaged(spark, scenario, mart, tmp_path):
+    """February lacks a line, and June has a rank that no member can have."""
+    rank = F.when(F.col("store_name") == "two units", 7).otherwise(F.col("ytd_rank"))
+    publish_mart(mart.where("store_name != 'pair'").withColumn("ytd_rank", rank), PublishedTable(spark, str(tmp_path)))
+    failed = quality.sales_mart_audit(spark, scenario, str(tmp_path)).where("NOT passed")
+    assert by_key(failed, "cal_month", "expected_rows", "found_rows", "inconsistent_rows") == {
+        2: (3, 2, 0),
+        6: (3, 3, 1),
+    }
+
+
+def test_the_dashboard_needs_only_the_stored_mart(spark, mart, tmp_path):
+    publish_mart(mart, PublishedTable(spark, str(tmp_path)))
+    summary = reports.mart_dashboard_summary(spark, {}, str(tmp_path))
+    assert by_key(summary.groupBy("cal_year").sum("net_qty"), "cal_year", "sum(net_qty)") == {2024: 10, 2025: 1}
+
+
 @pytest.mark.parametrize("since", [datetime(2000, 1, 1), datetime(2023, 6, 8), datetime(2030, 1, 1)])
 def test_a_merge_gives_the_whole_mart_for_any_cut(spark, odd_data, since):
     assert_matches_definition(plans.sales_mart_late_merge(spark, odd_data, since=since), odd_data, "sales_mart")

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled
-from tillmart.scaling.skew import Skew, with_group_totals
-from tillmart.sources import Source, open_target, read_table
+from tillmart.scaling.skew import Skew, keyed_join, with_group_totals
+from tillmart.sources import Source, materialize, open_target, read_table
+
+# Few lines agree in these narrow columns without being copies of each other.
+_FINGERPRINT_COLUMNS = ("order_id", "member_id", "sku_id", "paid_ts", "qty")
 
 
 def order_lines_validation(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -21,15 +24,24 @@ def order_lines_validation(spark: SparkSession, source: Source, target: str | No
 
 
 def failing_lines(order_lines: DataFrame) -> DataFrame:
-    """The lines that fail a check, with the names of all failed checks in ``problems``."""
-    content = tuple(name for name in order_lines.columns if name != "ingest_ts")
-    counted = with_group_totals(order_lines, Skew(order_lines), "order_id", {content: {"copies": F.count("*")}})
-    problems = F.concat_ws(",", *(F.when(failed, name) for name, failed in _checks().items()))
-    return counted.select(*order_lines.columns, problems.alias("problems")).where(F.col("problems") != "")
+    """The lines that fail a check, with the names of all failed checks in ``problems``.
+
+    Comparing whole lines is the costly check. Copies share a fingerprint, so the fingerprints are
+    counted first, and only the few lines that may fail are then compared in full.
+    """
+    lines = order_lines.withColumn("fingerprint", F.xxhash64(*_FINGERPRINT_COLUMNS))
+    skew = Skew(lines)
+    shared = materialize(lines.groupBy("fingerprint").agg(F.count("*").alias("copies")).where("copies > 1"))
+    suspects = keyed_join(lines, shared, skew, "fingerprint").where(_problems() != "").drop("copies")
+
+    content = ("fingerprint", *(name for name in order_lines.columns if name != "ingest_ts"))
+    counted = with_group_totals(suspects, skew, "fingerprint", {content: {"copies": F.count("*")}})
+    return counted.select(*order_lines.columns, _problems().alias("problems")).where(F.col("problems") != "")
 
 
-def _checks() -> dict[str, Column]:
-    return {
+def _problems() -> Column:
+    """The names of the checks that a line fails, given its number of ``copies``."""
+    checks = {
         "missing_key": ~filled("sku_id", "store_id"),
         "missing_time": ~filled("txn_date", "paid_ts"),
         "missing_measure": ~filled("qty", "list_amount"),
@@ -39,3 +51,4 @@ def _checks() -> dict[str, Column]:
         "before_join": F.col("txn_date") < F.col("join_date"),
         "repeated": F.col("copies") > 1,
     }
+    return F.concat_ws(",", *(F.when(failed, name) for name, failed in checks.items()))
