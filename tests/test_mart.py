@@ -210,6 +210,24 @@ def test_a_merge_rebuilds_what_changes_and_counts_a_delivery_once(spark, tmp_pat
         }
 
 
+def test_exact_copies_of_one_line_do_not_end_up_in_one_task(spark, scenario):
+    """A third of the lines are copies, and they all come from one input partition."""
+    tables = read_tables(spark, scenario)
+    one_line = tables["order_lines"].where("store_name = 'pair'")
+    numbered = one_line.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(90_000))))
+    own_id = F.greatest("number", F.lit(30_000)).cast("long")
+    lines = numbered.withColumns({"order_id": own_id, "member_id": own_id})
+    at_scale = {
+        "spark.tillmart.hotKeyRows": "1000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, at_scale):
+        tasks = build_mart({**tables, "order_lines": lines}).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in tasks) == 90_000
+    assert max(rows for _, rows in tasks) < 90_000 / 5
+
+
 def test_the_plan_shuffles_whole_lines_twice_and_stays_in_the_jvm(spark):
     at_scale = {**MART_SETTINGS, "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.tillmart.hotKeyRows": "300"}
     with settings(spark, at_scale):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled, holds
 from tillmart.functions.measures import if_effective
-from tillmart.scaling.skew import Skew, Transform, salted_join, with_group_totals
+from tillmart.scaling.skew import Skew, keyed_join, with_group_totals
+from tillmart.sources import materialize
 
 ORDER_DAY = ("order_id", "txn_date")
 ORDER_LINE = ("order_id", "product_line")
@@ -58,19 +59,28 @@ def with_order_quantity(lines: DataFrame, skew: Skew) -> DataFrame:
         )
 
     def by_join(part: DataFrame) -> DataFrame:
-        return salted_join(part, order_quantities(part).drop("member_id"), skew.of(*ORDER_DAY))
+        return keyed_join(part, materialize(order_quantities(part).drop("member_id")), skew, ORDER_DAY)
 
     totalled = skew.of("order_id").split(lines, by_window, by_join)
     return totalled.withColumn("basket_multi_unit", holds(F.col("order_qty") >= 2))
 
 
 def with_baskets(lines: DataFrame, skew: Skew) -> DataFrame:
-    """Both operators at once. Hot orders part from the others only once, so those share one shuffle."""
+    """Both operators at once. Hot orders part from the others only once, so those share one shuffle.
 
-    def both(part_skew: Skew) -> Transform:
-        return lambda part: with_order_quantity(with_basket_variety(part, part_skew), part_skew)
+    The lines of hot orders come back dealt out evenly over the tasks. They may be exact copies,
+    which take up no room in a file and which no salt could part if they stayed in one task.
+    """
+    hot = skew.of("order_id")
+
+    def both(part: DataFrame, part_skew: Skew) -> DataFrame:
+        return with_order_quantity(with_basket_variety(part, part_skew), part_skew)
 
-    return skew.of("order_id").split(lines, both(skew.without_hot("order_id")), both(skew))
+    return hot.split(
+        lines,
+        ordinary=lambda part: both(part, skew.without_hot("order_id")),
+        hot=lambda part: both(part, skew).repartition(hot.pieces),
+    )
 
 
 def _extremes(column: str, scope: str) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.labels import flag
-from tillmart.operators.baskets import ORDER_DAY, ORDER_LINE, with_baskets
+from tillmart.operators.baskets import with_baskets
 from tillmart.operators.geography import with_geography
 from tillmart.operators.members import (
     member_profiles,
@@ -41,7 +41,7 @@ MART_COLUMNS = """
 MART_FLAGS = [name for name in MART_COLUMNS if name.startswith(("prior_year_", "basket_"))]
 
 # The keys that the mart groups or joins by, and so must check for hot values.
-MART_KEYS = (("order_id",), ORDER_DAY, ORDER_LINE, PURCHASE, *TIMELINE_KEYS)
+MART_KEYS = (("order_id",), PURCHASE, *TIMELINE_KEYS)
 
 MART_SETTINGS = {
     # Lets a join on (order, member, time) use the shuffle by order that the baskets made, and a
@@ -110,13 +110,15 @@ def label_orders(
     order_lines, products = tables["order_lines"], tables["products"]
     segments = shopper_segments(order_lines, products, rules)
     profiles = member_profiles(tables["members"], tables["birthday_history"], segments, run_time, rules)
+    hot_members = skew.of("member_id")
     return (
         list_sales(whole_orders)
         .transform(with_sign_up, rules)
         .transform(with_baskets, skew)
         .transform(reportable, rules)
+        .transform(hot_members.salted)
         .transform(with_purchase_ranks, order_lines, skew)
-        .transform(skew.of("member_id").shuffled)
+        .transform(hot_members.shuffled)
         .transform(with_prior_year, order_lines, products, skew, rules)
         .transform(with_member_profile, profiles, skew)
         .transform(with_catalog, products, rules)

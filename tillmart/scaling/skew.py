@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmart.scaling.lookups import fits_broadcast
 from tillmart.session import shuffle_partitions
+from tillmart.sources import materialize
 
 # Below this many rows a key is never worth splitting.
 HOT_KEY_ROWS_SETTING = "spark.tillmart.hotKeyRows"
@@ -165,19 +166,28 @@ def salted_join(
     return joined if hot.salt in rows.columns else joined.drop(hot.salt)
 
 
-def keyed_join(rows: DataFrame, table: DataFrame, skew: Skew, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def keyed_join(
+    rows: DataFrame,
+    table: DataFrame,
+    skew: Skew,
+    on: str | Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
     """Join a stored table that grows with the data: by broadcast while it is small, else salted."""
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, skew.of(*key), how)
+        return _join(rows, F.broadcast(table), key, how, nulls_match)
+    return salted_join(rows, table, skew.of(*key), how, nulls_match=nulls_match)
 
 
 def with_group_totals(rows: DataFrame, skew: Skew, key: str, totals: Mapping[Key, Mapping[str, Column]]) -> DataFrame:
     """Give each row aggregates of the groups it is in. Every grouping must include ``key``.
 
     ``totals`` maps grouping columns to named aggregates. Ordinary keys are shuffled once and
-    totalled by windows. Hot keys are aggregated map-side and the result is joined back.
+    totalled by windows. Hot keys are aggregated map-side, and the totals are joined back; while
+    those are small, the hot rows are not shuffled at all.
     """
 
     def by_window(part: DataFrame) -> DataFrame:
@@ -191,7 +201,7 @@ def with_group_totals(rows: DataFrame, skew: Skew, key: str, totals: Mapping[Key
         joined = part
         for grouping, aggregates in totals.items():
             summary = part.groupBy(*grouping).agg(*(total.alias(name) for name, total in aggregates.items()))
-            joined = salted_join(joined, summary, skew.of(*grouping), nulls_match=True)
+            joined = keyed_join(joined, materialize(summary), skew, grouping, nulls_match=True)
         return joined
 
     return skew.of(key).split(rows, by_window, by_join)
