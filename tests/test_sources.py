@@ -75,6 +75,16 @@ def test_upserts_keep_the_last_row_of_each_key_also_once_they_are_folded(spark,
     assert len(table.current().folders) == 3
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, table):
+    table.upsert(spark.range(100_000).selectExpr("int(id) AS k", "hash(id) AS v"), ["k"])
+    (large,) = table.current().folders
+    for number in range(MAX_UPSERT_FOLDERS + 1):
+        table.upsert(pairs(spark, f"({number % 2}, {number})"), ["k"])
+    assert table.current().folders[0] == large and len(table.current().folders) == 3
+    assert table.read().count() == 100_000
+    assert by_key(table.read().where("k < 2"), "k", "v") == {0: MAX_UPSERT_FOLDERS, 1: MAX_UPSERT_FOLDERS - 1}
+
+
 def test_a_catalog_view_shows_the_table(spark, table):
     table.replace(pairs(spark, "(1, 'a'), (2, 'b')"), partition_by=["k"])
     table.expose_as("published_pairs")

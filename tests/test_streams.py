@@ -10,7 +10,7 @@ from tests.odd_tables import odd_tables
 from tests.support import assert_matches_definition, by_key, line, write_table, write_tables
 from tillmart import streaming
 from tillmart.session import settings
-from tillmart.sources import PublishedTable
+from tillmart.sources import PublishedTable, SchemaError
 from tillmart.streaming.sales import LATE_LINES_FOLDER
 
 
@@ -89,3 +89,12 @@ def test_an_inbox_carries_on_from_a_replay_and_takes_a_file_of_any_date(spark, t
     os.utime(held_up, (written, written))
     baskets = streaming.stream_baskets(spark, history, target, str(held_up.parent))
     assert by_key(baskets, "order_id", "skus") == {1: 2, 2: 1}
+
+
+def test_an_empty_inbox_is_followed_and_one_with_another_table_refused(spark, no_data, tmp_path):
+    target, inbox = str(tmp_path / "target"), tmp_path / "inbox"
+    inbox.mkdir()
+    assert streaming.stream_baskets(spark, no_data, target, str(inbox)).isEmpty()
+    write_table(inbox / "1.parquet", "members", [{"member_id": 1}])
+    with pytest.raises(SchemaError, match="order_id is missing"):
+        streaming.stream_baskets(spark, no_data, target, str(inbox))

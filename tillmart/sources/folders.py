@@ -25,6 +25,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

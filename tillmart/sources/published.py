@@ -19,9 +19,12 @@ from pyspark.sql.types import StructType
 from tillmart.sources.folders import Folder
 from tillmart.sources.workspace import shared_folder
 
-# Upserts are stored beside the table and folded into it once there are this many folders.
+# Upserts are stored beside the table's first folder, and folded together once there are this many.
 MAX_UPSERT_FOLDERS = 16
 
+# The first folder is only rewritten with them once they have reached this share of its size.
+MAX_UPSERT_SHARE = 0.1
+
 _WRITTEN_IN = "_written_in"
 
 _log = logging.getLogger(__name__)
@@ -82,7 +85,7 @@ class PublishedTable:
         folders = [*before.folders, self.write_folder(rows)]
         version = Version(before.number + 1, rows.schema.jsonValue(), folders, key, delivery)
         if len(folders) > MAX_UPSERT_FOLDERS:
-            version = dataclasses.replace(version, folders=[self.write_folder(self._resolve(version))])
+            version = dataclasses.replace(version, folders=self._fold(version))
         self._publish(version)
 
     def write_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
@@ -134,9 +137,18 @@ class PublishedTable:
         base, *upserts = version.folders
         if not (version.key and upserts):
             return self._scan(version, version.folders)
-        newest_first = Window.partitionBy(*version.key).orderBy(F.desc(_WRITTEN_IN))
-        changes = self._scan(version, upserts).withColumn("_age", F.row_number().over(newest_first))
-        return _overlay(self._scan(version, [base]), changes.where("_age = 1").drop("_age"), version.key)
+        return _overlay(self._scan(version, [base]), self._latest_upserts(version), version.key)
+
+    def _latest_upserts(self, version: Version) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc(_WRITTEN_IN)))
+        return self._scan(version, version.folders[1:]).withColumn("_age", age).where("_age = 1").drop("_age")
+
+    def _fold(self, version: Version) -> list[str]:
+        """Write the same table in one or two folders. Small upserts never rewrite a large table."""
+        base, *upserts = version.folders
+        if sum(map(self.folder.size, upserts)) < MAX_UPSERT_SHARE * self.folder.size(base):
+            return [base, self.write_folder(self._latest_upserts(version))]
+        return [self.write_folder(self._resolve(version))]
 
 
 def open_target(spark: SparkSession, target: str | None, name: str) -> PublishedTable:

@@ -2,7 +2,8 @@
 
 Each takes a ``target`` for its table and an ``inbox`` of Parquet files, processes what is new there
 and returns the table. Run it as often as you like: it resumes from its checkpoint and takes every
-file once. Without an inbox it replays the source table in several deliveries.
+file once. Without an inbox it replays the source table in several deliveries, which fills a new
+target from history; later runs with an inbox carry on from there.
 """
 
 from tillmart.streaming.members import (

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from tillmart.functions.dates import minute_number
 from tillmart.scaling.skew import Transform
 from tillmart.session import not_yet_set, settings
 from tillmart.sources import SCHEMAS, PublishedTable, Source, read_table
+from tillmart.sources.schemas import check_schema
 
 REPLAY_DELIVERIES_SETTING = "spark.tillmart.replayDeliveries"
 DEFAULT_REPLAY_DELIVERIES = 3
@@ -145,6 +147,7 @@ def open_feed(
     """Follow ``inbox``, or without one replay the source's own table. No ``columns`` means all."""
     columns = columns or SCHEMAS[table].names
     if inbox:
+        _check_inbox(target.spark, table, inbox)
         return Feed(target.spark, table, columns, inbox)
     return Replay(read_table(target.spark, source, table), table, columns, target)
 
@@ -152,3 +155,12 @@ def open_feed(
 def order_line_feed(source: Source, inbox: str | None, target: PublishedTable, *columns: str) -> Feed:
     """A feed of order lines with ``columns`` and the three that say whether a line is reported and valid."""
     return open_feed(source, inbox, target, "order_lines", ["is_list_sale", "is_effective", "distributor", *columns])
+
+
+def _check_inbox(spark: SparkSession, table: str, inbox: str) -> None:
+    """Try one file, so that a wrong folder is refused before its rows count as nulls. An empty inbox passes."""
+    try:
+        check_schema(table, spark.read.options(**INBOX_OPTIONS).parquet(inbox).schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tillmart.operators.children import child_records
 from tillmart.operators.members import first_days_of_lines, segment_of_lines
 from tillmart.operators.products import with_catalog
-from tillmart.operators.purchases import rank_purchases
+from tillmart.operators.purchases import TIMELINE_KEYS, rank_purchases
 from tillmart.operators.sales import member_sales
 from tillmart.rules import DEFAULT_RULES, Rules
 from tillmart.scaling.skew import Skew, keyed_join
-from tillmart.sources import PublishedTable, Source, open_target, read_table
+from tillmart.sources import PublishedTable, Source, materialize, open_target, read_table
 from tillmart.streaming.feeds import Sink, open_feed, order_line_feed
 
 _PURCHASE = ["member_id", "order_id", "paid_ts"]
@@ -58,13 +58,14 @@ def _new_and_renumbered(lines: DataFrame, table: PublishedTable) -> DataFrame:
     Numbers only ever rise, so the highest one stored for a purchase is its current one.
     """
     known = lines.withColumn("stored_rank", F.lit(None).cast("long"))
-    skew = Skew(known)
     if table.exists():
         stored = table.read_with_outdated().select(*_PURCHASE, "lifetime_rank")
-        skew = Skew(known.union(stored))
-        known = known.union(keyed_join(stored, lines.select("member_id").distinct(), skew, "member_id", "left_semi"))
+        members = lines.select("member_id").distinct()
+        known = known.union(keyed_join(stored, members, Skew(stored), "member_id", "left_semi"))
+    # Ranking reads its input several times, and the stored table should be read only once.
+    purchases = materialize(known.groupBy(*_PURCHASE).agg(F.max("stored_rank").alias("stored_rank")))
     return (
-        rank_purchases(known.groupBy(*_PURCHASE).agg(F.max("stored_rank").alias("stored_rank")), skew)
+        rank_purchases(purchases, Skew(purchases, TIMELINE_KEYS))
         .where(~F.col("stored_rank").eqNullSafe(F.col("lifetime_rank")))
         .select(*_PURCHASE, "lifetime_rank", "ytd_rank")
     )
