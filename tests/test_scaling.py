@@ -19,7 +19,7 @@ from tillmart.scaling.lookups import lookup
 from tillmart.scaling.scores import with_quantile_scores
 from tillmart.scaling.skew import Skew, salted_join
 from tillmart.session import settings
-from tillmart.sources import materialize
+from tillmart.sources import materialize, read_table
 
 ROWS = 600_000
 
@@ -88,6 +88,17 @@ def test_pairs_are_exact_across_tiles_and_wide_groups(spark, as_if_huge, monkeyp
     assert {(row.a, row.b): row.weight for row in pairs.pairs_in_groups(rows).collect()} == expected
 
 
+def test_cards_on_many_wide_orders_are_counted_without_pairing_them(spark, odd_data):
+    """A hundred orders hold 2,000 cards of their own each, and the house card -1: 200 million pairs."""
+    one_line = read_table(spark, odd_data, "order_lines").limit(1)
+    numbered = one_line.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(200_099))))
+    card = F.when(F.col("number") < 100, -1).otherwise(F.col("number"))
+    lines = materialize(numbered.withColumns({"order_id": F.col("number") % 100, "member_id": card}))
+    groups = mining.linked_card_groups(spark, {"order_lines": lines})
+    found = by_key(groups.groupBy("links", "group_id", "group_size").count(), "links", "group_size", "count")
+    assert found == {2000: (200_001, 200_000), 200_000: (200_001, 1)}
+
+
 def test_quantile_scores_are_exact_for_close_and_equal_values(spark):
     draw = random.Random(3)
     values = [draw.choice([0, -5, 10**12 + draw.randrange(9), draw.randrange(-99, 99)]) for _ in range(400)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmart.functions.conditions import filled
 from tillmart.scaling.graphs import connected_components
 from tillmart.scaling.pairs import pairs_in_groups, widest_groups
-from tillmart.scaling.skew import Skew, keyed_join
+from tillmart.scaling.skew import Skew, keyed_join, with_group_totals
 from tillmart.sources import Source, materialize, read_table
 
 
@@ -30,7 +30,26 @@ def linked_card_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _links(cards: DataFrame) -> DataFrame:
-    """Count each card's distinct partners: by arithmetic on the widest orders, by pairs on the rest."""
+    """Count each card's distinct partners.
+
+    Most cards are on one shared order and so meet nobody twice. Links that involve such a card
+    follow from the order's number of cards, and only the other cards are looked at more closely.
+    """
+    skew, one_off = Skew(cards, [("member_id",), ("order_id",)]), F.col("orders") == 1
+    per_card = {("member_id",): {"orders": F.count("*")}}
+    per_order = {("order_id",): {"cards": F.count("*"), "one_offs": F.count_if(one_off)}}
+    marked = with_group_totals(cards, skew, "member_id", per_card)
+    counted = materialize(with_group_totals(marked, skew, "order_id", per_order))
+    return (
+        counted.select("member_id", F.when(one_off, F.col("cards") - 1).otherwise(F.col("one_offs")).alias("links"))
+        .unionByName(_links_among(counted.where(~one_off)))
+        .groupBy("member_id")
+        .agg(F.sum("links").alias("links"))
+    )
+
+
+def _links_among(cards: DataFrame) -> DataFrame:
+    """Rows that add up to each card's partners: by arithmetic on the widest orders, by pairs on the rest."""
     wide_orders = widest_groups(cards.groupBy("order_id").count().toDF("group", "width"))
     is_wide = F.col("order_id").isin(wide_orders)
     pairs = pairs_in_groups(cards.where(~is_wide).select("order_id", "member_id").toDF("group", "item"))
@@ -45,8 +64,7 @@ def _links(cards: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = keyed_join(pairs, circles.toDF(side, f"circle_{side}"), skew, side)
     met_only_elsewhere = pairs.where(~F.arrays_overlap("circle_a", "circle_b").eqNullSafe(True))
-    partners = _partners(met_only_elsewhere).unionByName(_wide_partners(circles))
-    return partners.groupBy("member_id").agg(F.sum("links").alias("links"))
+    return _partners(met_only_elsewhere).unionByName(_wide_partners(circles))
 
 
 def _partners(pairs: DataFrame) -> DataFrame:

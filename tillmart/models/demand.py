@@ -33,7 +33,7 @@ def weekly_demand_forecast(
 
     Most SKUs sell too little to be modelled alone, so one regression learns from all of them how
     recent sales, the SKU's age and the season lead to the next weeks. ``baseline_qty``, the recent
-    weekly mean, and ``actual_qty`` are there to judge the forecast by.
+    weekly mean, and ``actual_qty`` are there to compare the forecast with.
     """
     weeks = materialize(
         effective(reportable(read_table(spark, source, "order_lines"), rules))

@@ -11,6 +11,9 @@ from tillmart.sources import materialize
 # PageRank stores its scores, and looks at how far they moved, after this many steps.
 STEPS_PER_CHECK = 8
 
+# All steps are alike and their sizes known, so planning and compiling each anew would only cost time.
+STEP_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the stored edges ``a < b`` its ``component``'s smallest node and ``size``.
@@ -62,8 +65,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     # overload a task, and lets every step sum them up without a shuffle.
     moves = _moves(nodes, edges, damping).repartition(shuffle_partitions(nodes.sparkSession), "b").persist()
     try:
-        # All steps are alike and their sizes known, so planning each anew would only cost time.
-        with settings(nodes.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        with settings(nodes.sparkSession, STEP_SETTINGS):
             scores = _settle(moves, tolerance).where("node IS NOT NULL")
     finally:
         moves.unpersist()
