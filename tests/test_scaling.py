@@ -17,7 +17,7 @@ from tillmart.scaling import pairs
 from tillmart.scaling.graphs import connected_components
 from tillmart.scaling.lookups import lookup
 from tillmart.scaling.scores import with_quantile_scores
-from tillmart.scaling.skew import Skew, salted_join
+from tillmart.scaling.skew import Skew, keyed_join, salted_join
 from tillmart.session import settings
 from tillmart.sources import materialize, read_table
 
@@ -67,6 +67,15 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, lopsided, limit, bro
         assert ("BroadcastHashJoin" in plan_of(lookup(lopsided, cards, "member_id"))) == broadcast
 
 
+@pytest.mark.parametrize("bulk", ["repeat('x', 50000)", "array_repeat(struct(repeat('x', 500)), 100)"])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, lopsided, bulk):
+    """A hundred megabytes of repeated text pack into a file that Spark would broadcast of its own accord."""
+    cards = materialize(spark.range(2000).selectExpr("id AS member_id", f"{bulk} AS bulk"))
+    assert "BroadcastHashJoin" in plan_of(lopsided.join(cards, "member_id", "left"))
+    assert "Broadcast" not in plan_of(lookup(lopsided, cards, "member_id"))
+    assert "Broadcast" not in plan_of(keyed_join(lopsided, cards, Skew(lopsided), "member_id"))
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(1000, 2000), 200)
     edges = [tuple(sorted(link)) for link in pairwise(chain)] + [(spoke, 500) for spoke in range(-3, 40)]

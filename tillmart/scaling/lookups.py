@@ -1,27 +1,58 @@
 """Joining lookup tables to the sales."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_BYTES_SETTING = "spark.tillmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# What every value takes up in a row in memory. Texts, lists and structs add their content.
+_SLOT_BYTES = 8
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Check a size without running a job.
+    """Check that a table is small both on disk and in memory.
 
-    The planner's figure starts from the sizes of the files and multiplies the sides of a join,
-    so it errs towards too large for a derived table.
+    The planner's figure rules out a large table without a job. It cannot vouch for a small one,
+    since repeated values take up almost no room in a file, so a table that passes is also measured.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _looks_small(rows) and _unpacked_bytes(rows) <= _limit(rows)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Broadcast a table of checked size. A larger one is shuffled, with adaptive skew handling."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def for_shuffle(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting, by its size on disk alone, a table that has failed the check."""
+    return rows.hint("merge") if _looks_small(rows) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
-    """Join a table that is expected to be small, such as the catalog or the store list."""
-    return rows.join(broadcast_if_small(table), on, how)
+    """Join a table that is expected to be small, such as the catalog or the store list.
+
+    It is broadcast after a check of its size. A larger one is shuffled, with adaptive skew handling.
+    """
+    return rows.join(F.broadcast(table) if fits_broadcast(table) else for_shuffle(table), on, how)
+
+
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _looks_small(rows: DataFrame) -> bool:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _limit(rows)
+
+
+def _unpacked_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    nothing = F.lit(0).cast("long")
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, nothing, lambda total, item: total + _bytes(item, kind.elementType))
+    elif isinstance(kind, T.StructType):
+        content = sum((_bytes(value[field.name], field.dataType) for field in kind), nothing)
+    else:
+        return F.lit(_SLOT_BYTES)
+    return _SLOT_BYTES + F.coalesce(content, nothing)

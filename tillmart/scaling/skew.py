@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmart.scaling.lookups import fits_broadcast
+from tillmart.scaling.lookups import fits_broadcast, for_shuffle
 from tillmart.session import shuffle_partitions
 from tillmart.sources import materialize
 
@@ -179,7 +179,7 @@ def keyed_join(
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), key, how, nulls_match)
-    return salted_join(rows, table, skew.of(*key), how, nulls_match=nulls_match)
+    return salted_join(rows, for_shuffle(table), skew.of(*key), how, nulls_match=nulls_match)
 
 
 def with_group_totals(rows: DataFrame, skew: Skew, key: str, totals: Mapping[Key, Mapping[str, Column]]) -> DataFrame:
