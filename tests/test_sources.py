@@ -8,7 +8,7 @@ from tests.support import by_key, line, write_tables
 from tillmart import quality
 from tillmart.session import settings
 from tillmart.sources import SCHEMAS, PublishedTable, SchemaError, catalog_source, materialize, read_table
-from tillmart.sources.published import MAX_UPSERT_FOLDERS
+from tillmart.sources.published import FOLDED_APPENDS, MAX_UPSERT_FOLDERS
 
 
 def pairs(spark: SparkSession, values: str) -> DataFrame:
@@ -64,6 +64,33 @@ def test_appends_keep_repeated_rows(spark, table):
     assert (table.read().count(), table.current().delivery) == (2, "second")
 
 
+def test_small_appends_are_folded_and_a_large_one_is_left_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("tillmart.sources.published.FOLDED_APPEND_BYTES", 100_000)
+    table.append(spark.range(100_000).selectExpr("int(id) AS k", "hash(id) AS v"))
+    (large,) = table.current().folders
+    for number in range(FOLDED_APPENDS):
+        table.append(pairs(spark, "(NULL, 1)"), f"batch {number}")
+    assert table.current().folders[0] == large and len(table.current().folders) == 2
+    assert table.current().delivery == f"batch {FOLDED_APPENDS - 1}"
+    assert (table.read().count(), table.read().where("k IS NULL").count()) == (100_000 + FOLDED_APPENDS, FOLDED_APPENDS)
+
+
+def test_an_earlier_version_can_be_restored(spark, table):
+    table.replace(pairs(spark, "(1, 'good')"), partition_by=["k"])
+    table.replace(pairs(spark, "(2, 'bad')"))
+    with pytest.raises(FileNotFoundError, match="no version 7"):
+        table.restore(7)
+    table.restore(1)
+    assert (by_key(table.read(), "k", "v"), table.current().number) == ({1: "good"}, 3)
+
+
+def test_the_table_of_a_stream_cannot_be_restored(spark, table):
+    for delivery in ("first", "second"):
+        table.append(pairs(spark, "(1, 'a')"), delivery)
+    with pytest.raises(ValueError, match="kept by a stream"):
+        table.restore(1)
+
+
 def test_upserts_keep_the_last_row_of_each_key_also_once_they_are_folded(spark, table):
     table.upsert(pairs(spark, "(NULL, -1), (100, -1)"), ["k"])
     expected = {100: -1}

@@ -3,6 +3,7 @@
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -98,3 +99,20 @@ def test_an_empty_inbox_is_followed_and_one_with_another_table_refused(spark, no
     write_table(inbox / "1.parquet", "members", [{"member_id": 1}])
     with pytest.raises(SchemaError, match="order_id is missing"):
         streaming.stream_baskets(spark, no_data, target, str(inbox))
+
+
+def test_a_later_delivery_without_a_column_is_refused_until_it_is_sent_again(spark, no_data, tmp_path):
+    target, inbox = str(tmp_path / "target"), tmp_path / "inbox"
+    write_table(inbox / "1 [north].parquet", "order_lines", [line(1, 1, 1, "2024-05-01")])
+    write_table(inbox / "_upload/part.parquet", "members", [{"member_id": 1}])
+    (inbox / "2").mkdir()
+    streaming.stream_baskets(spark, no_data, target, str(inbox))
+
+    second, rows = inbox / "2/part.parquet", [line(1, 1, 2, "2024-05-01", qty=3)]
+    write_table(second, "order_lines", rows)
+    pq.write_table(pq.read_table(second).drop_columns("qty"), second)
+    with pytest.raises(SchemaError, match="inbox/2 of table order_lines: qty is missing"):
+        streaming.stream_baskets(spark, no_data, target, str(inbox))
+
+    write_table(second, "order_lines", rows)
+    assert by_key(streaming.stream_baskets(spark, no_data, target, str(inbox)), "order_id", "net_qty") == {1: 4}

@@ -25,6 +25,10 @@ MAX_UPSERT_FOLDERS = 16
 # The first folder is only rewritten with them once they have reached this share of its size.
 MAX_UPSERT_SHARE = 0.1
 
+# This many appends in a row are folded into one folder if together they hold no more than these bytes.
+FOLDED_APPENDS = 16
+FOLDED_APPEND_BYTES = 1024**3
+
 _WRITTEN_IN = "_written_in"
 
 _log = logging.getLogger(__name__)
@@ -54,7 +58,7 @@ class PublishedTable:
 
     def current(self) -> Version:
         number = self._latest_number()
-        return Version(**json.loads(self.folder.read_text(_version_file(number)))) if number else Version()
+        return self._version(number) if number else Version()
 
     def exists(self) -> bool:
         return self.folder.exists(_version_file(1))
@@ -74,9 +78,11 @@ class PublishedTable:
         self._publish(Version(number, rows.schema.jsonValue(), [self.write_folder(rows, partition_by)]))
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Add ``rows``, repeated ones too."""
         before = self.current()
         folders = [*before.folders, self.write_folder(rows)]
-        self._publish(Version(before.number + 1, rows.schema.jsonValue(), folders, delivery=delivery))
+        version = Version(before.number + 1, rows.schema.jsonValue(), folders, delivery=delivery)
+        self._publish(dataclasses.replace(version, folders=self._fold_appends(version)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delivery: str | None = None) -> None:
         """Insert ``rows``, one per key, in place of stored rows with the same key. Nulls are equal."""
@@ -85,9 +91,21 @@ class PublishedTable:
         folders = [*before.folders, self.write_folder(rows)]
         version = Version(before.number + 1, rows.schema.jsonValue(), folders, key, delivery)
         if len(folders) > MAX_UPSERT_FOLDERS:
-            version = dataclasses.replace(version, folders=self._fold(version))
+            version = dataclasses.replace(version, folders=self._fold_upserts(version))
         self._publish(version)
 
+    def restore(self, number: int) -> None:
+        """Publish an earlier version again, such as the last one that passed its audit. No row is copied.
+
+        A stream's table is refused, as its checkpoint would not take the later deliveries again.
+        """
+        latest, earlier = self._published(), self._version(number)
+        if latest.delivery:
+            raise ValueError(f"{self.folder.path} is kept by a stream and cannot be restored")
+        if not all(map(self.folder.exists, earlier.folders)):
+            raise FileNotFoundError(f"the files of version {number} of {self.folder.path} have expired")
+        self._publish(dataclasses.replace(earlier, number=latest.number + 1))
+
     def write_folder(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write rows where no reader looks yet, and return the name of their folder."""
         name = f"data/{uuid4().hex}"
@@ -113,6 +131,11 @@ class PublishedTable:
         self.folder.create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
         _log.info("published version %d of %s", version.number, self.folder.path)
 
+    def _version(self, number: int) -> Version:
+        if not self.folder.exists(_version_file(number)):
+            raise FileNotFoundError(f"{self.folder.path} has no version {number}")
+        return Version(**json.loads(self.folder.read_text(_version_file(number))))
+
     def _published(self) -> Version:
         version = self.current()
         if not version.number:
@@ -143,7 +166,14 @@ class PublishedTable:
         age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc(_WRITTEN_IN)))
         return self._scan(version, version.folders[1:]).withColumn("_age", age).where("_age = 1").drop("_age")
 
-    def _fold(self, version: Version) -> list[str]:
+    def _fold_appends(self, version: Version) -> Sequence[str]:
+        """Merge a run of small appends, so that folders grow with the data and not with the batches."""
+        newest = version.folders[-FOLDED_APPENDS:]
+        if len(newest) < FOLDED_APPENDS or sum(map(self.folder.size, newest)) > FOLDED_APPEND_BYTES:
+            return version.folders
+        return [*version.folders[:-FOLDED_APPENDS], self.write_folder(self._scan(version, newest).hint("rebalance"))]
+
+    def _fold_upserts(self, version: Version) -> list[str]:
         """Write the same table in one or two folders. Small upserts never rewrite a large table."""
         base, *upserts = version.folders
         if sum(map(self.folder.size, upserts)) < MAX_UPSERT_SHARE * self.folder.size(base):

@@ -1,9 +1,10 @@
 """Streams of delivered files, and sinks that take each batch exactly once."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.functions.dates import minute_number
 from tillmart.scaling.skew import Transform
 from tillmart.session import not_yet_set, settings
-from tillmart.sources import SCHEMAS, PublishedTable, Source, read_table
+from tillmart.sources import SCHEMAS, PublishedTable, SchemaError, Source, read_table
+from tillmart.sources.folders import Folder
 from tillmart.sources.schemas import check_schema
 
 REPLAY_DELIVERIES_SETTING = "spark.tillmart.replayDeliveries"
@@ -35,6 +37,9 @@ INBOX_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
+# Spark passes over files and folders whose names start like this.
+_HIDDEN_PREFIXES = ("_", ".")
+
 _log = logging.getLogger(__name__)
 
 
@@ -147,7 +152,7 @@ def open_feed(
     """Follow ``inbox``, or without one replay the source's own table. No ``columns`` means all."""
     columns = columns or SCHEMAS[table].names
     if inbox:
-        _check_inbox(target.spark, table, inbox)
+        _check_new_deliveries(table, Folder(target.spark, inbox), target)
         return Feed(target.spark, table, columns, inbox)
     return Replay(read_table(target.spark, source, table), table, columns, target)
 
@@ -157,10 +162,30 @@ def order_line_feed(source: Source, inbox: str | None, target: PublishedTable, *
     return open_feed(source, inbox, target, "order_lines", ["is_list_sale", "is_effective", "distributor", *columns])
 
 
-def _check_inbox(spark: SparkSession, table: str, inbox: str) -> None:
-    """Try one file, so that a wrong folder is refused before its rows count as nulls. An empty inbox passes."""
-    try:
-        check_schema(table, spark.read.options(**INBOX_OPTIONS).parquet(inbox).schema)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
+def _check_new_deliveries(table: str, inbox: Folder, target: PublishedTable) -> None:
+    """Refuse a delivery in another schema before the stream notes it and counts what it lacks as nulls.
+
+    A delivery is a file or folder at the top of the inbox. The target remembers those that have
+    passed, so a run only opens the new ones.
+    """
+    passed = set(target.folder.names("_checked"))
+    reader = target.spark.read.options(**INBOX_OPTIONS)
+    for name in inbox.names(""):
+        mark = uuid5(NAMESPACE_URL, inbox.child(name)).hex
+        if mark in passed or name.startswith(_HIDDEN_PREFIXES):
+            continue
+        try:
+            check_schema(table, reader.parquet(_unglobbed(inbox.child(name))).schema)
+        except SchemaError as error:
+            raise SchemaError(f"delivery {inbox.child(name)} of {error}") from None
+        except AnalysisException as error:
+            # A folder that is still empty is looked at again in the next run.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        else:
+            target.folder.make(f"_checked/{mark}")
+
+
+def _unglobbed(path: str) -> str:
+    """Spark reads a path as a pattern, so the signs of a pattern in a file's name are escaped."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
