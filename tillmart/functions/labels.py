@@ -10,6 +10,7 @@ from tillmart.functions.conditions import is_guest
 from tillmart.rules import Band, Rules
 
 GUEST = "non_member"
+NO_CAMPAIGN = "OTHERS"
 MIXED_SEGMENT = "both_kids_and_adult"
 
 # Leading spaces, a whole number and perhaps a fraction, as in "18+", "6-12" or "1 1/2+".
@@ -62,7 +63,7 @@ def cohort(is_new: Column) -> Column:
 def campaign(rules: Rules) -> Column:
     day = F.col("txn_date")
     windows = ((day.between(F.lit(each.first_day), F.lit(each.last_day)), each.name) for each in rules.campaigns)
-    return first_label(windows, "OTHERS")
+    return first_label(windows, NO_CAMPAIGN)
 
 
 def gender() -> Column:

@@ -9,7 +9,9 @@ from tillmart.reports.members import (
     shared_card_screen,
 )
 from tillmart.reports.portfolio import product_line_adoption, product_line_by_child_age
+from tillmart.reports.ranges import range_freshness, sales_bridge, sku_distribution, store_range_gaps
 from tillmart.reports.retention import (
+    campaign_recruits,
     cohort_retention,
     product_line_buyer_flow,
     repurchase_intervals,
@@ -37,6 +39,7 @@ from tillmart.reports.trading import (
 
 __all__ = [
     "campaign_performance",
+    "campaign_recruits",
     "child_age_at_purchase",
     "cohort_retention",
     "fiscal_week_sales",
@@ -51,17 +54,21 @@ __all__ = [
     "product_line_buyer_flow",
     "product_line_by_child_age",
     "product_mix_cube",
+    "range_freshness",
     "recruiting_skus",
     "repurchase_intervals",
     "return_matching",
     "rolling_active_members",
+    "sales_bridge",
     "same_store_growth",
     "second_purchase_curve",
     "segment_migration",
     "shared_card_screen",
     "sku_abc_classes",
     "sku_buyer_profile",
+    "sku_distribution",
     "sku_price_history",
     "sku_role_scorecard",
+    "store_range_gaps",
     "top_skus_by_city_tier",
 ]

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled
-from tillmart.functions.dates import month_of
-from tillmart.functions.labels import first_label
+from tillmart.functions.dates import campaign_window, month_of
+from tillmart.functions.labels import NO_CAMPAIGN, first_label
 from tillmart.functions.measures import before, money, net_amount, or_zero, ratio, so_far
 from tillmart.operators.members import segment_of_lines
 from tillmart.operators.products import with_catalog
@@ -209,6 +209,52 @@ def second_purchase_curve(
     )
 
 
+def campaign_recruits(
+    spark: SparkSession,
+    source: Source,
+    days: int = 180,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Show whether the first-time buyers of each campaign stay, beside those of the year's ordinary days.
+
+    Every recruit is followed for the same ``days`` after their first day of buying, and counts only
+    once these have passed. Those who ``returned``, but not between campaigns, may be buying only
+    for the festivals.
+    """
+    run_date = F.lit(run_time.date())
+    is_later = F.col("txn_date") > F.col("first_day")
+    members = (
+        member_sales(read_table(spark, source, "order_lines"))
+        .where(F.col("txn_date") < run_date)
+        .groupBy("member_id", "txn_date")
+        .agg(net_amount())
+        .withColumn("first_day", F.min("txn_date").over(Window.partitionBy("member_id")))
+        .where((F.datediff(run_date, "first_day") > days) & (F.datediff("txn_date", "first_day") <= days))
+        .groupBy("member_id", "first_day")
+        .agg(
+            F.bool_or(is_later).alias("returned"),
+            F.bool_or(is_later & campaign_window(F.col("txn_date"), rules).isNull()).alias("between_campaigns"),
+            F.sum(F.when(~is_later, F.col("net_amount"))).alias("first_day_amount"),
+            F.sum(F.when(is_later, F.col("net_amount"))).alias("later_amount"),
+        )
+        .withColumn("window", campaign_window(F.col("first_day"), rules))
+    )
+    return (
+        members.groupBy(
+            F.coalesce("window.campaign", F.lit(NO_CAMPAIGN)).alias("campaign"),
+            F.coalesce("window.campaign_year", F.year("first_day")).alias("campaign_year"),
+        )
+        .agg(
+            F.count("*").alias("recruits"),
+            F.count_if("returned").alias("returned"),
+            F.count_if("between_campaigns").alias("returned_between_campaigns"),
+            *(money(F.sum(name)).alias(name) for name in ("first_day_amount", "later_amount")),
+        )
+        .withColumn("return_rate", ratio("returned", "recruits"))
+    )
+
+
 def rolling_active_members(spark: SparkSession, source: Source) -> DataFrame:
     """Count for every day the members who bought in the last 30, 90 and 365 days, and those who lapsed.
 

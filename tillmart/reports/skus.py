@@ -9,6 +9,7 @@ from tillmart.functions.conditions import filled, joined_in_store, joined_since_
 from tillmart.functions.labels import first_label
 from tillmart.functions.measures import net_amount, net_qty, or_zero, ratio, so_far
 from tillmart.operators.baskets import with_basket_variety
+from tillmart.operators.geography import store_tiers
 from tillmart.operators.members import UNKNOWN_BUYER
 from tillmart.operators.prior_year import with_prior_year_lines
 from tillmart.operators.products import with_product_status
@@ -31,11 +32,10 @@ def top_skus_by_city_tier(
 ) -> DataFrame:
     """List the best-selling SKUs of each city tier and year. Stores without a tier form a null tier."""
     stores, city_tiers, products = (read_table(spark, source, table) for table in ("stores", "city_tiers", "products"))
-    store_tiers = lookup(stores, city_tiers.where(filled("city_tier")), "city", "inner")
     lines = reportable(read_table(spark, source, "order_lines"), rules).where(filled("sku_id", "cal_year"))
     best_first = Window.partitionBy("cal_year", "city_tier").orderBy(F.desc("net_amount"), "sku_id")
     best = (
-        lookup(lines, store_tiers.select("store_id", "city_tier").distinct(), "store_id")
+        lookup(lines, store_tiers(stores, city_tiers), "store_id")
         .groupBy("cal_year", "city_tier", "sku_id")
         .agg(net_amount())
         .withColumn("sales_rank", F.row_number().over(best_first))

@@ -83,6 +83,15 @@ KID_AGE_BANDS = (
     Band("18+", 18, None),
 )
 
+# The stages of a product's life, in days since its launch.
+LIFE_STAGE_BANDS = (
+    Band("before launch", None, 0),
+    Band("launch quarter", 0, 91),
+    Band("rest of first year", 91, 365),
+    Band("second year", 365, 730),
+    Band("older", 730, None),
+)
+
 # The product lines that make up the core range.
 CORE_LINES = ("CITY", "NINJAGO", "MONKIE KID", "FRIENDS", "DREAMZZZ", "DUPLO")
 
@@ -97,6 +106,7 @@ class Rules:
     price_bands: tuple[Band, ...] = PRICE_BANDS
     age_bands: tuple[Band, ...] = AGE_BANDS
     kid_age_bands: tuple[Band, ...] = KID_AGE_BANDS
+    life_stage_bands: tuple[Band, ...] = LIFE_STAGE_BANDS
     core_lines: tuple[str, ...] = CORE_LINES
     merged_tiers: tuple[tuple[str, str], ...] = (("VIP1", "VIP2"),)
     store_channel_marker: str = "SHOP"
