@@ -74,9 +74,9 @@ def by_key(rows: DataFrame, key: str, *columns: Column | str) -> dict:
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in found}
 
 
-def plan_of(rows: DataFrame) -> str:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
+        rows.explain(mode)
     return text.getvalue()
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart import DEFAULT_RULES
+from tillmart import DEFAULT_RULES, Campaign, Rules
 from tillmart.functions import labels
 
 # Marks as they might be typed into a catalog, made up for the test.
@@ -67,3 +67,11 @@ def test_campaigns_include_both_their_ends(spark):
     assert found == expected
     assert [found[date(2022, 6, day)] for day in (9, 10)] == ["CD", "SUMMER"]
     assert [found[date(2024, 12, day)] for day in (25, 26)] == ["HOLIDAY", "OTHERS"]
+
+
+def test_the_first_of_two_overlapping_campaigns_wins_and_a_calendar_may_be_empty(spark):
+    days = [date(2024, 5, day) for day in range(1, 7)]
+    nested = Rules(campaigns=(Campaign("inner", days[2], days[2]), Campaign("outer", days[1], days[4])))
+    expected = ["OTHERS", "outer", "inner", "outer", "outer", "OTHERS"]
+    assert labelled(spark, "txn_date", days, labels.campaign(nested)) == dict(zip(days, expected))
+    assert labelled(spark, "txn_date", days, labels.campaign(Rules(campaigns=()))) == dict.fromkeys(days, "OTHERS")

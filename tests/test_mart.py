@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, by_key, line, plan_of, sample_data, write_tables
-from tillmart import Band, Rules, plans, quality, reports
+from tillmart import Band, Campaign, Rules, plans, quality, reports
 from tillmart.plans.late_merge import as_known_at, merge_delivery
 from tillmart.plans.mart import MART_COLUMNS, MART_SETTINGS, build_mart, publish_mart
 from tillmart.plans.restart import RunStopped, StoppingTable
@@ -237,3 +237,12 @@ def test_the_plan_shuffles_whole_lines_twice_and_stays_in_the_jvm(spark):
     assert sum("store_name" in columns for columns in shuffles) == 2
     assert not any("sku_name" in columns or "reg_channel" in columns for columns in shuffles)
     assert "EqualTo(is_list_sale,1)" in plan and "ingest_ts" not in plan
+
+
+def test_a_long_calendar_leaves_every_stage_small_enough_to_compile(spark, scenario):
+    """The JVM only interprets a method of more than 8,000 bytes."""
+    months = [(year, month) for year in range(2021, 2031) for month in range(1, 13)]
+    rules = Rules(campaigns=tuple(Campaign("PAYDAY", date(*month, 1), date(*month, 5)) for month in months))
+    with settings(spark, {**MART_SETTINGS, "spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(build_mart(read_tables(spark, scenario), rules=rules), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000

@@ -1,11 +1,12 @@
 """Calendar arithmetic. Stored times are wall-clock times, and no result depends on a time zone."""
 
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmart.rules import Rules
+from tillmart.rules import Campaign, Rules
 
 _EPOCH = datetime(1970, 1, 1)
 
@@ -40,16 +41,28 @@ def as_wall_clock(instant: Column) -> Column:
 
 
 def campaign_window(day: Column, rules: Rules) -> Column:
-    """The first campaign that holds ``day``: its name, year and length. Null outside all of them."""
-    windows = [
-        F.when(
-            day.between(F.lit(campaign.first_day), F.lit(campaign.last_day)),
-            F.struct(
-                F.lit(campaign.name).alias("campaign"),
-                F.lit(campaign.year).alias("campaign_year"),
-                F.lit(campaign.days).alias("window_days"),
-            ),
-        )
-        for campaign in rules.campaigns
-    ]
-    return F.coalesce(*windows, F.lit(None).cast("struct<campaign:string,campaign_year:int,window_days:int>"))
+    """The first campaign that holds ``day``: its name, year and length. Null outside all of them.
+
+    The day is looked up in a constant list. A comparison per campaign would grow with the calendar
+    until the JVM no longer compiles the stage that holds it.
+    """
+    campaigns = rules.campaigns
+    if not campaigns:
+        return F.lit(None).cast("struct<campaign:string,campaign_year:int,window_days:int>")
+    first_day = min(campaign.first_day for campaign in campaigns)
+    spans = [range((each.first_day - first_day).days, (each.last_day - first_day).days + 1) for each in campaigns]
+
+    def place_on(offset: int) -> int:
+        return next((place for place, span in enumerate(spans) if offset in span), len(spans))
+
+    edges = sorted({edge for span in spans for edge in (span.start, span.stop)})
+    places = F.concat(*(F.array_repeat(F.lit(place_on(start)), stop - start) for start, stop in pairwise(edges)))
+    return F.get(F.array(*map(_window, campaigns)), F.get(places, F.datediff(day, F.lit(first_day))))
+
+
+def _window(campaign: Campaign) -> Column:
+    return F.struct(
+        F.lit(campaign.name).alias("campaign"),
+        F.lit(campaign.year).alias("campaign_year"),
+        F.lit(campaign.days).alias("window_days"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import is_guest
+from tillmart.functions.dates import campaign_window
 from tillmart.rules import Band, Rules
 
 GUEST = "non_member"
@@ -61,9 +62,7 @@ def cohort(is_new: Column) -> Column:
 
 
 def campaign(rules: Rules) -> Column:
-    day = F.col("txn_date")
-    windows = ((day.between(F.lit(each.first_day), F.lit(each.last_day)), each.name) for each in rules.campaigns)
-    return first_label(windows, NO_CAMPAIGN)
+    return F.coalesce(campaign_window(F.col("txn_date"), rules).campaign, F.lit(NO_CAMPAIGN))
 
 
 def gender() -> Column:
