@@ -210,6 +210,13 @@ def test_a_merge_rebuilds_what_changes_and_counts_a_delivery_once(spark, tmp_pat
         }
 
 
+def test_the_first_merge_of_a_year_brings_all_ages_up_to_date(spark, scenario, mart, tmp_path):
+    publish_mart(mart, PublishedTable(spark, str(tmp_path)))
+    merged = plans.sales_mart_late_merge(spark, scenario, str(tmp_path), datetime(2025, 12, 31), datetime(2026, 1, 1))
+    assert merged.count() == mart.count()
+    assert set(merged.where("member_id = 1").select("age", "age_band").collect()) == {("36", "36-40")}
+
+
 def test_exact_copies_of_one_line_do_not_end_up_in_one_task(spark, scenario):
     """A third of the lines are copies, and they all come from one input partition."""
     tables = read_tables(spark, scenario)
