@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import list_parts
+from tillmart.llm.extraction import extract_main_text, labelled_by_markup, labelled_layouts, train_extractor
 from tillmart.llm.frames import batch_function, text_or_empty
 from tillmart.llm.host_rules import judge_by_host
 from tillmart.llm.languages import identify_languages, train_language_filters
@@ -57,6 +58,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by a model trained on common layouts and on pages whose markup labels them."""
+    pages = read_corpus_table(spark, folder, "pages")
+    model = train_extractor(labelled_layouts(spark).unionByName(labelled_by_markup(pages)))
+    return extract_main_text(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out of training, to judge the filters by."""
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
