@@ -156,7 +156,7 @@ class _Builder:
 
     def finish(self) -> Page:
         self._flush()
-        return self._page
+        return Page(_pruned(self._page.nodes), self._page.blocks)
 
     def _end_implied(self, tag: str) -> None:
         block_place = self._stack[-1].block_place
@@ -187,6 +187,26 @@ class _Builder:
         self._parts, self._link_chars = [], 0
 
 
+def _pruned(nodes: list[Node]) -> list[Node]:
+    """Leave out elements without text, and plain ``div`` elements around a single other, which say nothing."""
+    filled, has_own_text, controls = [0] * len(nodes), [False] * len(nodes), [node.controls for node in nodes]
+    for place in range(len(nodes) - 1, 0, -1):
+        node = nodes[place]
+        has_own_text[node.parent] |= node.role == TEXT
+        if node.role == TEXT or filled[place]:
+            filled[node.parent] += 1
+        else:
+            controls[node.parent] |= controls[place]
+    kept, new_places = nodes[:1], [0] * len(nodes)
+    for place, node in enumerate(nodes[1:], 1):
+        new_places[place] = parent = new_places[node.parent]
+        is_plain_div = node.role == PLAIN and node.tag == _TAG_NUMBERS["div"]
+        if node.role == TEXT or has_own_text[place] or filled[place] > is_plain_div:
+            new_places[place] = len(kept)
+            kept.append(Node(parent, kept[parent].depth + 1, *node[2:-1], controls[place]))
+    return kept
+
+
 def _described(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's role, and whether it is hidden."""
     role = _TAG_ROLES.get(tag, PLAIN)
