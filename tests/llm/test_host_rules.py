@@ -48,7 +48,7 @@ def test_a_bad_host_takes_its_good_pages_with_it_but_a_small_one_does_not(spark,
 
 def test_rates_are_shrunk_by_the_prior_that_the_hosts_were_drawn_from(spark):
     random = np.random.default_rng(0)
-    hosts = np.repeat(np.arange(4000), random.integers(1, 30, 4000))
-    failed = random.random(len(hosts)) < random.beta(2, 8, 4000)[hosts]
+    hosts = np.repeat(np.arange(20_000), random.integers(1, 30, 20_000))
+    failed = random.random(len(hosts)) < random.beta(2, 8, 20_000)[hosts]
     rates = host_failure_rates(spark.createDataFrame(pa.table({"host": hosts, "base_failed": failed}))).toPandas()
     assert list(rates.failure_rate) == pytest.approx(list((rates.failures + 2) / (rates.documents + 10)), abs=0.02)

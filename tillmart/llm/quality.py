@@ -27,8 +27,9 @@ MAX_LABELLERS = 12
 # Rates of fewer words say little, so all labellers abstain.
 _MIN_WORDS = 12
 
-# Prior counts that keep estimates sane on a small or spotless corpus: most votes are right, most texts good.
-_PRIOR_RIGHT, _PRIOR_WRONG = 3.0, 1.0
+# Beta priors that keep estimates sane on a small or spotless corpus. Most texts are good, a good one
+# seldom alarms a labeller, and junk alarms only the labellers that are made for its kind.
+_PRIOR_SHARE, _PRIOR_ON_GOOD, _PRIOR_ON_JUNK = (3.0, 1.0), (4.0, 0.25), (1.0, 1.0)
 
 _BATCH_ROWS = 64
 
@@ -102,17 +103,17 @@ def estimate_accuracies(
     One kind of junk alarms only some labellers, so the start is that any two alarms mean junk.
     """
 
-    def share(right: np.ndarray, total: np.ndarray) -> np.ndarray:
-        return (right + _PRIOR_RIGHT) / (total + _PRIOR_RIGHT + _PRIOR_WRONG)
+    def share(right: np.ndarray, total: np.ndarray, prior: tuple[float, float]) -> np.ndarray:
+        return (right + prior[0]) / (total + sum(prior))
 
     belief = ((votes == JUNK).sum(axis=1) < 2).astype(float)
     for _ in range(max_steps):
         good, junk = counts * belief, counts * (1 - belief)
         model = LabelModel(
             labellers,
-            good_share=float(share(good.sum(), counts.sum())),
-            accuracy_on_good=share(good @ (votes == GOOD), good @ (votes != ABSTAIN)),
-            accuracy_on_junk=share(junk @ (votes == JUNK), junk @ (votes != ABSTAIN)),
+            good_share=float(share(good.sum(), counts.sum(), _PRIOR_SHARE)),
+            accuracy_on_good=share(good @ (votes == GOOD), good @ (votes != ABSTAIN), _PRIOR_ON_GOOD),
+            accuracy_on_junk=share(junk @ (votes == JUNK), junk @ (votes != ABSTAIN), _PRIOR_ON_JUNK),
         )
         earlier, belief = belief, model.posterior(votes)
         if np.allclose(belief, earlier, rtol=0, atol=1e-9):
