@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tillmart.scaling.skew import Skew, keyed_join
-from tillmart.session import settings
+from tillmart.session import not_yet_set, settings
 from tillmart.sources import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -21,6 +21,9 @@ _STORE_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# A worker holds its batch several times over, and a task may have two workers. Spark's own limit is 64 MB.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -80,7 +83,11 @@ def batch_function(function: Callable[..., pa.Array], returns: DataType | str) -
     """A column function that is given whole Arrow arrays.
 
     It is declared non-deterministic only so that the planner never evaluates it twice for one row.
+    The session gets a small limit on the size of batches, unless it has set one itself.
     """
+    spark = SparkSession.active()
+    for name, value in not_yet_set(spark, _BATCH_SETTINGS).items():
+        spark.conf.set(name, value)
     return F.arrow_udf(lambda *arrays: function(*arrays), returns).asNondeterministic()
 
 
