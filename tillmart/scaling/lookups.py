@@ -1,5 +1,7 @@
 """Joining lookup tables to the sales."""
 
+from collections import deque
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,19 +12,23 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 # What every value takes up in a row in memory. Texts, lists and structs add their content.
 _SLOT_BYTES = 8
 
+# The tables measured last, with their bytes on disk and unpacked. A job joins some lookups several times.
+_measured: deque[tuple[DataFrame, int, int]] = deque(maxlen=32)
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Check that a table is small both on disk and in memory.
 
-    The planner's figure rules out a large table without a job. It cannot vouch for a small one,
+    The size on disk rules out a large table without a job. It cannot vouch for a small one,
     since repeated values take up almost no room in a file, so a table that passes is also measured.
     """
-    return _looks_small(rows) and _unpacked_bytes(rows) <= _limit(rows)
+    on_disk, limit = _disk_bytes(rows), _limit(rows)
+    return on_disk <= limit and _unpacked_bytes(rows, on_disk) <= limit
 
 
 def for_shuffle(rows: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting, by its size on disk alone, a table that has failed the check."""
-    return rows.hint("merge") if _looks_small(rows) else rows
+    return rows.hint("merge") if _disk_bytes(rows) <= _limit(rows) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left") -> DataFrame:
@@ -37,12 +43,21 @@ def _limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _looks_small(rows: DataFrame) -> bool:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _limit(rows)
+def _disk_bytes(rows: DataFrame) -> int:
+    """The planner's estimate, but no more than all that is read: it puts a join at the product of its inputs."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    whole, *inputs = (int(str(node.stats().sizeInBytes())) for node in (plan, *map(leaves.apply, range(leaves.size()))))
+    return min(whole, sum(inputs))
 
 
-def _unpacked_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+def _unpacked_bytes(rows: DataFrame, on_disk: int) -> int:
+    for table, was_on_disk, unpacked in tuple(_measured):
+        if was_on_disk == on_disk and rows.sameSemantics(table):
+            return unpacked
+    unpacked = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).collect()[0][0] or 0
+    _measured.appendleft((rows, on_disk, unpacked))
+    return unpacked
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:

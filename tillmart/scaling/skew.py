@@ -126,7 +126,7 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[Key]) -> list[HotKeys]:
     sightings = min(SIGHTINGS, threshold)
     largest = (
         rows.select(*{name for key in keys for name in key})
-        .sample(sightings / threshold, seed=0)
+        .sample(fraction=sightings / threshold, seed=0)
         .select(F.posexplode(F.array(*(F.xxhash64(*key) for key in keys), F.lit(0))).alias("key", "hash"))
         .groupBy("key", "hash")
         .agg(F.count("*").alias("seen"))
