@@ -1,6 +1,7 @@
 """The helpers for hot keys, pairs and graphs, against brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations, pairwise, product
@@ -44,6 +45,11 @@ def test_only_the_hot_keys_are_found(lopsided):
     assert not skew.without_hot("member_id").of("member_id")
 
 
+def test_keys_at_the_threshold_are_judged_alike_in_every_run(spark):
+    even = spark.range(ROWS).selectExpr("id % 12 AS member_id")
+    assert Skew(even).of("member_id") == Skew(even).of("member_id")
+
+
 def test_a_salted_join_is_whole_and_balanced(spark, lopsided):
     cards = spark.range(-1, 5000).selectExpr("id AS member_id", "id * 2 AS doubled")
     with settings(spark, NO_BROADCAST):
@@ -108,6 +114,13 @@ def test_cards_on_many_wide_orders_are_counted_without_pairing_them(spark, odd_d
     assert found == {2000: (200_001, 200_000), 200_000: (200_001, 1)}
 
 
+def test_the_tiles_of_one_wide_group_meet_under_keys_of_their_own(spark):
+    with settings(spark, NO_BROADCAST):
+        counted = pairs.pairs_in_groups(spark.range(1000).selectExpr("1 AS group", "id AS item"))
+        assert not re.search(r"hashpartitioning\(group#\d+, \d+\)", plan_of(counted))
+        assert counted.agg(F.count("*"), F.max("weight")).first() == (1000 * 999 // 2, 1)
+
+
 def test_quantile_scores_are_exact_for_close_and_equal_values(spark):
     draw = random.Random(3)
     values = [draw.choice([0, -5, 10**12 + draw.randrange(9), draw.randrange(-99, 99)]) for _ in range(400)]

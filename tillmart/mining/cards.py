@@ -74,13 +74,9 @@ def _partners(pairs: DataFrame) -> DataFrame:
 
 def _wide_partners(circles: DataFrame) -> DataFrame:
     """Cards on the same wide orders form a circle, and meet all cards of the circles it overlaps."""
-    sizes = circles.groupBy("circle").count().withColumn("order_id", F.explode("circle"))
-    reach = materialize(
-        sizes.select("circle", "order_id")
-        .join(sizes.withColumnRenamed("circle", "other"), "order_id")
-        .select("circle", "other", "count")
-        .distinct()
-        .groupBy("circle")
-        .agg((F.sum("count") - 1).alias("links"))
-    )
+    sizes = materialize(circles.groupBy("circle").count())
+    on_orders = sizes.select(F.explode("circle").alias("group"), F.struct("circle", "count").alias("item"))
+    both_ways = F.array(F.struct("a.circle", "b.count"), F.struct("b.circle", "a.count"))
+    met = pairs_in_groups(on_orders).select(F.inline(both_ways)).union(sizes)
+    reach = materialize(met.groupBy("circle").agg((F.sum("count") - 1).alias("links")))
     return keyed_join(circles, reach, Skew(circles), "circle").drop("circle")

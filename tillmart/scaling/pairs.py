@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.measures import or_zero
 from tillmart.scaling.lookups import lookup
+from tillmart.scaling.skew import Skew, keyed_join
 from tillmart.session import shuffle_partitions
 from tillmart.sources import materialize
 
@@ -78,32 +79,41 @@ def shared_groups(sets: DataFrame, needed: Column) -> DataFrame:
 
 def pairs_within(sets: DataFrame) -> DataFrame:
     """Sum ``weight`` over the sets of ``items`` that hold both ``a`` and the larger ``b``."""
-    return pairs_between(sets.where(F.size("items") > 1), "items", "items", F.col("a") < F.col("b"))
+    tiles = _tiles(sets.where(F.size("items") > 1), "items", "items")
+    # Of a sorted set's tiles, those below the diagonal hold no such pair.
+    return _count_pairs(tiles.where(F.array_min("left") < F.array_max("right")), F.col("a") < F.col("b"))
 
 
 def pairs_in_groups(rows: DataFrame) -> DataFrame:
     """As ``pairs_within``, for distinct rows of ``group`` and ``item`` where no list may hold a whole group.
 
-    A group's items are dealt into lists of about a tile's side, and each two of those meet once.
+    A group's items are dealt into lists of about a tile's side. Each two of those meet once, under a
+    key of their own, so the tiles of a wide group are spread over all tasks.
     """
-    widths = rows.groupBy("group").agg(F.count("*").alias("width"))
+    counts = materialize(rows.groupBy("group").agg(F.ceil(F.count("*") / TILE_SIDE).alias("lists")))
     lists = (
-        rows.join(widths, "group")
-        .groupBy("group", F.pmod(F.hash("item"), F.ceil(F.col("width") / TILE_SIDE)).alias("list"))
+        keyed_join(rows, counts, Skew(rows), "group", "inner")
+        .groupBy("group", "lists", F.pmod(F.hash("item"), F.col("lists")).alias("list"))
         .agg(F.collect_list("item").alias("items"))
-        .drop("list")
     )
-    meetings = lists.join(lists.withColumnRenamed("items", "others"), "group").withColumn("weight", F.lit(1))
-    return pairs_between(meetings, "items", "others", F.col("a") < F.col("b"))
+    later, earlier = F.explode(F.sequence("list", F.col("lists") - 1)), F.explode(F.sequence(F.lit(0), "list"))
+    left = lists.select("group", "list", later, "items").toDF("group", "row", "column", "left")
+    right = lists.select("group", earlier, "list", "items").toDF("group", "row", "column", "right")
+    tiles = left.join(right, ["group", "row", "column"]).withColumn("weight", F.lit(1))
+    pairs = _listed_pairs(tiles).where((F.col("row") < F.col("column")) | (F.col("a") < F.col("b")))
+    return pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.sum("weight")).toDF("a", "b", "weight")
 
 
 def pairs_between(sets: DataFrame, left: str, right: str, keep: Column) -> DataFrame:
     """Sum ``weight`` over the rows with ``a`` in the array ``left`` and ``b`` in the array ``right``."""
+    return _count_pairs(_tiles(sets, left, right), keep)
 
+
+def _tiles(sets: DataFrame, left: str, right: str) -> DataFrame:
     def starts(side: str) -> Column:
         return F.explode(F.sequence(F.lit(1), F.size(side), F.lit(TILE_SIDE)))
 
-    tiles = (
+    return (
         sets.withColumn("left_start", starts(left))
         .withColumn("right_start", starts(right))
         .select(
@@ -112,12 +122,13 @@ def pairs_between(sets: DataFrame, left: str, right: str, keep: Column) -> DataF
             "weight",
         )
     )
+
+
+def _listed_pairs(tiles: DataFrame) -> DataFrame:
     # Tiles are few bytes and much work, so the partition count is pinned against coalescing.
-    return (
-        tiles.repartition(shuffle_partitions(sets.sparkSession), "left", "right")
-        .select(F.explode("left").alias("a"), "right", "weight")
-        .select("a", F.explode("right").alias("b"), "weight")
-        .where(keep)
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
-    )
+    spread = tiles.repartition(shuffle_partitions(tiles.sparkSession), "left", "right")
+    return spread.withColumn("a", F.explode("left")).withColumn("b", F.explode("right"))
+
+
+def _count_pairs(tiles: DataFrame, keep: Column) -> DataFrame:
+    return _listed_pairs(tiles).where(keep).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
