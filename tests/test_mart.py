@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, by_key, line, plan_of, sample_data, write_tables
-from tillmart import Band, Campaign, Rules, plans, quality, reports
+from tillmart import Band, Campaign, Rules, plans, quality, reports, views
+from tillmart.plans.change_feed import mart_changes
 from tillmart.plans.late_merge import as_known_at, merge_delivery
 from tillmart.plans.mart import MART_COLUMNS, MART_SETTINGS, build_mart, publish_mart
 from tillmart.plans.restart import RunStopped, StoppingTable
@@ -60,6 +61,14 @@ LOOKUPS = {
     "assortment": [{"sku_id": 1, "product_status": "NOVELTY"}],
 }
 
+NO_PLANNED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+def shuffle_keys_of_lines(plan: str, column: str) -> list[str]:
+    """The keys of each shuffle whose rows have ``column``."""
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\((.*), \d+\)", plan)
+    return [re.sub(r"#\d+L?", "", keys) for columns, keys in shuffles if column in columns]
+
 
 @pytest.fixture(scope="module")
 def scenario(tmp_path_factory) -> str:
@@ -178,7 +187,7 @@ def test_a_merge_gives_the_whole_mart_for_any_cut(spark, odd_data, since):
 
 
 def test_a_merge_rebuilds_what_changes_and_counts_a_delivery_once(spark, tmp_path):
-    """A later run time shows which rows were rebuilt."""
+    """A later run time shows which rows were rebuilt. The second time, the segment is already wide."""
     late = {"ingest_ts": datetime(2025, 8, 2)}
     rows = [
         line(1, 1, 2, "2023-03-01", store_name="before the late purchase"),
@@ -194,10 +203,13 @@ def test_a_merge_rebuilds_what_changes_and_counts_a_delivery_once(spark, tmp_pat
     tables, table = read_tables(spark, folder), PublishedTable(spark, str(tmp_path / "mart"))
     publish_mart(build_mart(as_known_at(tables, datetime(2025, 8, 1))), table)
     delivery = tables["order_lines"].where("ingest_ts >= '2025-08-01'")
+    first_files = set(table.read().inputFiles())
 
-    for _ in range(2):
+    for rows_written in (5, 4):
         merge_delivery(table, tables, delivery, datetime(2025, 9, 2))
         merged = table.read()
+        assert first_files < set(merged.inputFiles())
+        assert spark.read.parquet(table.folder.child(table.current().folders[-1])).count() == rows_written
         rebuilt = F.col("batch_date") == "20250902"
         assert by_key(merged, "store_name", rebuilt, "lifetime_rank", "shopper_segment", "basket_other_sku") == {
             "before the late purchase": (False, 1, "only_kids", "N"),
@@ -246,6 +258,54 @@ def test_the_plan_shuffles_whole_lines_twice_and_stays_in_the_jvm(spark):
     assert "EqualTo(is_list_sale,1)" in plan and "ingest_ts" not in plan
 
 
+def test_guests_stay_spread_when_only_an_order_is_hot(spark, scenario):
+    """A third of the lines are one order of many cards and payments, and a quarter of the others are guests'."""
+    tables = read_tables(spark, scenario)
+    one_line = tables["order_lines"].where("store_name = 'pair'")
+    numbered = one_line.withColumn("number", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(90_000))))
+    number = F.col("number")
+    lines = numbered.withColumns(
+        {
+            "order_id": F.greatest(number, F.lit(30_000)),
+            "member_id": F.when((number <= 30_000) | (number % 4 > 0), number),
+        }
+    )
+    with settings(spark, {**MART_SETTINGS, **NO_PLANNED_BROADCAST, "spark.tillmart.hotKeyRows": "1000"}):
+        plan = plan_of(build_mart({**tables, "order_lines": lines}))
+    keys = shuffle_keys_of_lines(plan, "store_name")
+    assert keys and "member_id" not in keys
+
+
+def test_lines_are_not_shuffled_by_store_when_the_lookups_grow(spark, tmp_path):
+    """The planner puts the join of these two small tables at the product of their sizes."""
+    stores = [{"store_id": store, "city": f"city {store % 900}", "city_en": f"{store**3}"} for store in range(5000)]
+    cities = [{"city": f"city {city}", "maturity": f"{city**3}", "city_tier": f"{city**3}"} for city in range(900)]
+    folder = write_tables(tmp_path, order_lines=LINES, stores=stores, city_maturity=cities, city_tiers=cities)
+    with settings(spark, NO_PLANNED_BROADCAST):
+        jobs = build_mart(read_tables(spark, folder)), views.sale_geography(spark, folder)
+        for rows in (*jobs, reports.top_skus_by_city_tier(spark, folder)):
+            assert "store_id" not in shuffle_keys_of_lines(plan_of(rows), "sku_id")
+
+
+def test_changes_count_copies_and_ignore_load_stamps(mart):
+    """One line is loaded twice, and another has a value moved into the empty column beside it."""
+    old = mart.withColumns({"city": F.lit("x"), "province": F.lit(None).cast("string")})
+    moved = F.col("store_name") == "guest"
+    new = old.union(old.where("store_name = 'pair'")).withColumns(
+        {"city": F.when(~moved, "x"), "province": F.when(moved, "x"), "batch_date": F.lit("20300101")}
+    )
+    changes = mart_changes(old, new).select("store_name", "city", "old_copies", "new_copies")
+    assert set(changes.collect()) == {("pair", "x", 1, 2), ("guest", "x", 1, 0), ("guest", None, 0, 1)}
+
+
+def test_text_ids_give_the_same_mart_but_only_on_request(spark, scenario, mart, tmp_path):
+    tables = read_tables(spark, scenario)
+    padded = {**tables, "members": tables["members"].withColumn("member_id", F.expr("' 00' || member_id"))}
+    with pytest.raises(SchemaError, match="member_id is string"):
+        plans.sales_mart(spark, padded, str(tmp_path))
+    assert set(plans.sales_mart(spark, padded, str(tmp_path), convert_ids=True).collect()) == set(mart.collect())
+
+
 def test_a_long_calendar_leaves_every_stage_small_enough_to_compile(spark, scenario):
     """The JVM only interprets a method of more than 8,000 bytes."""
     months = [(year, month) for year in range(2021, 2031) for month in range(1, 13)]

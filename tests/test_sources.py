@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import by_key, line, write_tables
+from tests.support import by_key, line, plan_of, write_tables
 from tillmart import quality
 from tillmart.session import settings
 from tillmart.sources import SCHEMAS, PublishedTable, SchemaError, catalog_source, materialize, read_table
@@ -33,6 +33,19 @@ def test_all_faults_of_a_table_are_named(spark, odd_data):
         read_table(spark, {"members": faulty}, "members")
 
 
+def test_ids_are_converted_without_losing_a_digit(spark):
+    stored = spark.sql("SELECT *, 'x' AS product_status FROM VALUES (' +007 '), ('-9223372036854775808'), (NULL) t(sku_id)")
+    loaded = read_table(spark, {"assortment": stored}, "assortment", convert_ids=True)
+    assert [row.sku_id for row in loaded.collect()] == [7, -(2**63), None]
+
+
+@pytest.mark.parametrize("value", ["''", "'7.0'", "'1e3'", "'7\\n'", "'７'", "'9223372036854775808'", "double(7)"])
+def test_an_id_that_is_not_a_plain_whole_number_stops_the_load(spark, value):
+    stored = spark.sql(f"SELECT {value} AS sku_id, 'x' AS product_status")
+    with pytest.raises(SchemaError, match="table assortment: sku_id"):
+        read_table(spark, {"assortment": stored}, "assortment", convert_ids=True)
+
+
 def test_further_columns_and_their_order_do_not_matter(spark, odd_data):
     stores = read_table(spark, odd_data, "stores")
     stores.select(F.lit(1).alias("floor"), *reversed(stores.columns)).createOrReplaceTempView("shops")
@@ -118,6 +131,21 @@ def test_a_catalog_view_shows_the_table(spark, table):
     assert sorted(spark.sql("SELECT * FROM published_pairs").collect()) == [(1, "a"), (2, "b")]
 
 
+def test_a_catalog_name_follows_every_write_and_needs_no_replaced_file(spark, tmp_path):
+    table, reader = PublishedTable(spark, str(tmp_path), "named_pairs"), spark.newSession()
+    table.replace(pairs(spark, "(1, 'a')").limit(0), partition_by=["v"])
+    assert reader.table("named_pairs").collect() == []
+    table.replace(pairs(spark, "(1, 'a'), (1, 'b'), (2, 'a'), (NULL, 'a')"), partition_by=["v"])
+    for values in ("(1, 'c'), (NULL, 'c')", "(1, 'd'), (1, 'd')"):
+        table.upsert(pairs(spark, values), ["k"])
+    for rows in (table.read(), reader.table("named_pairs")):
+        assert sorted(rows.collect(), key=str) == [(1, "d"), (1, "d"), (2, "a"), (None, "c")]
+    (replaced,) = table.unused_folders()
+    assert replaced not in plan_of(reader.table("named_pairs"))
+    table.restore(2)
+    assert reader.table("named_pairs").count() == 4
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -23,6 +23,8 @@ _HELP = {
     "run_time": "time at which ages and load stamps are figured (default: now)",
     "since": "arrival time at which the delivery starts, such as 2025-08-01T00:00",
     "first_run_time": "run time of the table that the drill starts from",
+    "catalog_name": "catalog view that is to show the mart, such as marts.sales",
+    "convert_ids": "accept ids stored as text or narrower integers, and stop on one that is not a whole number",
     "cutoff": "first day that the model may not learn from, such as 2025-03-01",
 }
 
@@ -72,9 +74,12 @@ def _parameters(job: Job) -> dict[str, inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A scheduled run must not fall back on a fixed day, so dates are required and the run time is now."""
     readers = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat, Rules: _rules_file}
-    is_run_time = parameter.name == "run_time"
+    option, is_run_time = f"--{parameter.name.replace('_', '-')}", parameter.name == "run_time"
+    if parameter.annotation is bool:
+        command.add_argument(option, action="store_true", help=_HELP[parameter.name])
+        return
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
+        option,
         type=readers.get(parameter.annotation, str),
         required=parameter.annotation in (date, datetime) and not is_run_time,
         default=datetime.now().replace(microsecond=0) if is_run_time else parameter.default,

@@ -1,7 +1,9 @@
 """The sales mart, and the jobs that publish it and keep it up to date."""
 
+from tillmart.plans.change_feed import mart_change_feed
 from tillmart.plans.late_merge import sales_mart_late_merge
 from tillmart.plans.mart import sales_mart
+from tillmart.plans.named_table import named_mart_table
 from tillmart.plans.restart import sales_mart_restart
 
-__all__ = ["sales_mart", "sales_mart_late_merge", "sales_mart_restart"]
+__all__ = ["sales_mart", "sales_mart_late_merge", "sales_mart_restart", "mart_change_feed", "named_mart_table"]

@@ -58,14 +58,17 @@ def sales_mart(
     target: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
     rules: Rules = DEFAULT_RULES,
+    catalog_name: str | None = None,
+    convert_ids: bool = False,
 ) -> DataFrame:
     """Rebuild the mart from the eight source tables, publish it and read it back.
 
     All schemas are checked before anything is written, and the target changes in one step, so a
-    run that stops can simply be started again.
+    run that stops can simply be started again. Given a ``catalog_name``, the view of that name shows
+    the new rows from then on. ``convert_ids`` admits ids that are stored as text or narrower integers.
     """
-    tables = read_tables(spark, source)
-    table = open_target(spark, target, "sales_mart")
+    tables = read_tables(spark, source, convert_ids)
+    table = open_target(spark, target, "sales_mart", catalog_name)
     rebuild_mart(table, tables, run_time, rules)
     return table.read()
 
@@ -90,6 +93,12 @@ def publish_mart(rows: DataFrame, table: PublishedTable) -> None:
         table.replace(rows.select(*MART_COLUMNS), partition_by=["cal_year"])
 
 
+def publish_orders(rows: DataFrame, table: PublishedTable) -> None:
+    """Replace the stored rows of the orders in ``rows``, and leave all other files as they are."""
+    with settings(table.spark, not_yet_set(table.spark, MART_SETTINGS)):
+        table.upsert(rows.select(*MART_COLUMNS), ["order_id"])
+
+
 def build_mart(
     tables: Mapping[str, DataFrame], run_time: datetime = DEFAULT_RUN_TIME, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

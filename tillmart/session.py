@@ -1,5 +1,6 @@
 """Spark sessions and the settings that jobs run under."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -46,5 +47,10 @@ def not_yet_set(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str
     return {name: value for name, value in values.items() if spark.conf.get(name, None) is None}
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

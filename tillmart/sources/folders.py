@@ -16,6 +16,10 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def qualified(self, name: str) -> str:
+        """A path that means the same to an application with another working folder or default file system."""
+        return self._fs.makeQualified(self._at(name)).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """What a subfolder holds, in order; nothing if it does not exist."""
         if not self._fs.exists(self._at(subfolder)):

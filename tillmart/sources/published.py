@@ -12,10 +12,11 @@ import logging
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillmart.scaling.lookups import fits_broadcast, for_shuffle
 from tillmart.sources.folders import Folder
 from tillmart.sources.workspace import shared_folder
 
@@ -43,18 +44,21 @@ class Version:
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     delivery: str | None = None
+    partition_by: Sequence[str] = ()
 
 
 class PublishedTable:
     """A table under ``path`` that can be replaced, appended to or upserted into.
 
     An append or upsert may name the ``delivery`` it stems from. The name is published together
-    with the rows, so a caller that was stopped can ask whether its last delivery got in.
+    with the rows, so a caller that was stopped can ask whether its last delivery got in. Given a
+    ``catalog_name``, every write also brings the view of that name up to date.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, catalog_name: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.catalog_name = catalog_name
 
     def current(self) -> Version:
         number = self._latest_number()
@@ -63,9 +67,9 @@ class PublishedTable:
     def exists(self) -> bool:
         return self.folder.exists(_version_file(1))
 
-    def read(self) -> DataFrame:
-        """The table as last published. The DataFrame keeps showing that state after later writes."""
-        return self._resolve(self._published()).drop(_WRITTEN_IN)
+    def read(self, number: int | None = None) -> DataFrame:
+        """The table as last published, or in an earlier version. Later writes do not change the DataFrame."""
+        return self._resolve(self._published() if number is None else self._version(number)).drop(_WRITTEN_IN)
 
     def read_with_outdated(self) -> DataFrame:
         """All stored rows, also those that an upsert has replaced. This needs no shuffle."""
@@ -74,8 +78,8 @@ class PublishedTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table."""
-        number = self._latest_number() + 1
-        self._publish(Version(number, rows.schema.jsonValue(), [self.write_folder(rows, partition_by)]))
+        number, folder = self._latest_number() + 1, self.write_folder(rows, partition_by)
+        self._publish(Version(number, rows.schema.jsonValue(), [folder], partition_by=partition_by))
 
     def append(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Add ``rows``, repeated ones too."""
@@ -85,11 +89,11 @@ class PublishedTable:
         self._publish(dataclasses.replace(version, folders=self._fold_appends(version)))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], delivery: str | None = None) -> None:
-        """Insert ``rows``, one per key, in place of stored rows with the same key. Nulls are equal."""
+        """Write ``rows`` alone, and let them stand in place of all stored rows with their keys. Nulls are equal."""
         before = self.current()
         rows = rows.withColumn(_WRITTEN_IN, F.lit(before.number + 1))
         folders = [*before.folders, self.write_folder(rows)]
-        version = Version(before.number + 1, rows.schema.jsonValue(), folders, key, delivery)
+        version = Version(before.number + 1, rows.schema.jsonValue(), folders, key, delivery, before.partition_by)
         if len(folders) > MAX_UPSERT_FOLDERS:
             version = dataclasses.replace(version, folders=self._fold_upserts(version))
         self._publish(version)
@@ -113,13 +117,9 @@ class PublishedTable:
         return name
 
     def expose_as(self, view: str) -> None:
-        """Point a catalog view at the table's present content, for tools that only speak SQL."""
-        version = self._published()
-        if len(version.folders) > 1:
-            raise ValueError("only a table that was written in one piece can stand behind a view")
-        columns = ", ".join(f"`{name}`" for name in self.read().columns)
-        location = self.folder.child(version.folders[0])
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.`{location}`")
+        """Point a catalog view at the table's present content, in one step, for tools that only speak SQL."""
+        command = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW"
+        self.spark.sql(f"{command} {view} AS {self._statement(self._published())}")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and stopped runs, for a retention policy to expire."""
@@ -130,6 +130,8 @@ class PublishedTable:
     def _publish(self, version: Version) -> None:
         self.folder.create_text(_version_file(version.number), json.dumps(dataclasses.asdict(version)))
         _log.info("published version %d of %s", version.number, self.folder.path)
+        if self.catalog_name:
+            self.expose_as(self.catalog_name)
 
     def _version(self, number: int) -> Version:
         if not self.folder.exists(_version_file(number)):
@@ -160,11 +162,38 @@ class PublishedTable:
         base, *upserts = version.folders
         if not (version.key and upserts):
             return self._scan(version, version.folders)
-        return _overlay(self._scan(version, [base]), self._latest_upserts(version), version.key)
+        replaced = self._scan(version, upserts).select(*version.key).distinct()
+        return _matching(self._scan(version, [base]), replaced, "left_anti").union(self._latest_upserts(version))
 
     def _latest_upserts(self, version: Version) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc(_WRITTEN_IN)))
-        return self._scan(version, version.folders[1:]).withColumn("_age", age).where("_age = 1").drop("_age")
+        rows = self._scan(version, version.folders[1:])
+        if len(version.folders) == 2:
+            return rows
+        return _matching(rows, rows.groupBy(*version.key).agg(F.max(_WRITTEN_IN).alias(_WRITTEN_IN)), "left_semi")
+
+    def _statement(self, version: Version) -> str:
+        """What ``read`` returns, as SQL. A partitioned folder without rows has no file to take a schema from."""
+        types = {f"`{field.name}`": field.dataType.simpleString() for field in StructType.fromJson(version.schema)}
+        types.pop(f"`{_WRITTEN_IN}`", None)
+        columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+
+        def stored(folder: str) -> str:
+            if all(name.startswith(("_", ".")) for name in self.folder.names(folder)):
+                return f"(SELECT {', '.join(f'NULL AS {name}' for name in types)} WHERE false)"
+            return f"parquet.`{self.folder.qualified(folder)}`"
+
+        base, *upserts = map(stored, version.folders)
+        if not (version.key and upserts):
+            return " UNION ALL ".join(f"SELECT {columns} FROM {folder}" for folder in (base, *upserts))
+        same_key = " AND ".join(f"earlier.`{name}` <=> later.`{name}`" for name in version.key)
+        key = ", ".join(f"`{name}`" for name in version.key)
+        changes = " UNION ALL ".join(f"SELECT {columns}, {_WRITTEN_IN} FROM {folder}" for folder in upserts)
+        return f"""
+            WITH changes AS ({changes}), later AS (SELECT {key}, max({_WRITTEN_IN}) AS _last FROM changes GROUP BY ALL)
+            SELECT {columns} FROM {base} earlier LEFT ANTI JOIN later ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM changes earlier LEFT SEMI JOIN later ON {same_key} AND {_WRITTEN_IN} = _last
+        """
 
     def _fold_appends(self, version: Version) -> Sequence[str]:
         """Merge a run of small appends, so that folders grow with the data and not with the batches."""
@@ -178,18 +207,20 @@ class PublishedTable:
         base, *upserts = version.folders
         if sum(map(self.folder.size, upserts)) < MAX_UPSERT_SHARE * self.folder.size(base):
             return [base, self.write_folder(self._latest_upserts(version))]
-        return [self.write_folder(self._resolve(version))]
+        return [self.write_folder(self._resolve(version), version.partition_by)]
 
 
-def open_target(spark: SparkSession, target: str | None, name: str) -> PublishedTable:
+def open_target(spark: SparkSession, target: str | None, name: str, catalog_name: str | None = None) -> PublishedTable:
     """The table at ``target``, or else a new one in the shared folder that lasts until the application ends."""
-    return PublishedTable(spark, target or f"{shared_folder(spark).make_temporary()}/{name}")
+    return PublishedTable(spark, target or f"{shared_folder(spark).make_temporary()}/{name}", catalog_name)
 
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _overlay(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
-    return stored.alias("stored").join(changes.alias("changes"), same_key, "left_anti").unionByName(changes)
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep or drop the rows that agree with a row of ``keys`` in all of its columns."""
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"keys.{name}")) for name in keys.columns]
+    keys = F.broadcast(keys) if fits_broadcast(keys) else for_shuffle(keys)
+    return rows.alias("rows").join(keys.alias("keys"), same, how)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.sources.ids import with_converted_ids
 from tillmart.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 # A folder that holds ``<table>.parquet``, or a mapping from table to DataFrame or catalog name.
@@ -16,25 +17,27 @@ def catalog_source(database: str) -> Source:
     return {table: f"{database}.{table}" for table in SCHEMAS}
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
+def read_table(spark: SparkSession, source: Source, table: str, convert_ids: bool = False) -> DataFrame:
     """Read the declared columns of a table, or raise ``SchemaError`` before any row is read.
 
     The stored schema is compared with the declared one rather than overridden by it, since Spark
-    would fill a missing column with nulls and every line would quietly get a default label.
+    would fill a missing column with nulls and every line would quietly get a default label. Ids
+    that are stored as text or narrower integers are refused too, unless ``convert_ids`` is set.
     """
     try:
         rows = _open(spark, source, table)
         found = rows.schema
     except (KeyError, AnalysisException) as error:
         raise SchemaError(f"table {table} is missing or unreadable") from error
-    check_schema(table, found)
+    rows = with_converted_ids(table, rows) if convert_ids else rows
+    check_schema(table, rows.schema)
     declared = SCHEMAS[table].names
     return rows if found.names == declared else rows.select(*declared)
 
 
-def read_tables(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, source: Source, convert_ids: bool = False) -> dict[str, DataFrame]:
     """Read and check all eight tables. The result is itself a ``Source``."""
-    return {table: read_table(spark, source, table) for table in SCHEMAS}
+    return {table: read_table(spark, source, table, convert_ids) for table in SCHEMAS}
 
 
 def _open(spark: SparkSession, source: Source, table: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Room for intermediate tables, in a folder that outlives any one executor."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.session import is_local
 from tillmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -15,7 +15,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmart-"))
         path = context.getCheckpointDir()
