@@ -1,7 +1,7 @@
 """Streams take each delivered file once, in whatever order files come and wherever a run stops."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +12,7 @@ from tests.support import assert_matches_definition, by_key, line, write_table,
 from tillmart import streaming
 from tillmart.session import settings
 from tillmart.sources import PublishedTable, SchemaError
+from tillmart.streaming.members import purchases_to_rank
 from tillmart.streaming.sales import LATE_LINES_FOLDER
 
 
@@ -31,8 +32,6 @@ def stop_at_next_publish(monkeypatch, published: bool) -> None:
 def test_a_stream_that_is_stopped_twice_loses_and_doubles_nothing(spark, odd_data, tmp_path, monkeypatch, name):
     table = "birthday_history" if name == "stream_child_record" else "order_lines"
     rows = odd_tables(seed=1)[table]
-    if name == "stream_line_sales_windows":
-        rows.sort(key=lambda row: row["ingest_ts"])
     third = len(rows) // 3
 
     def run():
@@ -60,6 +59,27 @@ def test_a_late_purchase_rewrites_only_the_purchases_that_it_renumbers(spark, no
     assert sorted(row.order_id for row in written.collect()) == [1, 2, 3, 3, 4]
 
 
+def test_a_new_purchase_does_not_rank_a_long_history_again(spark, no_data, tmp_path):
+    target, inbox = str(tmp_path / "target"), tmp_path / "inbox"
+    history = [line(day, 1, 1, date(2023, 1, 1) + timedelta(day)) for day in range(400)]
+    write_table(inbox / "1.parquet", "order_lines", history)
+    streaming.stream_purchase_ranks(spark, no_data, target, str(inbox))
+
+    write_table(inbox / "2.parquet", "order_lines", [line(998, 1, 1, "2024-06-01"), line(999, 1, 1, "2025-01-01")])
+    batch = spark.read.parquet(str(inbox / "2.parquet")).select("member_id", "order_id", "paid_ts")
+    assert purchases_to_rank(batch, PublishedTable(spark, target)).count() == 3
+    ranks = streaming.stream_purchase_ranks(spark, no_data, target, str(inbox)).where("order_id > 398")
+    assert by_key(ranks, "order_id", "lifetime_rank", "ytd_rank") == {399: (400, 35), 998: (401, 36), 999: (402, 1)}
+
+
+def test_a_file_that_was_held_up_for_months_still_counts_in_its_windows(spark, no_data, tmp_path):
+    target, inbox = str(tmp_path / "target"), tmp_path / "inbox"
+    for number, day in enumerate(["2024-06-01", "2024-07-01", "2024-01-01"]):
+        write_table(inbox / f"{number}.parquet", "order_lines", [line(number, 1, 1, day)])
+        windows = streaming.stream_line_sales_windows(spark, no_data, target, str(inbox))
+    assert [row.line_count for row in windows.collect()] == [1] * 12
+
+
 def test_windows_follow_the_stored_clock_and_late_lines_are_set_aside(spark, tmp_path):
     """The clocks of the session's time zone skip the hour of the payment."""
     paid = datetime(2024, 3, 10, 2, 30)

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tillmart.rules import Campaign, Rules
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -30,16 +28,6 @@ def minute_number(column: str) -> Column:
     return hour_number(column) * 60 + F.minute(column)
 
 
-def as_utc_instant(wall_time: Column) -> Column:
-    """Read a wall-clock time as UTC. Watermarks take only instants."""
-    return F.timestamp_seconds((wall_time - wall_clock(_EPOCH)).cast("decimal(20,6)"))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of ``as_utc_instant``, for whole seconds."""
-    return wall_clock(_EPOCH) + F.make_dt_interval(secs=F.unix_seconds(instant))
-
-
 def campaign_window(day: Column, rules: Rules) -> Column:
     """The first campaign that holds ``day``: its name, year and length. Null outside all of them.
 

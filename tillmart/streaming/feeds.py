@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.functions.dates import minute_number
 from tillmart.scaling.skew import Transform
-from tillmart.session import not_yet_set, settings
+from tillmart.session import is_local, not_yet_set, settings
 from tillmart.sources import SCHEMAS, PublishedTable, SchemaError, Source, read_table
 from tillmart.sources.folders import Folder
 from tillmart.sources.schemas import check_schema
@@ -58,9 +58,10 @@ class Sink:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         spark = self.table.spark
-        # The number of state partitions is fixed for good when a stream first starts.
+        # The number of state partitions is fixed for good when a stream first starts. A cluster may
+        # have few executors at that moment, so only a local session goes by its cores.
         one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with settings(spark, not_yet_set(spark, STREAM_SETTINGS | one_per_core)):
+        with settings(spark, not_yet_set(spark, STREAM_SETTINGS | (one_per_core if is_local(spark) else {}))):
             return (
                 self.rows.writeStream.outputMode("update")
                 .foreachBatch(lambda batch, number: self.write(batch, f"batch {number}"))

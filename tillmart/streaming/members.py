@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.functions.measures import or_zero
 from tillmart.operators.children import child_records
 from tillmart.operators.members import first_days_of_lines, segment_of_lines
 from tillmart.operators.products import with_catalog
@@ -14,6 +15,10 @@ from tillmart.sources import PublishedTable, Source, materialize, open_target, r
 from tillmart.streaming.feeds import Sink, open_feed, order_line_feed
 
 _PURCHASE = ["member_id", "order_id", "paid_ts"]
+_STORED_RANKS = ["stored_rank", "stored_ytd_rank"]
+
+# Up to this many members of a batch are named in the scan of the stored purchases.
+MAX_LISTED_MEMBERS = 1000
 
 
 def stream_purchase_events(
@@ -53,21 +58,51 @@ def stream_purchase_ranks(
 
 
 def _new_and_renumbered(lines: DataFrame, table: PublishedTable) -> DataFrame:
-    """Rank all purchases of the members in a batch, and keep those whose number is not the stored one.
+    """Rank each member's purchases from their earliest in a batch on, and keep those whose number is new.
 
-    Numbers only ever rise, so the highest one stored for a purchase is its current one.
+    The ranks go on from those of the member's last earlier purchase, which takes part as their first.
     """
-    known = lines.withColumn("stored_rank", F.lit(None).cast("long"))
-    if table.exists():
-        stored = table.read_with_outdated().select(*_PURCHASE, "lifetime_rank")
-        members = lines.select("member_id").distinct()
-        known = known.union(keyed_join(stored, members, Skew(stored), "member_id", "left_semi"))
-    # Ranking reads its input several times, and the stored table should be read only once.
-    purchases = materialize(known.groupBy(*_PURCHASE).agg(F.max("stored_rank").alias("stored_rank")))
+    purchases = materialize(purchases_to_rank(lines, table))
+    skew, is_earlier = Skew(purchases, TIMELINE_KEYS), F.col("is_earlier")
+    starts = purchases.where(is_earlier).select("member_id", F.struct("paid_ts", *_STORED_RANKS).alias("start"))
+    start = F.col("start")
+    earlier_this_year = F.when(F.year("paid_ts") == F.year(start.paid_ts), start.stored_ytd_rank - 1)
     return (
-        rank_purchases(purchases, Skew(purchases, TIMELINE_KEYS))
+        keyed_join(rank_purchases(purchases, skew).where(~is_earlier), starts, skew, "member_id")
+        .withColumn("lifetime_rank", F.col("lifetime_rank") + or_zero(start.stored_rank - 1))
+        .withColumn("ytd_rank", F.col("ytd_rank") + or_zero(earlier_this_year))
         .where(~F.col("stored_rank").eqNullSafe(F.col("lifetime_rank")))
         .select(*_PURCHASE, "lifetime_rank", "ytd_rank")
+        .sortWithinPartitions("member_id")
+    )
+
+
+def purchases_to_rank(lines: DataFrame, table: PublishedTable) -> DataFrame:
+    """A batch's purchases, the stored ones that it can renumber, and one row per member for all that ``is_earlier``.
+
+    Numbers only ever rise, so the highest one stored is the current one. Earlier purchases are summed
+    up where they are read, and never shuffled. Files are sorted by member, so that the scan can skip
+    most of them for a batch with few members.
+    """
+    unknown = dict.fromkeys(_STORED_RANKS, F.lit(None).cast("long"))
+    known = lines.withColumns({**unknown, "is_earlier": F.lit(False)})
+    if table.exists():
+        since = materialize(lines.groupBy("member_id").agg(F.min("paid_ts").alias("since")))
+        stored = table.read_with_outdated().toDF(*_PURCHASE, *_STORED_RANKS)
+        if len(few := since.take(MAX_LISTED_MEMBERS + 1)) <= MAX_LISTED_MEMBERS:
+            stored = stored.where(F.col("member_id").isin([member.member_id for member in few]))
+        is_earlier = F.col("paid_ts") < F.col("since")
+        history = keyed_join(stored, since, Skew(stored), "member_id", "inner")
+        history = history.withColumns({"is_earlier": is_earlier, "order_id": F.when(~is_earlier, F.col("order_id"))})
+        known = known.unionByName(history.drop("since"))
+    return (
+        known.groupBy("member_id", "order_id", "is_earlier", F.when(~F.col("is_earlier"), F.col("paid_ts")).alias("time"))
+        .agg(
+            F.max("paid_ts").alias("paid_ts"),
+            F.max("stored_rank").alias("stored_rank"),
+            F.max_by("stored_ytd_rank", "stored_rank").alias("stored_ytd_rank"),
+        )
+        .drop("time")
     )
 
 

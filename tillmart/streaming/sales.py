@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmart.functions.dates import as_utc_instant, as_wall_clock
 from tillmart.functions.measures import if_effective, member_amount, net_amount, net_qty
 from tillmart.operators.members import with_tier
 from tillmart.operators.products import with_catalog
@@ -75,8 +74,8 @@ def stream_line_sales_windows(
 
     Only lines that arrive within a day of their payment count. The others go to the table
     ``late_lines`` inside the target. Lateness is read from the line itself, not from a watermark, so
-    it does not depend on how the stream is cut. Deliveries must come in order of arrival: the
-    watermark then only frees windows that no line can reach on time any more.
+    it does not depend on how the stream is cut. Every window stays open, at one small entry per
+    product line, so a file that was held up for any time still counts.
     """
     table = open_target(spark, target, "line_sales_windows")
     feed = open_feed(source, inbox, table, "order_lines")
@@ -84,11 +83,9 @@ def stream_line_sales_windows(
     on_time = (F.col("ingest_ts") - F.col("paid_ts")).between(timedelta(0), ON_TIME).eqNullSafe(True)
     windows = (
         lines.where(on_time)
-        .select(as_utc_instant(F.col("paid_ts")).alias("paid"), "product_line", "qty")
-        .withWatermark("paid", f"{2 * ON_TIME.total_seconds():.0f} seconds")
-        .groupBy(F.window("paid", "24 hours", "6 hours"), "product_line")
+        .groupBy(F.window("paid_ts", "24 hours", "6 hours"), "product_line")
         .agg(F.count("*").alias("line_count"), net_qty())
-        .select(as_wall_clock(F.col("window.start")).alias("window_start"), "product_line", "line_count", "net_qty")
+        .select(F.col("window.start").alias("window_start"), "product_line", "line_count", "net_qty")
     )
     late_lines = PublishedTable(spark, table.folder.child(LATE_LINES_FOLDER))
     feed.drain(Sink(windows, table, ["window_start", "product_line"]), Sink(lines.where(~on_time), late_lines))
