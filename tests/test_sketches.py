@@ -95,17 +95,16 @@ def test_order_value_quantiles(spark, folder):
             assert 100 * below <= (percent + 1) * orders and 100 * up_to >= (percent - 1) * orders
 
 
-@pytest.mark.parametrize(("sketch_size", "error"), [(8192, 1e-12), (1024, 0.05)])
-def test_similar_skus_with_whole_and_reduced_sketches(spark, tmp_path, sketch_size, error):
+def test_similar_skus_are_exact_for_any_number_of_buyers(spark, tmp_path):
     """Member -1 is a house card that buys everything. SKU 9 has too few buyers to be compared."""
-    spans = [(0, 4000), (1000, 4000), (3300, 6000), (0, 700), (5950, 9000), (9000, 9010), (9005, 9015), (8000, 8020)]
+    spans = [(0, 9000), (1000, 4000), (3300, 6000), (0, 800), (5950, 9000), (9000, 9010), (9005, 9015), (8000, 8020)]
     buyers = {sku: {-1, *range(*span)} for sku, span in enumerate(spans)} | {9: {-1, 9000, 9001, 9002}}
     rows = [line(1, member, sku, "2024-01-01") for sku, members in buyers.items() for member in members]
     rows += random.Random(5).choices(rows, k=500) + [line(2, None, 9, "2024-01-01"), line(3, 1, None, None)]
-    found = sketches.similar_skus(spark, write_tables(tmp_path, order_lines=rows), sketch_size=sketch_size)
+    found = sketches.similar_skus(spark, write_tables(tmp_path, order_lines=rows))
     overlaps = {(a, b): len(buyers[a] & buyers[b]) / len(buyers[a] | buyers[b]) for a, b in combinations(range(8), 2)}
     assert keyed(found.collect(), 2) == {
-        (a, b): (len(buyers[a]), len(buyers[b]), pytest.approx(overlap, abs=error))
+        (a, b): (len(buyers[a]), len(buyers[b]), overlap)
         for (a, b), overlap in overlaps.items()
         if overlap >= 0.1
     }

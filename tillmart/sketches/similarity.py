@@ -1,68 +1,25 @@
 """SKUs with largely the same buyers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.operators.sales import member_sales
-from tillmart.scaling.lookups import lookup
 from tillmart.scaling.pairs import item_sets, shared_groups
-from tillmart.sources import Source, materialize, read_table
+from tillmart.sources import Source, read_table
 
-MAX_DEPTH = 40
 
-# An estimated similarity is reported from this share of the threshold on, so that few are missed.
-ESTIMATE_MARGIN = 0.8
-
-
-def similar_skus(
-    spark: SparkSession, source: Source, threshold: float = 0.1, min_buyers: int = 5, sketch_size: int = 8192
-) -> DataFrame:
+def similar_skus(spark: SparkSession, source: Source, threshold: float = 0.1, min_buyers: int = 5) -> DataFrame:
     """Find the pairs of SKUs whose buyers overlap: those who bought both over those who bought either.
 
-    Each SKU's buyers are reduced to a min-hash sketch: the members whose hash ends in enough zeros
-    that at most ``sketch_size`` remain. All SKUs use the same hash, so their sketches overlap as
-    their buyers do, and the work of comparing them stops growing with the number of members.
-    The similarity is exact for SKUs that fit the sketch, and within about 0.02 for the others.
+    All buyers count and every figure is exact.
     """
-    lines = member_sales(read_table(spark, source, "order_lines"), "sku_id").withColumn("depth", _depth("member_id"))
-    skus = materialize(_sketch_depths(lines, sketch_size).where(F.col("buyers_from")[0] >= min_buyers))
-    sketched = lookup(lines, skus, "sku_id", "inner").where(F.col("depth") >= F.col("sketch_depth"))
-
-    # Beside a much larger SKU only part of a sketch is compared, so its need is kept on the low side.
-    needed = F.floor(threshold * F.least("groups", F.lit(sketch_size // 4)))
-    pairs = shared_groups(item_sets(sketched, "member_id", "sku_id"), needed)
-    for side in ("a", "b"):
-        pairs = lookup(pairs, skus.toDF(side, f"buyers_from_{side}", f"sketch_depth_{side}"), side, "inner")
-
-    depth = F.greatest("sketch_depth_a", "sketch_depth_b")
-    similarity = F.col("shared") / (F.col("buyers_from_a")[depth] + F.col("buyers_from_b")[depth] - F.col("shared"))
-    return pairs.where(similarity >= F.when(depth == 0, threshold).otherwise(threshold * ESTIMATE_MARGIN)).select(
-        F.col("a").alias("sku_a"),
-        F.col("b").alias("sku_b"),
-        F.col("buyers_from_a")[0].alias("buyers_a"),
-        F.col("buyers_from_b")[0].alias("buyers_b"),
-        similarity.alias("similarity"),
-    )
-
-
-def _depth(column: str) -> Column:
-    """The number of zero bits that a value's hash ends in. Each depth has half as many values."""
-    hashed = F.xxhash64(column).bitwiseOR(2**MAX_DEPTH)
-    return F.bit_count(hashed.bitwiseAND(-hashed) - 1)
-
-
-def _sketch_depths(lines: DataFrame, sketch_size: int) -> DataFrame:
-    """Per SKU, its number of buyers from each depth on, and the first depth at which they fit."""
-
-    def buyers_from(depth: Column) -> Column:
-        deep_enough = F.filter("depths", lambda each: each.depth >= depth)
-        return F.aggregate(deep_enough, F.lit(0).cast("long"), lambda total, each: total + each.buyers)
-
+    lines = member_sales(read_table(spark, source, "order_lines"), "sku_id")
+    # A SKU with too few buyers would have to share more of them than it has.
+    needed = F.when(F.col("groups") >= min_buyers, F.floor(threshold * F.col("groups"))).otherwise(min_buyers)
+    similarity = F.col("shared") / (F.col("groups_a") + F.col("groups_b") - F.col("shared"))
     return (
-        lines.groupBy("sku_id", "depth")
-        .agg(F.count_distinct("member_id").alias("buyers"))
-        .groupBy("sku_id")
-        .agg(F.collect_list(F.struct("depth", "buyers")).alias("depths"))
-        .select("sku_id", F.transform(F.sequence(F.lit(0), F.lit(MAX_DEPTH + 1)), buyers_from).alias("buyers_from"))
-        .withColumn("sketch_depth", F.size(F.filter("buyers_from", lambda buyers: buyers > sketch_size)))
+        shared_groups(item_sets(lines, "member_id", "sku_id"), needed)
+        .where(similarity >= threshold)
+        .select("a", "b", "groups_a", "groups_b", similarity)
+        .toDF("sku_a", "sku_b", "buyers_a", "buyers_b", "similarity")
     )
