@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import line, run_sql, sample_data, write_tables
+from tests.support import by_key, line, run_sql, sample_data, write_tables
 from tillmart import Campaign, Rules, models
 from tillmart.definitions import sql_definition
 from tillmart.models.recommendations import HALF_LIFE_DAYS, PRIOR_SKUS
@@ -39,6 +39,8 @@ def test_repurchase_propensity_beats_recency_and_a_constant(spark, size):
 def test_value_forecast_beats_last_year(spark, size):
     forecast = models.member_value_forecast(spark, sample_data(size)).toPandas().astype(float)
     assert (forecast.forecast_amount >= 0).all()
+    house_card = forecast.loc[forecast.past_orders.idxmax()]
+    assert house_card.past_amount != house_card.forecast_amount == pytest.approx(house_card.actual_amount, rel=0.4)
     personal = forecast[forecast.past_orders <= 365]
     error = (personal.forecast_amount - personal.actual_amount).abs().sum()
     assert error < (personal.past_amount - personal.actual_amount).abs().sum()
@@ -83,6 +85,40 @@ def test_clusters_are_tight_and_distances_exact(spark, size):
     assert (found.distance**2).sum() < 1.1 * spread_by_favourite
 
 
+def test_mixes_of_many_product_lines_are_clustered(spark, tmp_path):
+    rows = [line(1, number // 3, 1, "2024-01-01", product_line=f"line {number % 1500}") for number in range(1800)]
+    found = models.member_clusters(spark, write_tables(tmp_path, order_lines=rows)).toPandas()
+    assert (len(found), found.cluster_id.nunique(), set(found.line_count)) == (600, 8, {3})
+
+
+def test_the_outcomes_beside_the_predictions_keep_to_their_days(spark, tmp_path):
+    """Each line of member 1 lies just inside or outside a span, and its power of two shows where it was counted."""
+    cutoff = date(2024, 9, 2)
+    rows = [
+        line(power, 1, 1, cutoff + timedelta(days), qty=2**power, list_amount=Decimal(2**power))
+        for power, days in enumerate([-366, -365, -92, -91, -1, 0, 7, 364, 365])
+    ]
+    rows += [line(9, member, 2, cutoff + timedelta(days)) for member, days in [(2, -99), (2, 179), (3, -99), (3, 180)]]
+    folder = write_tables(tmp_path, order_lines=rows)
+    values = models.member_value_forecast(spark, folder, cutoff)
+    assert by_key(values, "member_id", "past_orders", "past_amount", "actual_amount")[1] == (4, 30, 32 + 64 + 128)
+    buyers = models.repurchase_propensity(spark, folder, cutoff)
+    assert by_key(buyers, "member_id", "recency_days", "bought") == {1: (1, True), 2: (99, True), 3: (99, False)}
+    weeks = models.weekly_demand_forecast(spark, folder, cutoff)
+    assert by_key(weeks, "week_start", "actual_qty", "baseline_qty") == {
+        cutoff + timedelta(weeks=week): ({0: 32, 1: 64}.get(week, 0), (8 + 16) / 13) for week in range(13)
+    }
+
+
+def test_regulars_get_a_forecast_even_if_hardly_anyone_buys_again(spark, tmp_path):
+    rows = [line(member, member, 1, date(2022, 9, 1) + timedelta(member % 300)) for member in range(3000)]
+    rows += [line(1, member, 1, date(2023, 1, 5) + timedelta(60 * turn)) for member in range(20) for turn in range(16)]
+    forecast = models.member_value_forecast(spark, write_tables(tmp_path, order_lines=rows)).toPandas()
+    regular = forecast.member_id < 20
+    assert forecast.forecast_amount[regular].between(300, 1200).all()
+    assert (forecast.forecast_amount[~regular] < 10).all()
+
+
 def test_recommendations_hit_more_often_than_best_sellers(spark):
     folder = sample_data("sf0.01")
     lines = member_lines(folder).dropna(subset=["sku_id", "txn_date"])
@@ -152,8 +188,9 @@ def test_held_out_answers_change_no_probability(spark):
 
 def test_campaign_uplift_tells_the_campaign_from_the_season(spark, tmp_path):
     """June doubles sales in both years; the campaign adds one line a day in store 1, by a new member."""
-    rules = Rules(campaigns=(Campaign("JUNE", date(2023, 6, 1), date(2023, 6, 30)),))
     days = [date(2022, 1, 1) + timedelta(offset) for offset in range(730)]
+    june = Campaign("JUNE", date(2023, 6, 1), date(2023, 6, 30))
+    rules = Rules(campaigns=(june,), calendar_start=days[0], calendar_end=days[-1])
     rows = [line(1, 1, 1, day, store_id=store) for day in days for store in (1, 2) for _ in range(1 + (day.month == 6))]
     rows += [line(2, 100 + day, 1, date(2023, 6, day)) for day in range(1, 31)]
     rows += [line(3, 101, 1, "2022-01-05", distributor="LBR"), line(4, 5, 1, None)]
@@ -165,6 +202,53 @@ def test_campaign_uplift_tells_the_campaign_from_the_season(spark, tmp_path):
     assert list(found.season_factor) == pytest.approx([2, 2])
     assert list(found.extra_amount) == pytest.approx([3000, 0], abs=1e-6)
     assert list(found.extra_first_purchases) == pytest.approx([29, 0])
+    # Last June had 120 lines against 168 on the days around it.
+    season_variance = 2**2 * (1 / 120 + 1 / 168)
+    own_variance = 60 * 100**2 + (2 * 30 / 84) ** 2 * 84 * 100**2
+    assert found.extra_amount_error[1] ** 2 == pytest.approx(own_variance + 3000**2 * season_variance)
+
+
+def test_a_peak_past_the_end_of_the_calendar_is_no_baseline(spark, tmp_path):
+    """March adds nothing and December one line a day. The January after it, which no rule covers, has five a day."""
+    days = [date(2024, 1, 1) + timedelta(offset) for offset in range(420)]
+    march, december = (Campaign(str(month), date(2024, month, 1), date(2024, month, 31)) for month in (3, 12))
+    rows = [line(1, 1, 1, day) for day in days for _ in range(5 if day.year == 2025 else 1 + (day.month == 12))]
+    found = models.campaign_uplift(spark, write_tables(tmp_path, order_lines=rows), Rules(campaigns=(march, december)))
+    assert by_key(found, "campaign", "extra_amount") == pytest.approx({"3": 0, "12": 3100}, abs=1e-6)
+
+
+def launches_taking(spark, folder, launches: list[tuple[str, int, float]], shelves: list[str]) -> dict:
+    """The rate found for each launch, given as shelf, week and the planted share of its four lines a week.
+
+    Every shelf has an old SKU that sells twenty lines a week, less what the launches take.
+    """
+    start, weeks = date(2024, 4, 1), range(-12, 12)
+    skus = [(shelf, week, lambda at, week=week: 4 * (at >= week)) for shelf, week, _ in launches] + [
+        (old, -100, lambda at, old=old: 20 - sum(4 * rate for shelf, week, rate in launches if shelf == old and at >= week))
+        for old in shelves
+    ]
+    products = [
+        {"sku_id": sku, "catalog_line": shelf, "list_price": Decimal(100), "on_street_date": start + timedelta(weeks=week)}
+        for sku, (shelf, week, _) in enumerate(skus)
+    ]
+    rows = [
+        line(1, None, sku, start + timedelta(weeks=week))
+        for sku, (*_, sold) in enumerate(skus)
+        for week in weeks
+        for _ in range(round(sold(week)))
+    ]
+    found = models.launch_cannibalization(spark, write_tables(folder, order_lines=rows, products=products))
+    return by_key(found, "sku_id", F.col("taken_amount") / F.col("launch_amount"))
+
+
+def test_launches_in_neighbouring_weeks_do_not_hide_each_other(spark, tmp_path):
+    launches = [("CITY", 0, 1.0), ("ART", 1, 1.0), ("DUPLO", 0, 0.5), ("DUPLO", 2, 0.5), ("IDEAS", 1, 0.0)]
+    found = launches_taking(spark, tmp_path, launches, ["CITY", "ART", "DUPLO", "IDEAS", "QUIET"])
+    assert found == pytest.approx({sku: rate for sku, (*_, rate) in enumerate(launches)}, abs=1e-9)
+
+
+def test_without_a_quiet_shelf_nothing_is_estimated(spark, tmp_path):
+    assert launches_taking(spark, tmp_path, [("CITY", 0, 1.0), ("ART", 1, 1.0)], ["CITY", "ART"]) == {0: None, 1: None}
 
 
 def test_cannibalization_tells_the_launch_from_the_general_decline(spark, tmp_path):

@@ -12,15 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.measures import money, or_zero
-from tillmart.models.regression import learn_amount, learn_probability
+from tillmart.models.regression import learn_probability, learn_rate
 from tillmart.operators.sales import member_sales
 from tillmart.sources import Source, materialize, read_table
 
 YEAR = 365
 
-# A card with more orders in a year is shared by many people, and says nothing about one shopper.
-MAX_PERSONAL_ORDERS = 365
-
 
 def repurchase_propensity(
     spark: SparkSession, source: Source, cutoff: date = date(2025, 3, 1), horizon_days: int = 180
@@ -39,7 +36,9 @@ def repurchase_propensity(
 def member_value_forecast(spark: SparkSession, source: Source, cutoff: date = date(2024, 9, 1)) -> DataFrame:
     """Forecast what each past buyer will spend in the year from the cut-off, beside the year before.
 
-    A shared card is left out of the training and is expected to repeat its last year.
+    The forecast is the chance of coming back, times the visits of one who does, times the amount of a
+    visit. Learning these apart keeps a rare bulk order from bending what is learned about habits.
+    Visits are learned relative to last year's, so the same model serves a one-time buyer and a house card.
     """
     visits = (
         member_sales(read_table(spark, source, "order_lines"), "txn_date")
@@ -55,21 +54,21 @@ def member_value_forecast(spark: SparkSession, source: Source, cutoff: date = da
         F.count_distinct(F.when(_within(YEAR), F.col("order_id"))).alias("past_orders"),
         money(F.sum(F.when(_within(YEAR), amount))).alias("past_amount"),
         money(F.sum(F.when(_ahead(YEAR), amount))).alias("actual_amount"),
+        F.count_if(_ahead(YEAR)).alias("visits_ahead"),
         F.avg(F.when(F.col("days_ago") > 0, F.log1p(amount))).alias("typical_visit"),
     )
-    personal = F.col("past_orders") <= MAX_PERSONAL_ORDERS
-    examples = views.where(personal & (F.col("days_back") > 0))
-    # Without a ceiling on the outcome, one bulk buyer would set the level for everyone.
-    ceiling = examples.agg(or_zero(F.percentile_approx("actual_amount", 0.99))).first()[0] * 3
-    last_year = F.col("past_amount").cast("double")
-    features = [*_habits(), F.col("typical_visit"), F.log1p(last_year)]
-    forecast = learn_amount(examples, features, F.least("actual_amount", F.lit(ceiling)), untrained=last_year)
+    examples, ahead, typical = views.where("days_back > 0"), F.col("visits_ahead"), F.col("typical_visit")
+    pace = F.col("visits_in_year") + 1
+    # This is near 0 for a household and near 1 for a card that many share, whose habits may well differ.
+    shared = pace**2 / (pace**2 + YEAR**2)
+    habits, returners = [*_habits(), shared], examples.where(ahead > 0)
+    forecast = (
+        learn_probability(examples, habits, ahead > 0)
+        * (pace * learn_rate(returners, habits, ahead, pace, untrained=F.lit(1.0)))
+        * learn_rate(returners, [typical, shared], F.col("actual_amount"), ahead, untrained=F.expm1(typical))
+    )
     return views.where("days_back = 0").select(
-        "member_id",
-        "past_orders",
-        "past_amount",
-        "actual_amount",
-        F.when(personal, forecast).otherwise(last_year).alias("forecast_amount"),
+        "member_id", "past_orders", "past_amount", "actual_amount", forecast.alias("forecast_amount")
     )
 
 

@@ -21,12 +21,14 @@ def launch_cannibalization(
 
     A shelf is a catalog line and price band, and its older SKUs were on sale for all ``weeks``
     before the launch. They would have faded anyway, so they are expected to move like equally old
-    SKUs on shelves that had no launch that week. What they fall short of that was taken, and is
-    divided among the shelf's launches of the week by their sales.
+    SKUs on shelves that had no launch in the weeks before or after. What they fall short of that was
+    taken by all the shelf's newer SKUs together, so it is set against what all of those gained, and
+    each launch bears that rate.
 
     ``taken_amount`` is negative where the older SKUs did better than expected, which keeps sums of
     it unbiased; ``taken_error`` is one standard error; ``cannibalization_rate`` is the part of
-    ``launch_amount``, held between 0 and 1. Launches too near either end of the data are left out.
+    ``launch_amount``, held between 0 and 1. All three are null if no shelf can serve as a control or
+    the newer SKUs gained nothing. Launches too near either end of the data are left out.
     """
     skus = catalog(read_table(spark, source, "products"), rules).where(filled(*_SHELF))
     lines = effective(reportable(read_table(spark, source, "order_lines"), rules)).where(filled("txn_date"))
@@ -44,20 +46,18 @@ def launch_cannibalization(
         .agg(money(F.sum("amount")).alias("launch_amount"))
         .where("launch_amount > 0")
     )
-    wave = [*_SHELF, "launch_week"]
-    share = ratio("launch_amount", F.sum("launch_amount").over(Window.partitionBy(*wave)))
-    taken = share * or_zero(F.col("expected") - F.col("after"))
-    return launches.join(_older_skus(sales, launches, weeks), wave, "left").select(
+    rate, share = F.col("rate"), F.col("launch_amount") / F.col("gained")
+    return launches.join(_shelf_shifts(sales, weeks), [*_SHELF, "launch_week"]).select(
         "sku_id",
         *_SHELF,
         "launch_date",
         "launch_amount",
         money("before").alias("older_amount_before"),
         money("after").alias("older_amount_after"),
-        or_zero("expected").alias("older_amount_expected"),
-        taken.alias("taken_amount"),
-        (share * F.sqrt(or_zero("variance"))).alias("taken_error"),
-        F.least(F.greatest(ratio(taken, "launch_amount"), F.lit(0.0)), F.lit(1.0)).alias("cannibalization_rate"),
+        F.col("expected").alias("older_amount_expected"),
+        (rate * F.col("launch_amount")).alias("taken_amount"),
+        (share * F.sqrt("variance")).alias("taken_error"),
+        F.when(rate < 0, 0.0).when(rate > 1, 1.0).otherwise(rate).alias("cannibalization_rate"),
     )
 
 
@@ -66,42 +66,63 @@ def _week_number(day: str) -> Column:
     return F.floor((F.unix_date(day) + 3) / 7)
 
 
-def _older_skus(sales: DataFrame, launches: DataFrame, weeks: int) -> DataFrame:
-    """Per shelf and week, what its older SKUs sold ``before`` and ``after``, and were ``expected`` to.
+def _shelf_shifts(sales: DataFrame, weeks: int) -> DataFrame:
+    """Per shelf and week, the older SKUs' sales, what the newer ones ``gained``, and the ``rate`` between them.
 
-    Each week of sales is added to the launch weeks around it, so launches are never paired with
-    the SKUs of their shelf. Ages are compared in classes that double; an unknown age is a class.
+    Newer SKUs that were already out took their part before the week too, and that part would have
+    followed the trend. Only what they sell beyond it explains a shortfall.
+    """
+    trend, expected = F.col("trend"), F.col("expected")
+    gained = F.col("newer_after") - F.coalesce(ratio(expected, "before"), F.lit(1.0)) * F.col("newer_before")
+    variance = trend.value**2 * F.col("squares_before") + F.col("squares_after") + trend.variance * F.col("before") ** 2
+    return (
+        _age_classes(sales, weeks)
+        .withColumn("is_control", ~F.bool_or("has_launch").over(Window.partitionBy(*_SHELF, "launch_week")))
+        .withColumn("trend", F.coalesce(_control_trend("launch_week", "age_class"), _control_trend("launch_week")))
+        .groupBy(*_SHELF, "launch_week")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("before", "after", "newer_before", "newer_after")),
+            F.sum(trend.value * F.col("before")).alias("expected"),
+            F.sum(variance).alias("variance"),
+        )
+        .withColumn("gained", F.when(gained > 0, gained))
+        .withColumn("rate", (expected - F.col("after")) / F.col("gained"))
+    )
+
+
+def _age_classes(sales: DataFrame, weeks: int) -> DataFrame:
+    """Each shelf's sales before and after each week, by age in classes that double. An unknown age is a class.
+
+    Each week of sales is added to the weeks around it, so launches are never paired with SKUs.
     """
     after = F.col("offset") >= 0
     age = F.col("launch_week") - _week_number("launch_date")
-    classes = (
+    older = age.isNull() | (age > weeks)
+
+    def total(column: str, chosen: Column) -> Column:
+        return or_zero(F.sum(F.when(chosen, F.col(column))))
+
+    return (
         sales.withColumn("offset", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks - 1))))
         .withColumn("launch_week", F.col("week") - F.col("offset"))
-        .where(age.isNull() | (age > weeks))
         .groupBy(*_SHELF, "launch_week", F.floor(F.log2(age)).alias("age_class"))
         .agg(
-            or_zero(F.sum(F.when(~after, F.col("amount")))).alias("before"),
-            or_zero(F.sum(F.when(after, F.col("amount")))).alias("after"),
-            or_zero(F.sum(F.when(~after, F.col("squares")))).alias("squares_before"),
-            or_zero(F.sum(F.when(after, F.col("squares")))).alias("squares_after"),
+            total("amount", older & ~after).alias("before"),
+            total("amount", older & after).alias("after"),
+            total("squares", older & ~after).alias("squares_before"),
+            total("squares", older & after).alias("squares_after"),
+            total("amount", ~older & ~after).alias("newer_before"),
+            total("amount", ~older & after).alias("newer_after"),
+            F.bool_or(~older & (age > -weeks)).alias("has_launch"),
         )
     )
-    waves = launches.select(*_SHELF, "launch_week").distinct()
-    peers = Window.partitionBy("launch_week", "age_class")
 
-    def undisturbed(column: str) -> Column:
-        return F.sum(F.when(~filled("has_launch"), F.col(column))).over(peers)
 
-    trend = F.col("trend")
-    return (
-        classes.join(waves.withColumn("has_launch", F.lit(True)), waves.columns, "left")
-        .withColumn("trend", F.coalesce(ratio(undisturbed("after"), undisturbed("before")), F.lit(1.0)))
-        .where("has_launch")
-        .groupBy(*waves.columns)
-        .agg(
-            F.sum("before").alias("before"),
-            F.sum("after").alias("after"),
-            F.sum(trend * F.col("before")).alias("expected"),
-            F.sum(trend**2 * F.col("squares_before") + F.col("squares_after")).alias("variance"),
-        )
+def _control_trend(*peers: str) -> Column:
+    """After over before on the control shelves, as a ``value`` and its ``variance``. Null if they sold nothing."""
+    before, after, squares_before, squares_after = (
+        F.sum(F.when(F.col("is_control"), F.col(name))).over(Window.partitionBy(*peers)).cast("double")
+        for name in ("before", "after", "squares_before", "squares_after")
     )
+    variance = (squares_after + (after / before) ** 2 * squares_before) / before**2
+    return F.when(before > 0, F.struct((after / before).alias("value"), variance.alias("variance")))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,63 +24,85 @@ def member_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> D
     given. So the types are never worse than that grouping, and keep their numbers in a rerun.
     """
     lines = member_sales(read_table(spark, source, "order_lines"), "product_line")
-    # Spark refuses to pivot more than spark.sql.pivotMaxValues product lines, which bounds a mix.
-    counts = lines.groupBy("member_id").pivot("product_line").count()
-    width = len(counts.columns) - 1
-    if not width:
+    mixes = materialize(_mixes(lines))
+    liked = mixes.groupBy("favourite").count().orderBy(F.desc("count"), "favourite").take(clusters)
+    if not liked:
         return spark.createDataFrame([], "member_id bigint, line_count bigint, cluster_id int, distance double")
-    mixes = materialize(_as_mixes(counts))
+    most_liked = F.lit([row.favourite for row in liked[: clusters - 1]]).cast("array<string>")
+    names, _, means = _group_means(mixes, F.pmod(F.array_position(most_liked, F.col("favourite")) - 1, F.lit(clusters)))
 
-    means = _favourite_line_means(mixes, width, clusters)
     settled = False
     while not settled:
         centres = means
-        assigned = mixes.withColumn("cluster_id", _nearest(centres))
-        sizes, means = _group_means(assigned, F.col("cluster_id"), width)
+        assigned = mixes.withColumn("cluster_id", _nearest(names, centres))
+        _, sizes, means = _group_means(assigned, F.col("cluster_id"))
+        distance = _distances(names, means)[F.col("cluster_id")].alias("distance")
         complete = len(means) == len(centres)
         settled = complete and np.average(((means - centres) ** 2).sum(axis=1), weights=sizes) < MIN_GAIN
         if complete and len(means) < clusters:
-            outlier = assigned.agg(F.max(F.struct(_distance(means), "mix"))).first()[0]
+            outlier = assigned.agg(F.max(F.struct(distance, "lines", "shares"))).first()[0]
             if outlier.distance > SAME_MIX:
-                means, settled = np.vstack([means, outlier.mix]), False
-    return assigned.select("member_id", "line_count", "cluster_id", _distance(means))
+                mix = np.bincount(pc.index_in(outlier.lines, names), outlier.shares, len(names))
+                means, settled = np.vstack([means, mix]), False
+    return assigned.select("member_id", "line_count", "cluster_id", distance)
 
 
-def _as_mixes(counts: DataFrame) -> DataFrame:
-    lines = [f"line_{place}" for place in range(1, len(counts.columns))]
+def _mixes(lines: DataFrame) -> DataFrame:
+    """Each member's product ``lines`` and their ``shares``. Lines that they never bought take no room."""
+    counts = F.col("bought.count")
     return (
-        counts.toDF("member_id", *lines)
-        .fillna(0, lines)
-        .withColumn("line_count", F.expr(" + ".join(lines)))
-        .select("member_id", "line_count", F.array(*(F.expr(f"{line} / line_count") for line in lines)).alias("mix"))
+        lines.groupBy("member_id", "product_line")
+        .count()
+        .groupBy("member_id")
+        .agg(
+            F.sum("count").alias("line_count"),
+            F.sort_array(F.collect_list(F.struct("product_line", "count"))).alias("bought"),
+        )
+        .select(
+            "member_id",
+            "line_count",
+            F.col("bought.product_line").alias("lines"),
+            F.transform(counts, lambda count: count / F.col("line_count")).alias("shares"),
+            F.col("bought.product_line")[F.array_position(counts, F.array_max(counts)) - 1].alias("favourite"),
+        )
     )
 
 
-def _favourite_line_means(mixes: DataFrame, width: int, clusters: int) -> np.ndarray:
-    """The mean mix of the fans of each of the most liked lines, and of all other members together."""
-    sizes, means = _group_means(mixes, F.array_position("mix", F.array_max("mix")), width)
-    own, pooled = np.split(np.argsort(-sizes, kind="stable"), [clusters - 1])
-    rest = [np.average(means[pooled], axis=0, weights=sizes[pooled])] if len(pooled) else []
-    return np.array([*means[own], *rest])
-
-
-def _group_means(mixes: DataFrame, group: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size and the mean mix of each group, of which there is one per cluster or product line."""
-    mean = F.expr(f"array({', '.join(f'avg(mix[{place}])' for place in range(width))})")
-    _, sizes, means = zip(*sorted(mixes.groupBy(group).agg(F.count("*"), mean).collect()))
-    return np.array(sizes), np.array(means)
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def nearest(mix: pa.Array) -> pa.Array:
-        shares = mix.flatten().to_numpy().reshape(len(mix), centres.shape[1])
-        return pa.array(((centres**2).sum(axis=1) - 2 * shares @ centres.T).argmin(axis=1), pa.int32())
-
-    return nearest("mix")
-
-
-def _distance(centres: np.ndarray) -> Column:
-    centre = F.array(*map(F.lit, centres))[F.col("cluster_id")]
-    squares = F.zip_with("mix", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("distance")
+def _group_means(mixes: DataFrame, group: Column) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The names of all product lines in order, and the size and mean mix of each cluster."""
+    sums = (
+        mixes.withColumn("group", group)
+        .select("group", F.inline(F.arrays_zip("lines", "shares")))
+        .groupBy("group", "lines")
+        .agg(F.sum("shares").alias("shares"))
+        .toArrow()
+    )
+    names = sums["lines"].unique().sort()
+    groups, rows = np.unique(sums["group"], return_inverse=True)
+    totals = np.zeros((len(groups), len(names)))
+    totals[rows, pc.index_in(sums["lines"], names).to_numpy()] = sums["shares"].to_numpy()
+    sizes = totals.sum(axis=1).round()
+    return names, sizes, totals / sizes[:, None]
+
+
+def _nearest(names: pa.Array, centres: np.ndarray) -> Column:
+    distances = _distances(names, centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _distances(names: pa.Array, centres: np.ndarray) -> Column:
+    """A mix's distance to each centre: over the lines that it has, and the centre's weight on all others."""
+
+    @F.arrow_udf("array<double>")
+    def distances(lines: pa.Array, shares: pa.Array) -> pa.Array:
+        members = np.repeat(np.arange(len(lines)), lines.value_lengths())
+        places, shares = pc.index_in(lines.flatten(), names).to_numpy(), shares.flatten().to_numpy()
+        squares = np.empty((len(centres), len(lines)))
+        for square, centre in zip(squares, centres):
+            means = centre[places]
+            lacks_some = np.bincount(members, means > 0) < np.count_nonzero(centre)
+            elsewhere = np.maximum(centre @ centre - np.bincount(members, means**2), 0)
+            square[:] = np.bincount(members, (shares - means) ** 2) + lacks_some * elsewhere
+        return pa.ListArray.from_arrays(np.arange(len(lines) + 1) * len(centres), np.sqrt(squares.T).ravel())
+
+    return distances("lines", "shares")

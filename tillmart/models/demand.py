@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.conditions import filled
 from tillmart.functions.measures import or_zero
-from tillmart.models.regression import learn_amount
+from tillmart.models.regression import learn_rate
 from tillmart.operators.products import catalog
 from tillmart.operators.sales import effective, reportable
 from tillmart.rules import DEFAULT_RULES, Rules
@@ -18,8 +18,7 @@ from tillmart.sources import Source, materialize, read_table
 WEEKS = 13
 WEEKS_PER_YEAR = 52
 
-# Weeks are counted from the cut-off. The model learns from forecasts that start in earlier quarters.
-TRAINING_STARTS = [-WEEKS * quarters for quarters in range(1, 9)]
+# A week's season is read from the same week of this many years before it.
 SEASON_YEARS = 3
 
 # Ages in weeks at which a SKU's sales fade at another pace.
@@ -31,9 +30,10 @@ def weekly_demand_forecast(
 ) -> DataFrame:
     """Forecast the units of each SKU that sold in the 13 weeks before the cut-off, for the 13 from it.
 
-    Most SKUs sell too little to be modelled alone, so one regression learns from all of them how
-    recent sales, the SKU's age and the season lead to the next weeks. ``baseline_qty``, the recent
-    weekly mean, and ``actual_qty`` are there to compare the forecast with.
+    Most SKUs sell too little to be modelled alone, so one regression learns from all of them, in all
+    earlier quarters, how recent sales, the SKU's age and the season lead to the next weeks' lines. A
+    second learns the units per line, so that a rare bulk order does not bend the first.
+    ``baseline_qty``, the recent weekly mean, and ``actual_qty`` are there to compare the forecast with.
     """
     weeks = materialize(
         effective(reportable(read_table(spark, source, "order_lines"), rules))
@@ -44,17 +44,18 @@ def weekly_demand_forecast(
     launches = catalog(read_table(spark, source, "products")).select(
         "sku_id", _week_number("launch_date", cutoff).alias("launch_week")
     )
-    cases = (
+    cases = materialize(
         lookup(_recent_sales(weeks), launches, "sku_id")
         .withColumn("ahead", F.explode(F.lit(list(range(WEEKS)))))
         .withColumn("week", F.col("start") + F.col("ahead"))
         .join(_seasons(weeks), ["start", "ahead"], "left")
-        .join(weeks.drop("lines"), ["sku_id", "week"], "left")
-        .fillna({"actual_qty": 0, "season": 1.0})
+        .join(weeks, ["sku_id", "week"], "left")
+        .fillna({"actual_qty": 0, "lines": 0, "season": 1.0})
     )
-    # A bulk order cannot be foreseen, and must not set the level of all forecasts.
-    outcome = F.least("actual_qty", 10 * (F.col("baseline_qty") + 1))
-    forecast = learn_amount(cases.where("start < 0"), _features(), outcome, untrained=F.col("baseline_qty"))
+    examples, lines, rate = cases.where("start < 0"), F.col("lines"), F.col("quarter_rate")
+    units = F.col("baseline_qty") / rate
+    forecast = learn_rate(examples, _features(), lines, F.lit(1), untrained=rate)
+    forecast *= learn_rate(examples, [1 / units], F.col("actual_qty"), lines, untrained=units)
     return cases.where("start = 0").select(
         "sku_id",
         F.date_add(F.lit(cutoff), F.col("week") * 7).alias("week_start"),
@@ -68,6 +69,15 @@ def _week_number(day: str, cutoff: date) -> Column:
     return F.floor(F.datediff(day, F.lit(cutoff)) / 7).cast("int")
 
 
+def _starts(week: Column, first: int, last: int) -> Column:
+    """A row for the start of each quarter from ``first`` to ``last``, where a week's own quarter is 0.
+
+    Weeks and quarters are counted from the cut-off.
+    """
+    own = week - F.pmod(week, F.lit(WEEKS))
+    return F.explode(F.sequence(own + first * WEEKS, own + last * WEEKS, F.lit(WEEKS)))
+
+
 def _recent_sales(weeks: DataFrame) -> DataFrame:
     """For each ``start`` of a forecast, the SKUs that sold just before it and their last year."""
     ago = F.col("start") - F.col("week")
@@ -76,8 +86,8 @@ def _recent_sales(weeks: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(ago <= span, F.col(column)))) / span
 
     return (
-        weeks.withColumn("start", F.explode(F.lit([0, *TRAINING_STARTS])))
-        .where(ago.between(1, WEEKS_PER_YEAR))
+        weeks.withColumn("start", _starts(F.col("week"), 1, WEEKS_PER_YEAR // WEEKS))
+        .where("start <= 0")
         .groupBy("sku_id", "start")
         .agg(
             weekly("actual_qty", WEEKS).alias("baseline_qty"),
@@ -99,9 +109,9 @@ def _seasons(weeks: DataFrame) -> DataFrame:
         .groupBy("week")
         .agg(F.sum("lines").alias("lines"))
         .withColumn("years_back", F.explode(F.sequence(F.lit(1), F.lit(SEASON_YEARS))))
-        .withColumn("start", F.explode(F.lit([0, *TRAINING_STARTS])))
-        .withColumn("ahead", F.col("week") + F.col("years_back") * WEEKS_PER_YEAR - F.col("start"))
-        .where(offset.between(-WEEKS, WEEKS - 1))
+        .withColumn("week", F.col("week") + F.col("years_back") * WEEKS_PER_YEAR)
+        .withColumn("start", _starts(F.col("week"), 0, 1))
+        .withColumn("ahead", F.col("week") - F.col("start"))
         .withColumn("usual", F.avg(F.when(offset < 0, F.col("lines"))).over(year))
         .groupBy("start", "ahead")
         .agg(F.median(F.col("lines") / F.col("usual")).alias("season"))

@@ -13,25 +13,32 @@ PRIOR_EXAMPLES = 3.0
 
 def learn_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
     """Logistic regression: the chance that the condition ``outcome`` holds for a row."""
-    return _learn(examples, features, outcome, "binomial", untrained=F.lit(0.5))
+    return _learn(examples, features, outcome, F.lit(1.0), "binomial", untrained=F.lit(0.5))
 
 
-def learn_amount(examples: DataFrame, features: Sequence[Column], outcome: Column, untrained: Column) -> Column:
-    """Poisson regression: the expected value of a non-negative ``outcome``, unbiased in total.
+def learn_rate(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, per: Column, untrained: Column
+) -> Column:
+    """Poisson regression: the expected non-negative ``outcome`` for each unit of ``per``, unbiased in total.
 
-    ``untrained`` stands in when there are no examples to learn from.
+    ``per`` is the model's offset, which lets it scale to rows of any size. ``untrained`` stands in when
+    there are no examples to learn from.
     """
-    return _learn(examples, features, outcome, "poisson", untrained)
+    return _learn(examples.where(per > 0), features, outcome / per, per, "poisson", untrained)
 
 
-def _learn(examples: DataFrame, features: Sequence[Column], outcome: Column, family: str, untrained: Column) -> Column:
+def _learn(
+    examples: DataFrame, features: Sequence[Column], outcome: Column, weight: Column, family: str, untrained: Column
+) -> Column:
     """Fit in a few passes that each return one small matrix per task. Features are not null."""
     features = [feature.cast("double") for feature in features]
-    rows = examples.select(F.array(outcome.cast("double"), *features).alias("values")).persist()
+    rows = examples.select(F.array(outcome.cast("double"), *features), weight.cast("double")).toDF("values", "weight")
+    rows.persist()
     try:
         values = [F.col("values")[place] for place in range(len(features) + 1)]
+        weighted_mean = F.sum(F.col("weight") * values[0]) / F.sum("weight")
         count, mean, lows, highs = rows.agg(
-            F.count("*"), F.avg(values[0]), F.array(*map(F.min, values)), F.array(*map(F.max, values))
+            F.count("*"), weighted_mean, F.array(*map(F.min, values)), F.array(*map(F.max, values))
         ).first()
         if not count:
             return untrained
@@ -39,15 +46,16 @@ def _learn(examples: DataFrame, features: Sequence[Column], outcome: Column, fam
         if lows[0] == highs[0] or not varying:
             return F.lit(mean)
         vectors = array_to_vector(F.array(*(values[place] for place in varying)))
-        regression = GeneralizedLinearRegression(family=family, regParam=PRIOR_EXAMPLES / count, tol=1e-3)
+        regression = GeneralizedLinearRegression(
+            family=family, weightCol="weight", regParam=PRIOR_EXAMPLES / count, tol=1e-3
+        )
         # The solver's first guess for an outcome of 0 is 0.1, and it diverges if the mean is far above.
         unit = 4 * mean if family == "poisson" else 1.0
-        model = regression.fit(rows.select((values[0] / unit).alias("label"), vectors.alias("features")))
+        model = regression.fit(rows.select((values[0] / unit).alias("label"), vectors.alias("features"), "weight"))
     finally:
         rows.unpersist()
 
     linear = F.lit(model.intercept)
-    for place, weight in zip(varying, model.coefficients):
-        # Beyond the range it was trained on, an exponential model would run away.
-        linear += float(weight) * F.least(F.greatest(features[place - 1], F.lit(lows[place])), F.lit(highs[place]))
+    for place, coefficient in zip(varying, model.coefficients):
+        linear += float(coefficient) * features[place - 1]
     return unit * F.exp(linear) if family == "poisson" else 1 / (1 + F.exp(-linear))

@@ -1,8 +1,8 @@
 """What campaigns added to the sales that would have come anyway."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from datetime import date, timedelta
-from itertools import count, islice
+from itertools import count, islice, takewhile
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,15 +40,18 @@ def campaign_uplift(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
     This is a difference in differences. ``baseline_amount`` carries the store's daily sales of the
     line on the nearest ordinary days through the campaign. Campaigns fall on festivals, though, so
     the baseline is scaled by ``season_factor``: how far the line beat its baseline on the same dates
-    of years that the calendar shows no campaign in. Without such a year the factor is null and
-    the plain baseline is used. ``extra_amount_error`` is one standard error from the chance in which
-    lines were sold; most single cells lie within it, so add cells up before drawing conclusions.
-
-    Only valid, reported lines count, and only the days between a store's first and last sale.
+    of years that the calendar shows no campaign in. Without such a year the factor is null, and the
+    extra sales are those of the campaign and its season together. ``extra_amount_error`` is one
+    standard error from the chance in which lines were sold, ``season_factor_error`` included; most
+    single cells lie within it, so add cells up before drawing conclusions.
+
+    Only valid, reported lines count, and only the days between a store's first and last sale. Days
+    before the first campaign or after the last may have had campaigns that are not listed, so they
+    are no comparison unless the rules' ``calendar_start`` and ``calendar_end`` take them in.
     """
     order_lines = read_table(spark, source, "order_lines")
     days = materialize(_daily_figures(order_lines, rules))
-    listed = pa.Table.from_pylist(list(_calendar_days(rules.campaigns)), _CALENDAR)
+    listed = pa.Table.from_pylist(list(_calendar_days(rules)), _CALENDAR)
     # The calendar has a few thousand rows for each campaign in the rules, whatever the data.
     calendar = F.broadcast(spark.createDataFrame(listed))
     during = F.col("in_campaign")
@@ -76,10 +79,13 @@ def campaign_uplift(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
         .agg(*split("amount"), *split("squares"), *split("first_purchases"))
         .join(open_days, [*_PERIOD, "store_id"])
         .withColumns({"season_factor": _season("amount"), "first_purchases_season": _season("first_purchases")})
+        .withColumn("season_factor_error", _season_error())
         .where("years_away = 0")
     )
     scale = F.col("scale") * F.coalesce("season_factor", F.lit(1.0))
     expected_amount = scale * F.col("ordinary_amount")
+    from_season = _baseline("amount") * or_zero("season_factor_error")
+    variance = F.col("squares") + scale**2 * F.col("ordinary_squares") + from_season**2
     expected_firsts = _baseline("first_purchases") * F.coalesce("first_purchases_season", F.lit(1.0))
     return cells.select(
         "campaign",
@@ -89,8 +95,9 @@ def campaign_uplift(spark: SparkSession, source: Source, rules: Rules = DEFAULT_
         money("amount").alias("actual_amount"),
         _baseline("amount").alias("baseline_amount"),
         "season_factor",
+        "season_factor_error",
         (F.col("amount") - expected_amount).alias("extra_amount"),
-        F.sqrt(F.col("squares") + scale**2 * F.col("ordinary_squares")).alias("extra_amount_error"),
+        F.sqrt(variance).alias("extra_amount_error"),
         "first_purchases",
         (F.col("first_purchases") - expected_firsts).alias("extra_first_purchases"),
     )
@@ -102,12 +109,18 @@ def _baseline(column: str) -> Column:
 
 def _season(column: str) -> Column:
     """Actual over baseline in the control years, pooled over the stores."""
-    product_line = Window.partitionBy("campaign", "campaign_year", "product_line")
+    return ratio(_in_control_years(F.col(column)), _in_control_years(_baseline(column)))
 
-    def in_control_years(value: Column) -> Column:
-        return F.sum(F.when(F.col("years_away") != 0, value)).over(product_line)
 
-    return ratio(in_control_years(F.col(column)), in_control_years(_baseline(column)))
+def _season_error() -> Column:
+    """The standard error of ``season_factor``, from the chance in both of its sums."""
+    of_baseline = F.col("season_factor") ** 2 * _in_control_years(F.col("scale") ** 2 * F.col("ordinary_squares"))
+    return F.abs(ratio(F.sqrt(_in_control_years(F.col("squares")) + of_baseline), _in_control_years(_baseline("amount"))))
+
+
+def _in_control_years(value: Column) -> Column:
+    product_line = Window.partitionBy("campaign", "campaign_year", "product_line")
+    return F.sum(F.when(F.col("years_away") != 0, value)).over(product_line)
 
 
 def _daily_figures(order_lines: DataFrame, rules: Rules) -> DataFrame:
@@ -137,22 +150,29 @@ def _daily_figures(order_lines: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _calendar_days(campaigns: Sequence[Campaign]) -> Iterator[dict]:
+def _calendar_days(rules: Rules) -> Iterator[dict]:
     """The campaign days and the ordinary days of each campaign, in its own year and its control years."""
-    taken = {day for campaign in campaigns for day in _days_of(campaign)}
+    taken = {day for campaign in rules.campaigns for day in _days_of(campaign)}
+    first_day, last_day = rules.campaign_span
+
+    def is_known(day: date) -> bool:
+        return (rules.calendar_start or first_day) <= day <= (rules.calendar_end or last_day)
+
+    def is_free(day: date) -> bool:
+        return is_known(day) and day not in taken
 
     def nearest_free(edge: date, step: int) -> list[date]:
         walk = (edge + timedelta(days) for days in count(step, step))
-        return list(islice((day for day in walk if day not in taken), ORDINARY_DAYS))
+        return list(islice(filter(is_free, takewhile(is_known, walk)), ORDINARY_DAYS))
 
-    for campaign in campaigns:
+    for campaign in rules.campaigns:
         ordinary = nearest_free(campaign.first_day, -1) + nearest_free(campaign.last_day, 1)
         month = campaign.first_day.replace(day=1)
         for years in range(-CONTROL_YEARS, CONTROL_YEARS + 1):
             shift = month.replace(month.year + years) - month
             during = [day + shift for day in _days_of(campaign)]
-            if years == 0 or taken.isdisjoint(during):
-                around = [day + shift for day in ordinary if day + shift not in taken]
+            if years == 0 or all(map(is_free, during)):
+                around = [day + shift for day in ordinary if is_free(day + shift)]
                 period = {"campaign": campaign.name, "campaign_year": campaign.year, "years_away": years}
                 yield from ({**period, "in_campaign": True, "txn_date": day} for day in during)
                 yield from ({**period, "in_campaign": False, "txn_date": day} for day in around)

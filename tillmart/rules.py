@@ -112,6 +112,15 @@ class Rules:
     store_channel_marker: str = "SHOP"
     new_member_label: str = "SHOP纯新会员"
     existing_member_label: str = "SHOP存量会员"
+    # The days for which ``campaigns`` is complete, if they reach beyond its first and last campaign.
+    calendar_start: date | None = None
+    calendar_end: date | None = None
+
+    @property
+    def campaign_span(self) -> tuple[date | None, date | None]:
+        """The first day of the first campaign and the last day of the last."""
+        days = [day for campaign in self.campaigns for day in (campaign.first_day, campaign.last_day)]
+        return min(days, default=None), max(days, default=None)
 
 
 DEFAULT_RULES = Rules()
