@@ -8,7 +8,7 @@ from tillmart.functions.dates import month_of
 from tillmart.functions.measures import before, line_net, money
 from tillmart.operators.sales import list_sales, member_sales, reportable
 from tillmart.rules import DEFAULT_RULES, Rules
-from tillmart.sources import Source, read_table
+from tillmart.sources import Source, materialize, read_table
 
 
 def late_arrival_restatement(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,27 +59,37 @@ def first_purchase_restatement(spark: SparkSession, source: Source) -> DataFrame
 def store_sales_gaps(spark: SparkSession, source: Source, max_chance: float = 0.01) -> DataFrame:
     """Find runs of days without a line from a store that usually sells: a closure, or a feed that failed.
 
-    Either one distorts like-for-like growth. A run is listed if a store that sells on as large a
-    share of its days would show one so long by chance less often than ``max_chance`` in its whole
-    life. ``missing_lines`` is what it would have sent at its mean daily rate.
+    Either one distorts like-for-like growth. A run that lasts to the table's last day ``is_open``. It
+    is listed if a store that sells as often as this one does outside the run would show one so long
+    by chance less often than ``max_chance`` in its whole life. ``missing_lines`` is what it would have
+    sent at its daily rate outside the run.
     """
-    store = Window.partitionBy("store_id")
-    trading_days = F.count("*").over(store)
-    life = F.datediff(F.max("txn_date").over(store), F.min("txn_date").over(store)) + 1
-    silent_days = F.col("silent_days")
-    return (
+    days = materialize(
         list_sales(read_table(spark, source, "order_lines"))
         .where(filled("store_id", "txn_date"))
         .groupBy("store_id", "txn_date")
-        .count()
-        .withColumn("silent_days", F.datediff(F.lead("txn_date").over(store.orderBy("txn_date")), "txn_date") - 1)
+        .agg(F.count("*").alias("lines"), F.max("ingest_ts").alias("arrived"))
+    )
+    # A line that is booked far ahead must not make all stores look silent until then.
+    last_day = days.agg(F.least(F.max("txn_date"), F.to_date(F.max("arrived")))).scalar()
+    store = Window.partitionBy("store_id")
+    resumed = F.lead("txn_date").over(store.orderBy("txn_date"))
+    silent_days, trading_days = F.col("silent_days"), F.count("*").over(store)
+    life = F.datediff(F.max("txn_date").over(store), F.min("txn_date").over(store)) + 1
+    other_days = life - F.when(F.col("is_open"), 0).otherwise(silent_days)
+    # One silent and one trading day are added, so that a short life proves nothing.
+    silent_share = (other_days - trading_days + 1) / (other_days + 2)
+    return (
+        days.withColumn("is_open", resumed.isNull())
+        .withColumn("silent_days", F.datediff(F.coalesce(F.date_sub(resumed, 1), last_day), "txn_date"))
         .select(
             "store_id",
             F.date_add("txn_date", 1).alias("first_day"),
             F.date_add("txn_date", silent_days).alias("last_day"),
             silent_days,
-            (F.sum("count").over(store) / life * silent_days).alias("missing_lines"),
-            (trading_days * F.pow(1 - trading_days / life, silent_days)).alias("chance"),
+            (F.sum("lines").over(store) / other_days * silent_days).alias("missing_lines"),
+            "is_open",
+            (trading_days * F.pow(silent_share, silent_days)).alias("chance"),
         )
         .where((silent_days > 0) & (F.col("chance") < max_chance))
         .drop("chance")

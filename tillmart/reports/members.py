@@ -43,8 +43,9 @@ def member_rfm(spark: SparkSession, source: Source, run_time: datetime = DEFAULT
 def shared_card_screen(spark: SparkSession, source: Source) -> DataFrame:
     """Find cards that were used in several stores on one day. Shared cards distort repurchase figures."""
     lines = member_sales(read_table(spark, source, "order_lines"), "store_id", "paid_ts")
+    uses = materialize(lines.select("member_id", "store_id", "order_id", F.to_date("paid_ts").alias("day")).distinct())
     suspects = (
-        lines.groupBy("member_id", F.col("paid_ts").cast("date"))
+        uses.groupBy("member_id", "day")
         .agg(F.count_distinct("store_id").alias("stores"), F.count_distinct("order_id").alias("orders"))
         .groupBy("member_id")
         .agg(
@@ -55,8 +56,8 @@ def shared_card_screen(spark: SparkSession, source: Source) -> DataFrame:
         )
         .where(F.col("multi_store_days") > 0)
     )
-    orders = lines.groupBy("member_id").agg(F.count_distinct("order_id").alias("orders"))
-    all_orders = lines.agg(F.count_distinct("order_id")).scalar()
+    orders = uses.groupBy("member_id").agg(F.count_distinct("order_id").alias("orders"))
+    all_orders = uses.agg(F.count_distinct("order_id")).scalar()
     return suspects.join(orders, "member_id").withColumn("order_share", ratio("orders", all_orders))
 
 

@@ -58,6 +58,7 @@ def campaign_performance(spark: SparkSession, source: Source, rules: Rules = DEF
     year_before = Window.partitionBy("campaign").orderBy("campaign_year").rangeBetween(-1, -1)
     return (
         reportable(read_table(spark, source, "order_lines"), rules)
+        .where(F.col("txn_date").between(*rules.campaign_span))
         .withColumn("window", campaign_window(F.col("txn_date"), rules))
         .where(filled("window"))
         .groupBy("window.campaign", "window.campaign_year", "window.window_days")

@@ -1,7 +1,6 @@
 """Views of what was sold, and where."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmart.operators.geography import store_places, with_geography
 from tillmart.operators.products import catalog, with_catalog, with_product_status
@@ -16,9 +15,8 @@ def sku_age_marks(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RU
 
 
 def adult_skus(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The SKUs whose age mark makes them adult products, and how many reported lines each one labels so."""
-    adult = sku_age_marks(spark, source, rules).where("is_adult").drop("is_adult")
-    return _with_line_count(adult, "sku_id", reportable(read_table(spark, source, "order_lines"), rules))
+    """The SKUs whose age mark makes them adult products."""
+    return sku_age_marks(spark, source, rules).where("is_adult").drop("is_adult")
 
 
 def product_attributes(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -55,10 +53,9 @@ def product_status(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
     return with_product_status(lines, assortment).select("order_id", "sku_id", "product_status")
 
 
-def store_geography(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The distinct places of each store, and its reported lines, which the mart repeats for every place."""
-    places = store_places(read_table(spark, source, "stores"), read_table(spark, source, "city_maturity"))
-    return _with_line_count(places, "store_id", reportable(read_table(spark, source, "order_lines"), rules))
+def store_geography(spark: SparkSession, source: Source) -> DataFrame:
+    """The distinct places of each store. The mart repeats a store's lines for every one."""
+    return store_places(read_table(spark, source, "stores"), read_table(spark, source, "city_maturity"))
 
 
 def sale_geography(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,7 +70,3 @@ def sale_geography(spark: SparkSession, source: Source, rules: Rules = DEFAULT_R
 def catalogued_lines(spark: SparkSession, source: Source, rules: Rules) -> DataFrame:
     lines = reportable(read_table(spark, source, "order_lines"), rules)
     return with_catalog(lines, read_table(spark, source, "products"), rules)
-
-
-def _with_line_count(rows: DataFrame, key: str, lines: DataFrame) -> DataFrame:
-    return rows.join(lines.groupBy(key).agg(F.count("*").alias("line_count")), key, "left").fillna({"line_count": 0})

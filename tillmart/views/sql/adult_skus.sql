@@ -1,4 +1 @@
-SELECT sku_id, age_mark, min_age, count(order_id) AS line_count
-FROM $sku_age_marks LEFT JOIN $reported_lines USING (sku_id)
-WHERE is_adult
-GROUP BY ALL
+SELECT sku_id, age_mark, min_age FROM $sku_age_marks WHERE is_adult

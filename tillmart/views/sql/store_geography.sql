@@ -1,4 +1 @@
-SELECT places.*, count(order_id) AS line_count
-FROM (SELECT DISTINCT * FROM stores LEFT JOIN city_maturity USING (city)) places
-LEFT JOIN $reported_lines USING (store_id)
-GROUP BY ALL
+SELECT DISTINCT * FROM stores LEFT JOIN city_maturity USING (city)
