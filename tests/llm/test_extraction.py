@@ -9,7 +9,13 @@ import pytest
 
 from tests.llm.support import assert_clashing_columns_survive, prose, with_clashing_columns
 from tests.support import sample_data
-from tillmart.llm.extraction import extract_main_text, labelled_by_markup, labelled_layouts, train_extractor, with_blocks
+from tillmart.llm.extraction import (
+    extract_main_text,
+    labelled_by_markup,
+    labelled_layouts,
+    train_extractor,
+    with_blocks,
+)
 from tillmart.llm.html_tree import parse_page
 from tillmart.llm.queries import read_corpus_table
 from tillmart.llm.tree_model import Evidence, Forest, TreeModel
@@ -20,7 +26,7 @@ LAYOUTS = [
     "<nav>{links}</nav><article>{article}</article><footer>{other}</footer>",
     "<header><h1>Daily</h1><p>{other}</p></header><main>{article}<aside><p>{other}</p></aside></main>",
     "<div id=cookieBar>{other}</div><div class='post-body'>{article}</div><div class=sidebar><p>{other}</div>",
-    "<article>{article}<section id=comments><h2>Replies</h2>" + "<div><p>{other}</p></div>" * 40 + "</section></article>",
+    "<article>{article}<section id=comments><h2>Replies</h2>" + "<div><p>{other}</div>" * 40 + "</section></article>",
     "<div class=x1>{links}</div><div class=x2><div class=x3>{article}</div></div><div class=x4>&copy; 2020 Daily</div>",
     "<form><table><tr><td>{links}<td>{article}</table></form>",
     "<article>{article}<form><p>{other}</p><input></form><div class=ad>{other}</div></article>",

@@ -35,7 +35,8 @@ def test_counts_match_their_definition(spark):
 
 def test_a_bad_host_takes_its_good_pages_with_it_but_a_small_one_does_not(spark, as_if_huge):
     """Both fail two pages in three, as do the pages without a host."""
-    pages = {f"good{number}.example": (27, 3) for number in range(20)} | {"bad.example": (30, 60), "small.example": (1, 2)}
+    pages = {f"good{number}.example": (27, 3) for number in range(20)}
+    pages |= {"bad.example": (30, 60), "small.example": (1, 2)}
     rows = [
         {"source": host and f"https://WWW.{host}/page", "text": text}
         for host, (passing, failing) in {**pages, None: (30, 60)}.items()

@@ -21,11 +21,12 @@ def test_held_out_documents_are_identified(spark):
 
 
 def test_odd_texts_and_a_long_one_that_starts_in_another_language(spark):
-    filters = train_language_filters(documents(spark, [*TRAINING, {"lang": None, "text": "unlabelled"}, {"text": None}]))
+    unusable = [{"lang": None, "text": "unlabelled"}, {"text": None}]
+    filters = train_language_filters(documents(spark, TRAINING + unusable))
     assert sorted(filters.languages) == sorted(LETTERS)
     expected = {prose(99, 5, letters): lang for lang, letters in LETTERS.items()}
     expected |= {f"{prose(1, 30_000, LETTERS['l0'])} {prose(2, 40_000, LETTERS['l9'])}": "l9"}
-    expected |= {"only unknown letters": filters.languages[0], **dict.fromkeys([None, "", "12 + 3 😀", "\u0301"], "und")}
+    expected |= {"unknown letters": filters.languages[0], **dict.fromkeys([None, "", "12 + 3 😀", "\u0301"], "und")}
     rows = identify_languages(with_clashing_columns(documents(spark, [*expected] * 2), "score"), filters).collect()
     assert [row.lang_pred for row in rows] == [*expected.values()] * 2
     assert {row.score for row in rows if row.lang_pred == "und"} == {0}

@@ -37,7 +37,8 @@ def edited(text: str, edits: int, random: Random) -> str:
 
 
 def test_the_sample_corpus(spark):
-    assert_like_brute_force(group_near_duplicates(read_corpus_table(spark, sample_data("sf0.001"), "documents")).collect())
+    docs = read_corpus_table(spark, sample_data("sf0.001"), "documents")
+    assert_like_brute_force(group_near_duplicates(docs).collect())
 
 
 def test_odd_texts_and_pairs_at_the_threshold(spark):
@@ -65,11 +66,13 @@ def test_crowded_buckets_lose_no_link(spark, as_if_huge):
 
 
 def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
-    rows = [{"doc_id": 5, "text": prose(1)}] * 3 + [{"doc_id": 7, "text": f"{prose(1)} more"}, {"doc_id": 5, "text": prose(2)}]
+    rows = [{"doc_id": 5, "text": prose(1)}] * 3
+    rows += [{"doc_id": 7, "text": f"{prose(1)} more"}, {"doc_id": 5, "text": prose(2)}]
     docs = with_clashing_columns(documents(spark, rows), "kept")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.select("doc_id", "text", "kept").collect()) == sorted((5, prose(seed), "theirs") for seed in (1, 2))
+    expected = [(5, prose(seed), "theirs") for seed in (1, 2)]
+    assert sorted(kept.select("doc_id", "text", "kept").collect()) == sorted(expected)
 
 
 def test_an_empty_table_and_wrong_settings(spark):

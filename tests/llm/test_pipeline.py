@@ -32,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark):
     assert sorted(row.doc_id for row in good) == sorted([*texts, *copies, *quoting, 2])
     assert sorted(row.doc_id for row in distinct) == [*texts, *quoting]
     left = texts | {46: f"{prose(46)}()", 47: f"{prose(47)}[]"}
-    assert {row.doc_id: (row.text, row.n_chars) for row in cut} == {key: (text, len(text)) for key, text in left.items()}
+    assert {row.doc_id: row.text for row in cut} == left
+    assert all(row.n_chars == len(row.text) for row in cut)
     assert_clashing_columns_survive(mixed)
     words = Counter(row.source for row in mixed for _ in row.text.split())
     assert abs(words["web"] - 6200 / 3) <= 75 and abs(words[None] - 2 * 6200 / 3) <= 75

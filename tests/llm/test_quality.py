@@ -45,7 +45,8 @@ def test_the_verdicts_agree_with_hand_labels(spark):
 
 
 def test_a_spotless_corpus_loses_only_the_texts_without_words(spark):
-    texts = [None, "", " \n", "Hello.", prose(0, 60_000), *map(prose, range(20)), *[{"doc_id": None, "text": prose(1)}] * 2]
+    texts = [None, "", " \n", "Hello.", prose(0, 60_000), *map(prose, range(20))]
+    texts += [{"doc_id": None, "text": prose(1)}] * 2
     rows = classify_quality(with_clashing_columns(documents(spark, texts), "quality")).collect()
     assert [row.kept for row in rows] == [False] * 3 + [True] * (len(texts) - 3)
     assert_clashing_columns_survive(rows)

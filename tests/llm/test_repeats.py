@@ -26,7 +26,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(data, depth):
     prefixes = [data[start : start + depth] for start in order]
     padded = [prefix.ljust(depth, b"\0") for prefix in prefixes]
     assert padded == sorted(padded)
-    assert list(common_prefixes(data, order, depth)) == [len(commonprefix(pair)) for pair in zip([b"", *prefixes], prefixes)]
+    neighbours = zip([b"", *prefixes], prefixes)
+    assert list(common_prefixes(data, order, depth)) == [len(commonprefix(pair)) for pair in neighbours]
 
 
 def test_merging_keeps_one_of_equal_keys_and_reports_all_of_them():
@@ -51,7 +52,8 @@ def assert_like_brute_force(rows: list, length: int) -> None:
 def test_odd_texts_at_the_usual_length(spark):
     passage, short = prose(1)[:400], prose(2)[:399]
     texts = [None, "", f"a{passage}b", f"c{passage}d", f"a{short}b", f"c{short}d", short, short, "x" * 400, "y" * 401]
-    texts += [f"{prose(3)} {prose(4)} {prose(3)}", f"{prose(5, 50_000)} {passage}", prose(6)[:200], prose(6)[200:], prose(6)[:500]]
+    texts += [f"{prose(3)} {prose(4)} {prose(3)}", f"{prose(5, 50_000)} {passage}"]
+    texts += [prose(6)[:200], prose(6)[200:], prose(6)[:500]]
     texts += [{"doc_id": None, "text": prose(7)}] * 2 + [{"doc_id": 2, "text": prose(8)}]
     rows = find_repeats(with_clashing_columns(documents(spark, texts), "spans")).collect()
     assert len(rows) == len(texts)

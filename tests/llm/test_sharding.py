@@ -10,6 +10,8 @@ from tests.llm.support import assert_clashing_columns_survive, documents, prose,
 from tests.support import by_key, plan_of
 from tillmart.llm.sharding import DEFAULT_SLOTS, assign_shards, lookup_table, write_shards
 
+ODD_TEXTS = [None, "", prose(1, 50_000), *[{"doc_id": None, "text": "é"}, {"doc_id": None}] * 2]
+
 
 def test_shards_get_their_share_of_the_slots():
     assert set(Counter(lookup_table(10, 1009)).values()) == {100, 101}
@@ -31,10 +33,11 @@ def test_impossible_tables_are_refused(shards, slots):
 def test_copies_from_one_source_spread_evenly_without_a_shuffle(spark):
     placed = assign_shards(spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text")), 8)
     assert not re.search("Python|Arrow|Pandas|hashpartitioning", plan_of(placed))
-    assert by_key(placed.groupBy("shard").count(), "shard", "count") == pytest.approx(dict.fromkeys(range(8), 5000), rel=0.05)
+    sizes = by_key(placed.groupBy("shard").count(), "shard", "count")
+    assert sizes == pytest.approx(dict.fromkeys(range(8), 5000), rel=0.05)
 
 
-@pytest.mark.parametrize("texts", [[], [None, "", prose(1, 50_000), *[{"doc_id": None, "text": "é"}, {"doc_id": None}] * 2]])
+@pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_odd_rows_are_placed_by_the_table_and_written_once(spark, tmp_path, texts):
     placed = assign_shards(with_clashing_columns(documents(spark, texts), "shard", "slot"), 3, slots=101)
     rows = placed.collect()

@@ -14,8 +14,9 @@ from tests.llm.support import assert_clashing_columns_survive, documents, prose,
 from tillmart.llm.tokens import Tokenizer
 from tillmart.llm.vocabulary import DEFAULT_FILE, Vocabulary
 
-FRAGMENTS = ["a", "ab", "the", " ", "\n", "\u00a0", "\x1c", "'", "'s", "'ll", "!", "=", "0", "é", "語", "😀", "<|endoftext|>"]
-tricky_texts = st.lists(st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 65, 700]))).map("".join)
+FRAGMENTS = [*"a \n \x1c'!=0é語😀", "ab", "the", "'s", "'ll", "<|endoftext|>"]
+runs = st.builds(str.__mul__, st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 2, 3, 65, 700]))
+tricky_texts = st.lists(runs).map("".join)
 
 
 @cache
@@ -56,8 +57,8 @@ def test_a_model_of_another_kind_is_refused():
 
 
 def test_long_texts_are_joined_over_several_shuffles(spark, as_if_huge):
-    texts = [None, "", "short", prose(1, 5000), "a" * 9001, "😀語" * 500, prose(2).replace(" ", ""), "x<|endoftext|>" * 99]
-    texts += [{"doc_id": None, "text": prose(3)}] * 2
+    texts = [None, "", "short", prose(1, 5000), "a" * 9001, "😀語" * 500, prose(2).replace(" ", "")]
+    texts += ["x<|endoftext|>" * 99, *[{"doc_id": None, "text": prose(3)}] * 2]
     tokenizer = Tokenizer(spark, vocabulary())
     encoded = tokenizer.encode(with_clashing_columns(documents(spark, texts), "ids"), leaf_bytes=100)
     rows = encoded.withColumn("decoded", tokenizer.decode("ids")).collect()

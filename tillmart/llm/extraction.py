@@ -33,7 +33,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     return pages.withColumn("text", batch_function(partial(_main_texts, model), "string")(text_or_empty("html")))
 
 
-def train_extractor(labelled: DataFrame, sample_pages: int = 4000, max_nodes: int = 2000, steps: int = 400) -> TreeModel:
+def train_extractor(
+    labelled: DataFrame, sample_pages: int = 4000, max_nodes: int = 2000, steps: int = 400
+) -> TreeModel:
     """Fit the model to at most ``sample_pages`` labelled pages, among those with up to ``max_nodes`` nodes."""
     parsed = labelled.select(batch_function(_nodes, "array<int>")(text_or_empty("html")).alias("nodes"), "main_blocks")
     usable = parsed.where(F.col("main_blocks").isNotNull() & (F.size("nodes") <= max_nodes * len(Node._fields)))

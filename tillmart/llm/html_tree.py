@@ -43,10 +43,10 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
-_MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?|<[!?/][^>]*+>?""",
-    re.S,
-)
+_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+_TAG = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
+_DECLARATION = r"<[!?/][^>]*+>?"
+_MARKUP = re.compile(f"{_COMMENT}|{_TAG}|{_DECLARATION}", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d++[a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)

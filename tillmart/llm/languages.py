@@ -83,7 +83,8 @@ class LanguageFilters:
             for byte, masks in enumerate(self.masks):
                 found = np.bitwise_and.reduce([masks.take(slot) for slot in slots])
                 # Counting equal masks first gives the popcounts of eight languages in one pass.
-                np.add.at(hits[:, byte], rows, np.bincount(cells | found, minlength=len(rows) << 8).reshape(-1, 256) @ bits)
+                counts = np.bincount(cells | found, minlength=len(rows) << 8).reshape(-1, 256)
+                np.add.at(hits[:, byte], rows, counts @ bits)
         observed = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(totals, 1)
         return np.maximum(observed - self.false_positive_rates, 0) / np.maximum(1 - self.false_positive_rates, 1e-9)
 

@@ -85,7 +85,8 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Hand the weights of a ``cycle`` to the sources in turn, by code point and with null last."""
     order = F.asc_nulls_last("source")
-    ranged = stored(docs.select("source").distinct().repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    sources = docs.select("source").distinct()
+    ranged = stored(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
     earlier = or_zero(F.sum("count").over(before(Window.orderBy("part"))))
     offsets = stored(ranged.groupBy("part").count().select("part", earlier.alias("earlier")))
     place = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
@@ -99,7 +100,8 @@ def _targets(lengths: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     sources = lengths.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.min(F.nullif("size", F.lit(0))).alias("shortest")
     )
-    sources = stored(joined(sources, weights, "source", "left", nulls_match=True).fillna({"weight": 0.0, "shortest": 1}))
+    sources = joined(sources, weights, "source", "left", nulls_match=True)
+    sources = stored(sources.fillna({"weight": 0.0, "shortest": 1}))
     limit, level = mix.max_copies * F.col("source_size"), 0.0
     while True:
         is_full = level * F.col("weight") >= limit
@@ -183,8 +185,8 @@ def _with_cut(sized: DataFrame, sources: DataFrame, fitting: float, mix: Mix) ->
     bins = queue.groupBy("source", "gap", "bin").agg(words).withColumn("ahead", ahead("bin"))
     last_bins = stored(bins.where("ahead <= gap AND gap < ahead + words").select("source", "bin", "ahead", "words"))
     last = _with_plan(queue, last_bins).where("bin = plan.bin").groupBy("source", "gap", "plan", "place").agg(words)
-    fits = plan.ahead + ahead("place") + fitting * F.col("words") <= F.col("gap")
-    ends = last.withColumn("fits", fits).groupBy("source", "plan.bin").agg(F.min(F.when(~F.col("fits"), F.col("place"))))
+    too_late = F.when(plan.ahead + ahead("place") + fitting * F.col("words") > F.col("gap"), F.col("place"))
+    ends = last.withColumn("too_late", too_late).groupBy("source", "plan.bin").agg(F.min("too_late"))
     found = joined(gaps, stored(ends.toDF("source", "bin", "place")), "source", "left", nulls_match=True)
     end = F.coalesce("place", (F.col("bin") + 1) / F.col("bins"), F.lit(float("inf")))
     cut = F.struct((F.col("gap") / fitting).alias("longest"), end.alias("place"))

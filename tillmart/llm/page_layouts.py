@@ -47,7 +47,8 @@ class _Site:
         for _ in range(self._random.randrange(4)):
             before, after = self._some(("sidebar", "advert", "menu"), 0.12), self._some(_BELOW[:4], 0.2)
             if self._chance(0.1):
-                middle = _element("table", _element("tr", *(_element("td", cell) for cell in (*before, middle, *after))))
+                cells = [_element("td", cell) for cell in (*before, middle, *after)]
+                middle = _element("table", _element("tr", *cells))
             else:
                 opening = self._opening(("main", "section", "div"), ("content", "page", "row", "content has-sidebar"))
                 middle = _element(opening, *before, middle, *after)
@@ -60,14 +61,17 @@ class _Site:
         tag, longest = random.choice(("p", "p", "p", "p", "div")), random.choice((4, 30, 60, 120))
         parts = [self._article_part(tag, longest) for _ in range(random.choice((1, 1, 2, 3, 5, 8, 14)))]
         if self._chance(0.2):
-            parts = [_element(self._opening(("section",), ("part",)), *parts[at : at + 3]) for at in range(0, len(parts), 3)]
+            sections = [parts[at : at + 3] for at in range(0, len(parts), 3)]
+            parts = [_element(self._opening(("section",), ("part",)), *section) for section in sections]
         for inset in self._some(_WITHIN, 0.1, marked=True):
             parts.insert(random.randint(0, len(parts)), inset)
         if self._chance(0.3):
             parts = [_element(self._opening((), ("entry-content", "text", "inner")), *parts)]
         if self._chance(0.85):
             title = self._text(random.choice(("h1", "h1", "h1", "h1", "h2")), 12, main=True, stop=0.2)
-            parts.insert(0, _element(self._opening(("header",), ("post-header",)), title) if self._chance(0.2) else title)
+            if self._chance(0.2):
+                title = _element(self._opening(("header",), ("post-header",)), title)
+            parts.insert(0, title)
         parts += self._some(("menu", "footer", "comments"), 0.15, marked=True)
         opening = self._opening(("article", "article", "main"), ("post", "story", "content", "article-body", "column"))
         return _element("" if self._named == 1 and self._chance(0.15) else opening, *parts)
@@ -104,9 +108,11 @@ class _Site:
             case "menu":
                 parts = [self._links(2)]
             case "header":
-                parts = [self._text(random.choice(("h1", "div", "p")), 3, stop=0), *prose[:1], *self._some(("menu",), 0.6)]
+                name = self._text(random.choice(("h1", "div", "p")), 3, stop=0)
+                parts = [name, *prose[:1], *self._some(("menu",), 0.6)]
             case "footer":
-                parts = [*prose, *[self._links(2)] * self._chance(0.5), self._text("p", 8, lead="© " * self._chance(0.7))]
+                links = [self._links(2)] * self._chance(0.5)
+                parts = [*prose, *links, self._text("p", 8, lead="© " * self._chance(0.7))]
             case "sidebar":
                 parts = [*heading, *prose, *[self._links(8)] * self._chance(0.7)]
             case "form":

@@ -129,14 +129,15 @@ def train_scorer(docs: DataFrame, labels: LabelModel, sample_rows: int = 8000, s
     """
     texts = bounded_sample(docs.select(text_or_empty().alias("text")).where(F.col("text").rlike(WORD)), sample_rows)
     example = batch_function(partial(_examples, labels), "indices array<short>, values array<float>, good double")
-    examples = texts.select(F.xxhash64("text").alias("draw"), example("text").alias("example")).select("draw", "example.*")
-    batches = examples.toArrow().sort_by("draw").combine_chunks().to_batches(_BATCH_ROWS)
+    examples = texts.select(F.xxhash64("text").alias("draw"), example("text").alias("example"))
+    batches = examples.select("draw", "example.*").toArrow().sort_by("draw").combine_chunks().to_batches(_BATCH_ROWS)
     intercept = np.log(labels.good_share / (1 - labels.good_share))
 
     def gradient(weights: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         rows = np.repeat(np.arange(len(batch)), batch["indices"].value_lengths())
         indices, values = (batch[name].flatten().to_numpy() for name in ("indices", "values"))
-        errors = _sigmoid(intercept + np.bincount(rows, weights[indices] * values, len(batch))) - batch["good"].to_numpy()
+        margins = intercept + np.bincount(rows, weights[indices] * values, len(batch))
+        errors = _sigmoid(margins) - batch["good"].to_numpy()
         return np.bincount(indices, errors[rows] * values, len(weights)) / _BATCH_ROWS
 
     return QualityScorer(descend(gradient, np.zeros(1 << FEATURE_BITS), batches, steps, rate=2.0), intercept)
@@ -157,7 +158,8 @@ def _votes(reader: TextReader, labellers: Sequence[Labeller], texts: pa.Array) -
     words, rates = reader.rates(texts)
     rates = rates[:, [RATES.index(labeller.rate) for labeller in labellers]]
     good_up_to, junk_from = np.array([(labeller.good_up_to, labeller.junk_from) for labeller in labellers]).T
-    return np.select([words[:, None] < _MIN_WORDS, rates <= good_up_to, rates >= junk_from], [ABSTAIN, GOOD, JUNK], ABSTAIN)
+    cases = words[:, None] < _MIN_WORDS, rates <= good_up_to, rates >= junk_from
+    return np.select(cases, (ABSTAIN, GOOD, JUNK), ABSTAIN)
 
 
 def _examples(labels: LabelModel, texts: pa.Array) -> pa.Array:

@@ -62,7 +62,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each page, by a model trained on common layouts and on pages whose markup labels them."""
     pages = read_corpus_table(spark, folder, "pages")
     model = train_extractor(labelled_layouts(spark).unionByName(labelled_by_markup(pages)))
-    return extract_main_text(pages, model).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    extracted = extract_main_text(pages, model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,10 +97,11 @@ def _require_plain_byte_level(definition: dict) -> None:
     extras = [
         definition["normalizer"],
         splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
         *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")),
     ]
-    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True) or any(extras):
+    if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         raise ValueError("only plain byte-level BPE models are supported")
     merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
     if merged != sorted(set(merged)):
