@@ -17,6 +17,9 @@ from tillmart.llm.repeats import find_repeats
 from tillmart.llm.tokens import Tokenizer
 from tillmart.llm.vocabulary import Vocabulary
 
+# Short enough for any passage of fifty words, and too long for a stock phrase or a licence line.
+PASSAGE_BYTES = 200
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, which includes documents without text or words."""
@@ -29,7 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs twice, and bring ``n_chars`` up to date.
+    """Cut out every passage of ``PASSAGE_BYTES`` that occurs twice, and bring ``n_chars`` up to date.
 
     A document that loses all its words goes. One that loses nothing stays as it is, nulls included.
     """
@@ -37,7 +40,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = F.col("row").withField("text", rest)
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length(rest).cast("long"))
-    left = find_repeats(_packed(docs)).where(~is_cut | rest.rlike(WORD))
+    left = find_repeats(_packed(docs), PASSAGE_BYTES).where(~is_cut | rest.rlike(WORD))
     return left.select(F.when(is_cut, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
