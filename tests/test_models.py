@@ -222,20 +222,23 @@ def launches_taking(spark, folder, launches: list[tuple[str, int, float]], shelv
 
     Every shelf has an old SKU that sells twenty lines a week, less what the launches take.
     """
-    start, weeks = date(2024, 4, 1), range(-12, 12)
-    skus = [(shelf, week, lambda at, week=week: 4 * (at >= week)) for shelf, week, _ in launches] + [
-        (old, -100, lambda at, old=old: 20 - sum(4 * rate for shelf, week, rate in launches if shelf == old and at >= week))
-        for old in shelves
-    ]
+    days = {week: date(2024, 4, 1) + timedelta(weeks=week) for week in range(-100, 12)}
+    skus = [(shelf, week) for shelf, week, _ in launches] + [(shelf, -100) for shelf in shelves]
+
+    def sold(shelf: str, launched: int, week: int) -> int:
+        if launched > -100:
+            return 4 * (week >= launched)
+        return round(20 - sum(4 * rate for place, since, rate in launches if place == shelf and week >= since))
+
     products = [
-        {"sku_id": sku, "catalog_line": shelf, "list_price": Decimal(100), "on_street_date": start + timedelta(weeks=week)}
-        for sku, (shelf, week, _) in enumerate(skus)
+        {"sku_id": sku, "catalog_line": shelf, "list_price": Decimal(100), "on_street_date": days[week]}
+        for sku, (shelf, week) in enumerate(skus)
     ]
     rows = [
-        line(1, None, sku, start + timedelta(weeks=week))
-        for sku, (*_, sold) in enumerate(skus)
-        for week in weeks
-        for _ in range(round(sold(week)))
+        line(1, None, sku, days[week])
+        for sku, (shelf, launched) in enumerate(skus)
+        for week in range(-12, 12)
+        for _ in range(sold(shelf, launched, week))
     ]
     found = models.launch_cannibalization(spark, write_tables(folder, order_lines=rows, products=products))
     return by_key(found, "sku_id", F.col("taken_amount") / F.col("launch_amount"))

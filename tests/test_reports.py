@@ -79,7 +79,8 @@ def test_a_recent_buyer_counts_only_in_the_weeks_that_they_have_had(report):
 
 def test_a_late_first_purchase_moves_a_buyer_to_an_earlier_month(report):
     late = line(3, 1, 1, "2024-01-10", ingest_ts=datetime(2024, 3, 1))
-    assert report(quality.first_purchase_restatement, [line(1, 1, 1, "2024-02-10"), line(2, 2, 1, "2024-02-10"), late]) == {
+    lines = [line(1, 1, 1, "2024-02-10"), line(2, 2, 1, "2024-02-10"), late]
+    assert report(quality.first_purchase_restatement, lines) == {
         (date(2024, 1, 1), 0, 0, 1, 1),
         (date(2024, 2, 1), 2, 1, 0, 1),
     }

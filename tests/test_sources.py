@@ -34,7 +34,7 @@ def test_all_faults_of_a_table_are_named(spark, odd_data):
 
 
 def test_ids_are_converted_without_losing_a_digit(spark):
-    stored = spark.sql("SELECT *, 'x' AS product_status FROM VALUES (' +007 '), ('-9223372036854775808'), (NULL) t(sku_id)")
+    stored = spark.sql("SELECT explode(array(' +007 ', '-9223372036854775808', NULL)) AS sku_id, 'x' AS product_status")
     loaded = read_table(spark, {"assortment": stored}, "assortment", convert_ids=True)
     assert [row.sku_id for row in loaded.collect()] == [7, -(2**63), None]
 

@@ -115,7 +115,8 @@ def _season(column: str) -> Column:
 def _season_error() -> Column:
     """The standard error of ``season_factor``, from the chance in both of its sums."""
     of_baseline = F.col("season_factor") ** 2 * _in_control_years(F.col("scale") ** 2 * F.col("ordinary_squares"))
-    return F.abs(ratio(F.sqrt(_in_control_years(F.col("squares")) + of_baseline), _in_control_years(_baseline("amount"))))
+    spread = F.sqrt(_in_control_years(F.col("squares")) + of_baseline)
+    return F.abs(ratio(spread, _in_control_years(_baseline("amount"))))
 
 
 def _in_control_years(value: Column) -> Column:

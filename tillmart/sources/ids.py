@@ -31,17 +31,17 @@ def with_converted_ids(table: str, rows: DataFrame) -> DataFrame:
 def id_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each id of tables as they are stored, its number of rows and of the ``spellings`` that conversion unites."""
 
-    def counted(table: str, rows: DataFrame) -> DataFrame:
+    def both_forms(name: str) -> Column:
+        spelling = F.col("stored")[name].cast("string")
+        return F.struct(F.lit(name).alias("id_column"), F.col(name).alias("id_value"), spelling.alias("spelling"))
+
+    def listed(table: str, rows: DataFrame) -> DataFrame:
         names = _id_columns(table)
         loaded = with_converted_ids(table, rows.withColumn("stored", F.struct(*names)))
-        ids = [
-            F.struct(F.lit(name).alias("id_column"), F.col(name).alias("id_value"), F.expr(f"string(stored.{name}) AS spelling"))
-            for name in names
-        ]
-        return loaded.select(F.lit(table).alias("table_name"), F.inline(F.array(*ids)))
+        return loaded.select(F.lit(table).alias("table_name"), F.inline(F.array(*map(both_forms, names))))
 
     return (
-        reduce(DataFrame.union, (counted(table, rows) for table, rows in tables.items()))
+        reduce(DataFrame.union, (listed(table, rows) for table, rows in tables.items()))
         .groupBy("table_name", "id_column", "id_value")
         .agg(F.count("*").alias("row_count"), F.count_distinct("spelling").alias("spellings"))
     )

@@ -96,7 +96,8 @@ def purchases_to_rank(lines: DataFrame, table: PublishedTable) -> DataFrame:
         history = history.withColumns({"is_earlier": is_earlier, "order_id": F.when(~is_earlier, F.col("order_id"))})
         known = known.unionByName(history.drop("since"))
     return (
-        known.groupBy("member_id", "order_id", "is_earlier", F.when(~F.col("is_earlier"), F.col("paid_ts")).alias("time"))
+        known.withColumn("time", F.when(~F.col("is_earlier"), F.col("paid_ts")))
+        .groupBy("member_id", "order_id", "is_earlier", "time")
         .agg(
             F.max("paid_ts").alias("paid_ts"),
             F.max("stored_rank").alias("stored_rank"),
