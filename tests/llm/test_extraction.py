@@ -28,6 +28,7 @@ LAYOUTS = [
     "<div id=cookieBar>{other}</div><div class='post-body'>{article}</div><div class=sidebar><p>{other}</div>",
     "<article>{article}<section id=comments><h2>Replies</h2>" + "<div><p>{other}</div>" * 40 + "</section></article>",
     "<div class=x1>{links}</div><div class=x2><div class=x3>{article}</div></div><div class=x4>&copy; 2020 Daily</div>",
+    "<div class='page with-sidebar'><div>{article}</div><div class=sidebar>{other}</div></div>",
     "<form><table><tr><td>{links}<td>{article}</table></form>",
     "<article>{article}<form><p>{other}</p><input></form><div class=ad>{other}</div></article>",
 ]

@@ -34,7 +34,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
 
 
 def train_extractor(
-    labelled: DataFrame, sample_pages: int = 4000, max_nodes: int = 2000, steps: int = 400
+    labelled: DataFrame, sample_pages: int = 4000, max_nodes: int = 2000, steps: int = 800
 ) -> TreeModel:
     """Fit the model to at most ``sample_pages`` labelled pages, among those with up to ``max_nodes`` nodes."""
     parsed = labelled.select(batch_function(_nodes, "array<int>")(text_or_empty("html")).alias("nodes"), "main_blocks")

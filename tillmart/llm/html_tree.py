@@ -49,6 +49,7 @@ _DECLARATION = r"<[!?/][^>]*+>?"
 _MARKUP = re.compile(f"{_COMMENT}|{_TAG}|{_DECLARATION}", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"(?<!\d)(?:[A-Z]?[a-z]++|[A-Z]++)(?!\d++[a-z])")
+_REMARK = re.compile(r"\b(?:has|no|with)[-_][\w-]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -216,7 +217,9 @@ def _described(tag: str, attributes: str) -> tuple[int, bool]:
     hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
     # A heading's id repeats its text, and a link's class tells where it leads.
     naming = () if tag == "a" else ("class", "role") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
-    words = {word.lower() for name in naming for word in _NAME_WORD.findall(values.get(name, ""))}
+    # A name such as "has-sidebar" tells what an element holds, not what it is.
+    names = _REMARK.sub("", " ".join(values.get(name, "") for name in naming))
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
     if role == FURNITURE or not words:
         return role, hidden
     if words & FURNITURE_WORDS:

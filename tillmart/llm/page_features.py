@@ -6,10 +6,9 @@ from tillmart.llm.arrays import bounds_of
 from tillmart.llm.html_tree import BLOCK_TAGS, FURNITURE, LANDMARK, NAMED_BOTH, NAMED_FURNITURE, TEXT, Node
 from tillmart.llm.tree_model import BOILERPLATE, CONTENT, WRAPPER, Evidence, Forest
 
-# Each family of features has this many numbers to itself, once for nodes in furniture and once for the
-# others: fluent prose speaks for content, but hardly so in a section of comments.
-_FAMILIES, _FAMILY_SIZE = 12, 512
-FEATURES, KINDS = 2 * _FAMILIES * _FAMILY_SIZE, TEXT + 1
+# Each family of features has this many numbers to itself.
+_FAMILIES, _FAMILY_SIZE = 14, 512
+FEATURES, KINDS = _FAMILIES * _FAMILY_SIZE, TEXT + 1
 
 # Where a node stands to the marked nodes of its page.
 _NONE_MARKED, _WITHIN, _AROUND, _BEFORE, _AFTER, _MARKED = range(6)
@@ -43,6 +42,9 @@ class PageSet:
         headline = self._relation(self._is_element("h1") & ~in_furniture)
         landmark = self._relation((nodes.role == LANDMARK) & ~in_furniture)
         densest = self._relation(self._densest(in_furniture))
+        passed = np.cumsum(is_block) - is_block
+        passed -= passed[self._root]
+        edges = 2 * (passed == 0) + (passed + blocks == blocks[self._root])
         tag = nodes.tag + is_block * len(BLOCK_TAGS)
         families = (
             tag,
@@ -57,9 +59,12 @@ class PageSet:
             is_block * 16 + np.minimum(np.frexp(chars // np.maximum(blocks, 1))[1], 9),
             is_block * 4 + finished,
             (share * 2 + (copyrights > 0)) * 2 + (controls > 0),
+            (is_block * 2 + (copyrights == blocks)) * 5 + links,
+            (is_block * 2 + (copyrights > 0)) * 4 + edges,
         )
-        features = np.stack(families, axis=1) + _FAMILY_SIZE * np.arange(_FAMILIES)
-        return Evidence(forest, 2 * features + in_furniture[:, None], nodes.role)
+        # Fluent prose speaks for content, but not in a section of comments. There, only the role counts.
+        values = np.where(in_furniture, _FAMILY_SIZE - 1 - nodes.role, np.stack(families)).T
+        return Evidence(forest, values + _FAMILY_SIZE * np.arange(_FAMILIES), nodes.role)
 
     def states(self, main_blocks: np.ndarray) -> np.ndarray:
         """The state of every node, where the article is the lowest element that holds all the main blocks."""
@@ -87,8 +92,8 @@ class PageSet:
         roles, forest = self._nodes.role, self._forest
         blocks = forest.subtree_sums(self.is_block)
         has_headline = forest.subtree_sums(self._is_element("h1") | self._is_element("main")) > 0
-        may_frame = (roles == NAMED_BOTH) | self._is_element("form")
-        is_frame = may_frame & (has_headline | (blocks == blocks[self._root]))
+        holds_all, may_frame = blocks == blocks[self._root], (roles == NAMED_BOTH) | self._is_element("form")
+        is_frame = np.where(may_frame, has_headline | holds_all, has_headline & holds_all)
         return forest.at_or_below(np.isin(roles, _FURNITURE_ROLES) & ~is_frame)
 
     def _densest(self, in_furniture: np.ndarray) -> np.ndarray:

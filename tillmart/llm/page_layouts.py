@@ -50,18 +50,21 @@ class _Site:
                 cells = [_element("td", cell) for cell in (*before, middle, *after)]
                 middle = _element("table", _element("tr", *cells))
             else:
-                opening = self._opening(("main", "section", "div"), ("content", "page", "row", "content has-sidebar"))
+                opening = self._opening(("main", "section", "div"), ("content", "page", "row", "content-sidebar"))
                 middle = _element(opening, *before, middle, *after)
         fullness = self._random.choice((0, 0.3, 0.6, 0.6, 0.9))
-        frame = self._random.choice(("", "", "", "", "div", "div", "form"))
+        frame = self._random.choice(("", "", "", "", "div", "div", "form", "div class=nav-closed"))
         return _element(frame, *self._some(_ABOVE, fullness), middle, *self._some(_BELOW, fullness * 0.7))
 
     def _article(self) -> Fragment:
         random = self._random
         tag, longest = random.choice(("p", "p", "p", "p", "div")), random.choice((4, 30, 60, 120))
         parts = [self._article_part(tag, longest) for _ in range(random.choice((1, 1, 2, 3, 5, 8, 14)))]
-        if self._chance(0.2):
-            sections = [parts[at : at + 3] for at in range(0, len(parts), 3)]
+        if self._chance(0.08):
+            parts = [_element("div", ("<br>".join(f"{self._words(longest)}." for _ in parts), [True]))]
+        elif self._chance(0.25):
+            size = random.choice((1, 3))
+            sections = [parts[at : at + size] for at in range(0, len(parts), size)]
             parts = [_element(self._opening(("section",), ("part",)), *section) for section in sections]
         for inset in self._some(_WITHIN, 0.1, marked=True):
             parts.insert(random.randint(0, len(parts)), inset)
@@ -74,7 +77,7 @@ class _Site:
             parts.insert(0, title)
         parts += self._some(("menu", "footer", "comments"), 0.15, marked=True)
         opening = self._opening(("article", "article", "main"), ("post", "story", "content", "article-body", "column"))
-        return _element("" if self._named == 1 and self._chance(0.15) else opening, *parts)
+        return _element("" if self._chance(0.12) else opening, *parts)
 
     def _article_part(self, tag: str, longest: int) -> Fragment:
         def several(child: str, words: int) -> list[Fragment]:
@@ -102,6 +105,10 @@ class _Site:
         if kind in ("advert", "notice", "footer") and self._chance(0.5):
             opening = opening.replace("div", "p") if marked and self._chance(0.3) else opening
             return self._text(opening, random.choice((12, 40)), lead="© " * (kind == "footer" and self._chance(0.7)))
+        if kind == "header" and self._chance(0.3):
+            return self._text(opening, 5, stop=0)
+        if kind == "menu" and self._chance(0.3):
+            return self._links(2, opening)
         heading = [self._text(random.choice(("h2", "h3", "h4")), 3, stop=0)] * self._chance(0.6)
         prose = [self._text("p", random.choice((12, 60))) for _ in range(random.choice((0, 1, 1, 3)))]
         match kind:
@@ -129,10 +136,10 @@ class _Site:
         author = [self._text("div", 3, stop=0)] * self._chance(0.7)
         return _element(opening, *author, *(self._text("p", longest) for _ in range(self._random.choice((1, 1, 2)))))
 
-    def _links(self, longest: int) -> Fragment:
+    def _links(self, longest: int, row: str = "") -> Fragment:
         links = [f"<a href=/>{self._words(longest)}</a>" for _ in range(self._random.randint(2, 8))]
-        if self._chance(0.3):
-            return _element("div", (" | ".join(links), [False]))
+        if row or self._chance(0.3):
+            return _element(row or "div", (" | ".join(links), [False]))
         return _element("ul", *(_element("li", (link, [False])) for link in links))
 
     def _text(self, opening: str, longest: int, main: bool = False, stop: float = 0.85, lead: str = "") -> Fragment:
