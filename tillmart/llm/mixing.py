@@ -88,7 +88,7 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = docs.select("source").distinct()
     ranged = stored(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
     earlier = or_zero(F.sum("count").over(before(Window.orderBy("part"))))
-    offsets = stored(ranged.groupBy("part").count().select("part", earlier.alias("earlier")))
+    offsets = ranged.groupBy("part").count().select("part", earlier.alias("earlier"))
     place = F.col("earlier") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
     weight = F.lit([float(each) for each in cycle])[place % len(cycle)]
     return joined(ranged, offsets, "part").select("source", weight.alias("weight"))
@@ -96,12 +96,11 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 def _targets(lengths: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until they, or the sources' limits, add up to the mix."""
-    weights = stored(weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight")))
+    weights = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     sources = lengths.groupBy("source").agg(
         F.sum("words").alias("source_size"), F.min(F.nullif("size", F.lit(0))).alias("shortest")
     )
-    sources = joined(sources, weights, "source", "left", nulls_match=True)
-    sources = stored(sources.fillna({"weight": 0.0, "shortest": 1}))
+    sources = stored(_side_by_side(sources, weights).fillna({"weight": 0.0, "shortest": 1}))
     limit, level = mix.max_copies * F.col("source_size"), 0.0
     while True:
         is_full = level * F.col("weight") >= limit
@@ -168,9 +167,12 @@ def _with_cut(sized: DataFrame, sources: DataFrame, fitting: float, mix: Mix) ->
     """
     plan, size = F.col("plan"), F.col("size")
     copies, rate = _copies(plan, size, F.col("draw"), mix), mix.rate(plan, size)
-    totals = _with_plan(sized, sources).groupBy("source").agg(F.sum(copies * size), F.ceil(F.sqrt(F.count("*"))))
-    gaps = joined(sources, stored(totals.toDF("source", "taken", "bins")), "source", nulls_match=True)
-    gaps = stored(gaps.withColumn("gap", F.col("target") - F.col("taken")))
+    gaps = stored(
+        _with_plan(sized, sources)
+        .groupBy("source", "plan")
+        .agg(F.sum(copies * size).alias("taken"), F.ceil(F.sqrt(F.count("*"))).alias("bins"))
+        .select("source", "plan.*", "bins", (plan.target - F.col("taken")).alias("gap"))
+    )
     place = _place(rate, F.col("draw"))
     queue = (
         _with_plan(sized, gaps)
@@ -187,7 +189,7 @@ def _with_cut(sized: DataFrame, sources: DataFrame, fitting: float, mix: Mix) ->
     last = _with_plan(queue, last_bins).where("bin = plan.bin").groupBy("source", "gap", "plan", "place").agg(words)
     too_late = F.when(plan.ahead + ahead("place") + fitting * F.col("words") > F.col("gap"), F.col("place"))
     ends = last.withColumn("too_late", too_late).groupBy("source", "plan.bin").agg(F.min("too_late"))
-    found = joined(gaps, stored(ends.toDF("source", "bin", "place")), "source", "left", nulls_match=True)
+    found = _side_by_side(gaps, ends.toDF("source", "bin", "place"))
     end = F.coalesce("place", (F.col("bin") + 1) / F.col("bins"), F.lit(float("inf")))
     cut = F.struct((F.col("gap") / fitting).alias("longest"), end.alias("place"))
     return stored(found.withColumn("cuts", F.array_append("cuts", cut)).select(*sources.columns))
@@ -209,6 +211,12 @@ def _with_plan(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return with_match(rows, F.col("source"), sources, lambda source: {"plan": source})
 
 
+def _side_by_side(sources: DataFrame, more: DataFrame) -> DataFrame:
+    """Join two tables with one row per source, which therefore have no hot key."""
+    same = F.col("source").eqNullSafe(F.col("other"))
+    return sources.join(more.withColumnRenamed("source", "other"), same, "left").drop("other")
+
+
 def _exact_sum(value: Column) -> Column:
     """A sum that, unlike one of doubles, is the same in any order."""
     return F.sum(value.cast("decimal(38, 10)")).cast("double")
