@@ -23,6 +23,7 @@ from xxhash import xxh3_64_intdigest
 from tillmart.llm.arrays import bounds_of, gram_hashes, list_array, mixed, packs, run_starts, struct_array, values_of
 from tillmart.llm.frames import batch_function, joined, stored, text_digest, text_or_empty, with_match
 from tillmart.scaling.graphs import connected_components
+from tillmart.scaling.skew import Skew, salted_join
 
 # A pair is dropped if its signatures fall this many standard deviations short of the threshold.
 _SIGNATURE_MARGIN = 5
@@ -86,9 +87,13 @@ class MinHash:
         minima, chance = self.bands * self.band_rows, 1 - self.percent / 100
         return F.expr(differing) <= floor(minima * chance + _SIGNATURE_MARGIN * sqrt(minima * chance * (1 - chance)))
 
+    def first_shared_band(self, left: str, right: str) -> Column:
+        cases = " ".join(f"WHEN {left}[{band}] = {right}[{band}] THEN {band}" for band in range(self.bands))
+        return F.expr(f"CASE {cases} END")
+
     def enough(self, shared, size, other_size):
         """Whether so many shared shingles link sets of these sizes. Takes numbers or columns."""
-        return 100 * shared >= self.percent * (size + other_size - shared)
+        return (100 + self.percent) * shared >= self.percent * (size + other_size)
 
     @property
     def _field_bits(self) -> int:
@@ -142,7 +147,7 @@ def _groups_of_texts(docs: DataFrame, method: MinHash) -> DataFrame:
         .select(F.monotonically_increasing_id().alias("node"), "digest", "first_id", "sketch.*")
     )
     members = _bucket_members(nodes)
-    candidates = stored(joined(nodes, stored(members.select("node").distinct()), "node", "left_semi"))
+    candidates = stored(joined(nodes, members.select("node").distinct(), "node", "left_semi"))
     texts = joined(rows, candidates.select("digest", "node", "first_id"), "digest").where("doc_id <=> first_id")
     texts = stored(texts.select("node", "text").dropDuplicates(["node"]))
     signatures = candidates.select("node", "signature")
@@ -157,7 +162,7 @@ def _groups_of_texts(docs: DataFrame, method: MinHash) -> DataFrame:
 
     grouped = _with_group(nodes, groups)
     first_ids = joined(nodes, groups, "node").groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = joined(grouped, stored(first_ids), "group", "left")
+    named = joined(grouped, first_ids, "group", "left")
     return stored(named.select("digest", "size", "group", F.coalesce("component_id", "first_id").alias("component_id")))
 
 
@@ -168,7 +173,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     closest to their original, and so to most of the others.
     """
     bands = nodes.select("node", "size", F.posexplode("signature").alias("band", "minima"))
-    placed = bands.select(F.xxhash64("band", "minima").alias("bucket"), "node", "size")
+    placed = bands.select(F.xxhash64("band", "minima").alias("bucket"), "band", "node", "size")
     shared = stored(placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
     company = F.sum("members").over(Window.partitionBy("node"))
     members = stored(joined(placed, shared, "bucket").withColumn("company", company))
@@ -179,61 +184,77 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 def _remaining_pairs(
     members: DataFrame, groups: DataFrame, signatures: DataFrame, texts: DataFrame, method: MinHash
 ) -> DataFrame:
-    """Pairs of a bucket, in different groups and not yet compared, whose signatures agree.
+    """Pairs of a bucket, in different groups and not yet compared, that may be linked.
 
     One text of any such pair is an outsider to the leader's group. Blocks of outsiders meet blocks of
-    members in separate tasks, so a bucket without outsiders costs nothing, whatever its size.
+    members in separate tasks, so a bucket without outsiders costs nothing, whatever its size. A pair is
+    looked at in its first bucket only. In a crowded one its sets are compared on the spot, and one link
+    is kept for any two groups.
     """
     followers = _with_group(members.where("members > 2 AND node <> leader"), groups)
     followers = joined(followers, groups.toDF("leader", "home"), "leader", "left")
     followers = stored(followers.withColumn("outsider", F.col("group") != F.coalesce("home", "leader")))
-    unsettled = stored(followers.where("outsider").select("bucket").distinct())
-    followers = _without_hopeless(joined(followers, unsettled, "bucket", "left_semi"), texts, method)
-    grids = followers.groupBy("bucket").agg(
+    unsettled = joined(followers, followers.where("outsider").select("bucket").distinct(), "bucket", "left_semi")
+    is_crowded = F.col("members") > method.crowd
+    crowded = stored(unsettled.where(is_crowded))
+    crossing = _crossing_shingles(crowded, texts, method)
+    hopeful = stored(unsettled.where(~is_crowded).unionByName(_hopeful(crowded, crossing, method)))
+    grids = hopeful.groupBy("bucket").agg(
         F.ceil(F.count_if("outsider") / method.block).alias("rows"),
         F.ceil(F.count("*") / method.block).alias("columns"),
     )
-    placed = joined(joined(followers, stored(grids.where("rows > 0")), "bucket"), signatures, "node")
+    placed = joined(hopeful, grids.where("rows > 0"), "bucket")
+    placed = _with_bulk(placed, signatures.join(crossing.hint("merge"), "node", "left"), "node", hopeful)
 
     def side(chosen: DataFrame, name: str, own: str, other: str) -> DataFrame:
         return chosen.select(
             "bucket",
+            "band",
             F.pmod(F.xxhash64("node"), F.col(own)).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
             F.col("node").alias(name),
-            F.col("group").alias(f"group_{name}"),
-            F.col("signature").alias(f"of_{name}"),
+            *(F.col(column).alias(f"{column}_{name}") for column in ("group", "size", "signature")),
+            F.when(is_crowded, F.col("shingles")).alias(f"shingles_{name}"),
         )
 
+    shared = F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long")
+    may_link = (
+        F.when(F.col("group_a") == F.col("group_b"), False)
+        .when(method.first_shared_band("signature_a", "signature_b") != F.col("band"), False)
+        .when(~method.signatures_agree("signature_a", "signature_b"), False)
+        .otherwise(F.col("shingles_a").isNull() | method.enough(shared, F.col("size_a"), F.col("size_b")))
+    )
     return (
         side(placed.where("outsider"), "a", "rows", "columns")
-        .join(side(placed, "b", "columns", "rows").hint("merge"), ["bucket", "rows", "columns"])
-        .where((F.col("group_a") != F.col("group_b")) & method.signatures_agree("of_a", "of_b"))
+        .join(side(placed, "b", "columns", "rows").hint("merge"), ["bucket", "band", "rows", "columns"])
+        .where(may_link)
+        .groupBy("group_a", "group_b", F.when(F.col("shingles_a").isNull(), F.struct("a", "b")))
+        .agg(F.first("a").alias("a"), F.first("b").alias("b"))
     )
 
 
-def _without_hopeless(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """Leave out the members of crowded buckets that provably have no link to another group there.
-
-    A passage that many texts quote fills buckets with texts that are otherwise unlike. A text shares
-    with any one text of another group at most the shingles that it shares with all of them together.
-    """
-    is_crowded = F.col("members") > method.crowd
-    crowded = stored(members.where(is_crowded))
-    if crowded.isEmpty():
-        return members
+def _crossing_shingles(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The ``shingles`` of each member that a member of another group has too. No others can be shared with one."""
     shingles = batch_function(partial(_shingle_sets, method), "array<long>")
-    sets = joined(texts, stored(crowded.select("node", "group").distinct()), "node")
+    sets = joined(texts, members.select("node", "group").distinct(), "node")
     sets = stored(sets.select("node", "group", shingles("text").alias("shingles")))
     found = sets.select("node", "group", F.explode("shingles").alias("shingle"))
     crossing = found.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crosses")).where("crosses")
     shared = joined(found, stored(crossing.select("shingle")), "shingle", "left_semi")
-    shared = stored(shared.groupBy("node").agg(F.count("*").alias("shared")))
-    hopeful = joined(crowded, shared, "node").where(method.enough(F.col("shared"), F.col("size"), F.col("shared")))
-    smallest = stored(hopeful.groupBy("bucket").agg(F.min("size").alias("smallest")))
-    hopeful = joined(hopeful, smallest, "bucket")
-    hopeful = hopeful.where(method.enough(F.col("shared"), F.col("size"), F.col("smallest")))
-    return stored(members.where(~is_crowded).unionByName(hopeful.drop("shared", "smallest")))
+    return stored(shared.groupBy("node").agg(F.collect_list("shingle").alias("shingles")))
+
+
+def _hopeful(members: DataFrame, crossing: DataFrame, method: MinHash) -> DataFrame:
+    """Leave out the members that provably have no link to another group in their bucket.
+
+    A passage that many texts quote fills buckets with texts that are otherwise unlike. A text shares
+    with any one text of another group at most the shingles that it shares with all of them together.
+    """
+    shared, size = F.col("shared"), F.col("size")
+    hopeful = joined(members, crossing.select("node", F.size("shingles").cast("long").alias("shared")), "node")
+    hopeful = hopeful.where(method.enough(shared, size, shared))
+    hopeful = joined(hopeful, hopeful.groupBy("bucket").agg(F.min("size").alias("smallest")), "bucket")
+    return hopeful.where(method.enough(shared, size, F.col("smallest"))).drop("shared", "smallest")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
@@ -245,7 +266,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame
 
 def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Give each pair the values ``of_a`` and ``of_b`` of its nodes."""
-    return joined(joined(pairs, values.toDF("b", "of_b"), "b"), values.toDF("a", "of_a"), "a")
+    return _with_bulk(_with_bulk(pairs, values.toDF("b", "of_b"), "b", pairs), values.toDF("a", "of_a"), "a", pairs)
+
+
+def _with_bulk(rows: DataFrame, values: DataFrame, on: str, keys: DataFrame) -> DataFrame:
+    """Join texts, sets or signatures by a salted shuffle. ``keys`` is a stored table that shows which are hot."""
+    return salted_join(rows, values.hint("merge"), Skew(keys).of(on), "inner")
 
 
 def _components(links: DataFrame) -> DataFrame:
