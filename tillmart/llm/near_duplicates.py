@@ -20,7 +20,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tillmart.llm.arrays import bounds_of, gram_hashes, list_array, mixed, packs, run_starts, struct_array, values_of
+from tillmart.llm.arrays import (
+    bounds_of,
+    gram_hashes,
+    list_array,
+    list_parts,
+    mixed,
+    packs,
+    run_starts,
+    struct_array,
+    values_of,
+)
 from tillmart.llm.frames import batch_function, joined, stored, text_digest, text_or_empty, with_match
 from tillmart.scaling.graphs import connected_components
 from tillmart.scaling.skew import Skew, salted_join
@@ -204,7 +214,7 @@ def _remaining_pairs(
         F.ceil(F.count("*") / method.block).alias("columns"),
     )
     placed = joined(hopeful, grids.where("rows > 0"), "bucket")
-    placed = _with_bulk(placed, signatures.join(crossing.hint("merge"), "node", "left"), "node", hopeful)
+    placed = stored(_with_bulk(placed, signatures.join(crossing.hint("merge"), "node", "left"), "node", hopeful))
 
     def side(chosen: DataFrame, name: str, own: str, other: str) -> DataFrame:
         return chosen.select(
@@ -234,14 +244,28 @@ def _remaining_pairs(
 
 
 def _crossing_shingles(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
-    """The ``shingles`` of each member that a member of another group has too. No others can be shared with one."""
-    shingles = batch_function(partial(_shingle_sets, method), "array<long>")
-    sets = joined(texts, members.select("node", "group").distinct(), "node")
-    sets = stored(sets.select("node", "group", shingles("text").alias("shingles")))
-    found = sets.select("node", "group", F.explode("shingles").alias("shingle"))
-    crossing = found.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("crosses")).where("crosses")
-    shared = joined(found, stored(crossing.select("shingle")), "shingle", "left_semi")
-    return stored(shared.groupBy("node").agg(F.collect_list("shingle").alias("shingles")))
+    """The ``shingles`` of each member that a member of another group has too. No others can be shared with one.
+
+    Texts are dealt into packs, and each pack asks about a shingle once, however many of its texts have it.
+    """
+    nodes = members.select("node", "group", "size").distinct()
+    count = (nodes.agg(F.sum("size")).first()[0] or 0) // _SHINGLES_PER_PACK + 1
+    ranges = batch_function(partial(_group_ranges, method), "array<struct<shingle: long, low: long, high: long>>")
+    packed = stored(
+        joined(texts, nodes, "node")
+        .groupBy(F.pmod(F.xxhash64("node"), F.lit(count)).alias("pack"))
+        .agg(F.collect_list(F.struct("node", "group", "text")).alias("held"))
+        .withColumn("seen", ranges("held.text", "held.group"))
+    )
+    seen = packed.select("pack", F.inline("seen"))
+    crossing = seen.groupBy("shingle").agg((F.min("low") < F.max("high")).alias("crosses")).where("crosses")
+    answers = joined(seen, stored(crossing.select("shingle")), "shingle", "left_semi")
+    narrowed = batch_function(partial(_narrowed_sets, method), "array<array<long>>")
+    return stored(
+        packed.join(answers.groupBy("pack").agg(F.collect_list("shingle").alias("crossing")).hint("merge"), "pack")
+        .select("held.node", narrowed("held.text", "crossing").alias("shingles"))
+        .select(F.inline(F.arrays_zip("node", "shingles")))
+    )
 
 
 def _hopeful(members: DataFrame, crossing: DataFrame, method: MinHash) -> DataFrame:
@@ -290,8 +314,26 @@ def _sketches(method: MinHash, texts: pa.Array) -> pa.Array:
     return struct_array(size=np.array(sizes, np.int64), signature=list_array(signatures, np.int64))
 
 
-def _shingle_sets(method: MinHash, texts: pa.Array) -> pa.Array:
-    return list_array([method.shingles(text).view(np.int64) for text in values_of(texts)], np.int64)
+def _group_ranges(method: MinHash, texts: pa.Array, groups: pa.Array) -> pa.Array:
+    """For each pack, its distinct shingles with the lowest and the highest group that has them."""
+    found = []
+    for held, labels in zip(texts, list_parts(groups)):
+        sets = [method.shingles(text).view(np.int64) for text in held.as_py()]
+        shingles, owners = np.concatenate(sets), np.repeat(labels, [len(each) for each in sets])
+        order = np.lexsort((owners, shingles))
+        starts = run_starts(shingles[order])
+        firsts, lasts = order[starts], order[np.append(starts[1:], len(order)) - 1]
+        found.append(struct_array(shingle=shingles[firsts], low=owners[firsts], high=owners[lasts]))
+    return pa.ListArray.from_arrays(bounds_of([len(each) for each in found]), pa.concat_arrays(found))
+
+
+def _narrowed_sets(method: MinHash, texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """For each pack, the shingles of each of its texts that are ``wanted``."""
+    narrowed = [
+        [np.intersect1d(method.shingles(text).view(np.int64), chosen, assume_unique=True) for text in held]
+        for held, chosen in zip(values_of(texts), list_parts(wanted))
+    ]
+    return pa.array(narrowed, pa.list_(pa.list_(pa.int64())))
 
 
 def _similar(method: MinHash, ours: pa.Array, theirs: pa.Array) -> pa.Array:
