@@ -21,9 +21,9 @@ def launch_cannibalization(
 
     A shelf is a catalog line and price band, and its older SKUs were on sale for all ``weeks``
     before the launch. They would have faded anyway, so they are expected to move like equally old
-    SKUs on shelves that had no launch in the weeks before or after. What they fall short of that was
-    taken by all the shelf's newer SKUs together, so it is set against what all of those gained, and
-    each launch bears that rate.
+    SKUs on shelves that had no launch in the weeks before or after, or like all SKUs there if none is
+    that old. What they fall short of that was taken by all the shelf's newer SKUs together, so it is
+    set against what all of those gained, and each launch bears that rate.
 
     ``taken_amount`` is negative where the older SKUs did better than expected, which keeps sums of
     it unbiased; ``taken_error`` is one standard error; ``cannibalization_rate`` is the part of
