@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 
 from tests.llm.support import with_clashing_columns
 from tests.support import sample_data
-from tillmart.llm.neighbours import build_index, measured_recall, nearest_neighbours
+from tillmart.llm.neighbours import _cell_count, build_index, measured_recall, nearest_neighbours
 from tillmart.llm.queries import read_corpus_table
-from tillmart.llm.stable_hashes import perturbation_sets, tuned_tables
+from tillmart.llm.stable_hashes import perturbation_sets
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -18,6 +18,12 @@ def embeddings(spark, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(EMBEDDINGS.names, row)) for row in rows], EMBEDDINGS))
 
 
+def clustered(clusters: int, members: int) -> np.ndarray:
+    random = np.random.default_rng(0)
+    centres = np.tile(random.standard_normal((clusters, 32)), (members, 1))
+    return centres + 0.2 * random.standard_normal(centres.shape)
+
+
 def test_recall_over_several_shards_with_exact_scores(spark):
     table = read_corpus_table(spark, sample_data("sf0.1"), "embeddings")
     index, queries = build_index(table), table.where("vec_id % 4 = 0")
@@ -32,14 +38,43 @@ def test_recall_over_several_shards_with_exact_scores(spark):
     assert measured_recall(index, queries) >= 0.95
 
 
-def test_probes_look_at_a_small_part_of_clustered_data():
-    random = np.random.default_rng(0)
-    vectors = np.tile(random.standard_normal((200, 32)), (20, 1)) + 0.2 * random.standard_normal((4000, 32))
-    hashing = tuned_tables(vectors, k=5, recall=0.98, tables=24, hashes=12, max_probes=256, seed=0)
+def test_probes_look_at_a_small_part_of_clustered_data(spark):
+    vectors = clustered(clusters=200, members=20)
+    hashing = build_index(embeddings(spark, list(enumerate(vectors)))).hashing
     buckets = hashing.buckets(vectors)
     assert np.mean([np.isin(buckets, probes).any(axis=1).mean() for probes in hashing.probes(vectors[-20:])]) < 0.02
 
 
+def test_candidates_do_not_grow_with_the_table(spark):
+    def candidates(vectors: np.ndarray) -> float:
+        hashing = build_index(embeddings(spark, list(enumerate(vectors)))).hashing
+        buckets = hashing.buckets(vectors)
+        return np.mean([np.isin(buckets, probes).any(axis=1).sum() for probes in hashing.probes(vectors[:5])])
+
+    vectors = np.random.default_rng(0).standard_normal((60_000, 5))
+    assert candidates(vectors) < 2 * candidates(vectors[:10_000])
+
+
+def test_many_queries_are_routed_by_bucket_and_find_the_same(spark):
+    """Shards of 20 rows stand in for a large table, and split the bucket of the 60 vectors that nearly agree."""
+    vectors = clustered(clusters=100, members=12)
+    vectors[:60] = vectors[0] + 1e-3 * vectors[60:120]
+    table = embeddings(spark, list(enumerate(vectors)))
+    index = build_index(table, tables=4, hashes=6, max_probes=4)
+    assert _cell_count(1200, 1200, index.hashing, 20) > 1 == _cell_count(1200, 1200, index.hashing, 1 << 15)
+    routed = sorted(nearest_neighbours(index, table, shard_values=32 * 20).collect())
+    together = sorted(nearest_neighbours(index, table).collect())
+    assert [row[:3] for row in routed] == [row[:3] for row in together] and len(routed) == 5 * len(vectors)
+    assert [row.score for row in routed] == pytest.approx([row.score for row in together], abs=1e-12)
+
+
+def test_of_many_copies_the_smallest_ids_are_found(spark, as_if_huge):
+    rows = [*((number, [3.0, 4.0]) for number in range(300, 0, -1)), *[(2, [3.0, 4.0])] * 50, (0, [4.0, 3.0])]
+    table = embeddings(spark, rows)
+    found = sorted(nearest_neighbours(build_index(table), table.where("vec_id IN (0, 2, 300)")).collect())
+    assert [row.vec_id for row in found] == [1, 2, 3, 4, 5, 1, 3, 4, 5, 6, 1, 2, 3, 4, 5]
+
+
 def test_probes_start_at_home_and_cross_the_nearest_borders_first():
     sets = [tuple(np.flatnonzero(probe)) for probe in perturbation_sets(hashes=3, count=100)]
     assert sets[:4] == [(), (0,), (1,), (0, 1)]

@@ -1,12 +1,15 @@
 """Nearest neighbours by cosine, through multiprobe p-stable hashing.
 
-Rows are dealt by id into shards of bounded size, each with its own share of every hash table, so a
-bucket that holds a third of all rows is spread like any other. Queries visit the shards in blocks.
+The buckets of all tables are dealt into cells, and rows and queries meet in the cells of their buckets.
+A cell's rows are cut into shards and its queries into blocks, both of bounded size, so a bucket that
+holds a third of all rows is spread like any other. While there are too few queries to repay a copy of
+the rows for each table, all buckets lie in one cell. The number of cells never changes the result.
+
 Vectors that are null or zero, that hold a null or non-finite component, whose length is not the
 index's, or whose id is null take no part, as rows or as queries.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -14,16 +17,19 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tillmart.llm.arrays import list_array, ranges, run_starts
+from tillmart.llm.arrays import list_array, list_parts, ranges, run_starts
 from tillmart.llm.frames import batch_function, bounded_sample, joined, stored
-from tillmart.llm.stable_hashes import HashTables, rescaled, tuned_tables
+from tillmart.llm.stable_hashes import HashTables, random_tables, rescaled, tuned, unit
 
 # A task hashes this many vectors at a time.
 _VECTORS_PER_STEP = 256
 
+# Vectors with a larger cosine point the same way, but for rounding.
+_SAME_DIRECTION = 1 - 1e-12
+
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -45,22 +51,24 @@ def build_index(
     tables: int = 24,
     hashes: int = 12,
     max_probes: int = 256,
-    sample_rows: int = 10_000,
+    trial_queries: int = 256,
     seed: int = 0,
 ) -> VectorIndex:
     """Index all rows of ``vec_id`` and ``embedding`` that have the most common length.
 
-    The slot width and the number of probes are tuned on at most ``sample_rows`` distinct vectors, to
-    find the share ``recall`` of the ``k`` nearest.
+    At most ``trial_queries`` distinct vectors are first compared with all rows. The slot width and the
+    number of probes are tuned to find the share ``recall`` of their ``k`` nearest, so slots narrow as a
+    table grows denser.
     """
     if not 0 < recall <= 1:
         raise ValueError("recall must lie above 0 and at most at 1")
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
     dimension, _ = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
     rows = _usable(vectors).where(F.size("embedding") == dimension)
-    sample = bounded_sample(rows.select("embedding"), sample_rows).withColumn("draw", F.xxhash64("embedding"))
-    sample = _matrix(sample.toArrow().sort_by("draw")["embedding"], dimension, np.float64)
-    hashing = tuned_tables(sample, k, recall, tables, hashes, max_probes, seed)
+    trials = bounded_sample(rows.select("embedding"), trial_queries).withColumn("draw", F.xxhash64("embedding"))
+    trials = _matrix(trials.toArrow().sort_by("draw")["embedding"], dimension)
+    untuned = random_tables(dimension, tables, hashes, max_probes, seed)
+    hashing = tuned(untuned, trials, *_true_neighbours(rows, trials, k), recall)
     buckets = batch_function(partial(_buckets, hashing), "array<long>")
     return VectorIndex(stored(rows.withColumn("buckets", buckets("embedding"))), hashing)
 
@@ -76,16 +84,13 @@ def nearest_neighbours(
     ``exact`` is set. A shard of rows and a block of queries hold about ``shard_values`` components each.
     """
     queries = stored(_usable(queries).where(F.size("embedding") == index.dimension).distinct())
-    rows_per_shard = ceil(shard_values / index.dimension)
-    found = _search(index.rows, queries, None if exact else index.hashing, k, rows_per_shard)
+    search = partial(_search, _without_spare_copies(index.rows, k), k=k, part_rows=ceil(shard_values / index.dimension))
     if exact:
-        return found
-    found = stored(found)
+        return search(queries, None)
+    found = stored(search(queries, index.hashing))
     served = found.where(F.col("rank") == k).select("query_id")
     rest = stored(joined(queries, served.toDF("vec_id"), "vec_id", "left_anti"))
-    if rest.isEmpty():
-        return found
-    return joined(found, served, "query_id", "left_semi").union(_search(index.rows, rest, None, k, rows_per_shard))
+    return found if rest.isEmpty() else joined(found, served, "query_id", "left_semi").union(search(rest, None))
 
 
 def measured_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
@@ -103,20 +108,75 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
 
 
-def _search(rows: DataFrame, queries: DataFrame, hashing: HashTables | None, k: int, rows_per_shard: int) -> DataFrame:
-    parts = {name: max(ceil(side.count() / rows_per_shard), 1) for name, side in (("shard", rows), ("block", queries))}
+def _true_neighbours(rows: DataFrame, trials: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each trial's ``k`` nearest vectors and, for each of them, the trial's number. Takes one scan of the rows.
 
-    def dealt(side: DataFrame, own: str, other: str):
-        part = F.pmod(F.hash("vec_id", "embedding"), F.lit(parts[own]))
-        visits = F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1)))
-        return side.withColumn(own, part).withColumn(other, visits).groupBy("shard", "block")
+    A trial's own copies are left out, since slots of any width find them.
+    """
+    dimension, directions = trials.shape[1], unit(trials)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owners, scores, held = np.empty(0, np.int64), np.empty(0), np.empty((0, dimension))
+        for batch in batches:
+            vectors = np.unique(np.concatenate((held, _matrix(batch["embedding"], dimension))), axis=0)
+            cosines = directions @ unit(vectors).T
+            cosines[cosines > _SAME_DIRECTION] = -np.inf
+            best = np.argpartition(-cosines, min(k, len(vectors)) - 1, axis=1)[:, :k]
+            owners, turns = np.nonzero(np.take_along_axis(cosines, best, axis=1) > -np.inf)
+            scores, held = cosines[owners, best[owners, turns]], vectors[best[owners, turns]]
+        yield pa.record_batch({"trial": owners, "score": scores, "embedding": list_array(list(held), np.float64)})
+
+    turn = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "embedding"))
+    found = (
+        rows.select("embedding")
+        .mapInArrow(nearest, "trial long, score double, embedding array<double>")
+        .groupBy("trial", "embedding")
+        .agg(F.max("score").alias("score"))
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= k)
+        .toArrow()
+    )
+    return _matrix(found["embedding"], dimension), found["trial"].to_numpy()
+
+
+def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
+    """Ties go to the smaller id, so of a vector's copies only the first ``k + 1`` are ever among the ``k`` nearest."""
+    marked = rows.withColumn("mark", F.xxhash64("embedding"))
+    crowded = stored(marked.groupBy("mark").count().where(F.col("count") > k + 1).select("mark"))
+    if crowded.isEmpty():
+        return rows
+    # Spark applies a limit on this number within each task too, ahead of the shuffle.
+    turn = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    copies = joined(marked, crowded, "mark", "left_semi").distinct().withColumn("turn", turn)
+    firsts = stored(copies.where(F.col("turn") <= k + 1).select(*rows.columns))
+    return joined(marked, crowded, "mark", "left_anti").select(*rows.columns).union(firsts)
+
+
+def _search(rows: DataFrame, queries: DataFrame, hashing: HashTables | None, k: int, part_rows: int) -> DataFrame:
+    """Rank the rows in each query's probed buckets, or all rows if there is no ``hashing``."""
+    n_rows, n_queries = rows.count(), queries.count()
+    cells = _cell_count(n_rows, n_queries, hashing, part_rows) if hashing else 1
+    if cells > 1:
+        schema = queries.withColumn("buckets", F.lit(None).cast("array<long>")).schema
+        probed = queries.mapInArrow(partial(_with_probes, hashing), schema)
+        rows, queries = _in_cells(rows, probed, cells, part_rows)
+    else:
+        shards, blocks = (F.lit(max(ceil(count / part_rows), 1)) for count in (n_rows, n_queries))
+        grid = {"cell": F.lit(0), "shards": shards, "blocks": blocks}
+        rows, queries = rows.withColumns(grid), queries.withColumns(grid)
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        part = F.pmod(F.hash("vec_id", "embedding"), F.col(f"{own}s")).cast("int")
+        visits = F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("int") - 1))
+        placed = side.withColumn(own, part).withColumn(other, visits).drop("shards", "blocks")
+        return placed.groupBy("cell", "shard", "block")
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         return _search_shard(shard, block, hashing, k)
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
-        dealt(rows.distinct(), "shard", "block")
+        dealt(rows, "shard", "block")
         .cogroup(dealt(queries, "block", "shard"))
         .applyInArrow(search_shard, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id")
@@ -126,52 +186,101 @@ def _search(rows: DataFrame, queries: DataFrame, hashing: HashTables | None, k:
     )
 
 
+def _cell_count(rows: int, queries: int, hashing: HashTables, part_rows: int) -> int:
+    """One cell, or as many as give each about one shard, whichever shuffles fewer vectors.
+
+    In one cell that number grows with rows times queries, and in many only with rows plus probes.
+    """
+
+    def shuffled(held: int, asked: int, cells: int) -> int:
+        return held * ceil(asked / cells / part_rows) + asked * ceil(held / cells / part_rows)
+
+    entries, probes = rows * len(hashing.offsets), queries * len(hashing.offsets) * len(hashing.perturbations)
+    cells = max(ceil(entries / part_rows), 1)
+    return cells if shuffled(entries, probes, cells) < shuffled(rows, queries, 1) else 1
+
+
+def _in_cells(rows: DataFrame, queries: DataFrame, cells: int, part_rows: int) -> list[DataFrame]:
+    """Repeat the vectors of both sides for each of their buckets, with its ``cell``, ``shards`` and ``blocks``."""
+    cell = F.pmod(F.xxhash64("buckets"), F.lit(cells))
+    sides = [
+        side.withColumn("buckets", F.explode("buckets")).withColumns({"cell": cell, "buckets": F.array("buckets")})
+        for side in (rows, queries)
+    ]
+    shards, blocks = (
+        side.groupBy("cell").agg(F.ceil(F.count("*") / part_rows).alias(name))
+        for side, name in zip(sides, ("shards", "blocks"))
+    )
+    grids = stored(shards.join(blocks, "cell"))
+    return [joined(side, grids, "cell") for side in sides]
+
+
 def _search_shard(shard: pa.Table, block: pa.Table, hashing: HashTables | None, k: int) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(shard) and len(block):
         dimension, ids = len(shard["embedding"][0]), shard["vec_id"].to_numpy()
-        vectors, queries = (rescaled(_matrix(side["embedding"], dimension, np.float64)) for side in (shard, block))
+        vectors, queries = (rescaled(_matrix(side["embedding"], dimension)) for side in (shard, block))
         norms = np.linalg.norm(vectors, axis=1)
         # However ids repeat, this many rows hold k different ones.
         wanted = k + len(ids) - len(np.unique(ids))
-        visits = _candidates(shard, queries, hashing) if hashing else repeat(np.arange(len(ids)))
+        if not hashing:
+            visits = repeat(np.arange(len(ids)))
+        elif "buckets" in block.column_names:
+            visits = _candidates(shard, list_parts(block["buckets"].combine_chunks()))
+        else:
+            visits = _candidates(shard, _probes(hashing, queries))
         for query_id, query, rows in zip(block["vec_id"].to_pylist(), queries, visits):
             rows = rows[ids[rows] != query_id]
-            scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * np.linalg.norm(query))
-            best = _best(scores, ids[rows], wanted)
-            found["query_id"] += [query_id] * len(best)
-            found["vec_id"] += ids[rows[best]].tolist()
-            found["score"] += scores[best].tolist()
+            if len(rows):
+                scores = np.einsum("ij,j->i", vectors[rows], query) / (norms[rows] * np.linalg.norm(query))
+                best = _best(scores, ids[rows], wanted)[:k]
+                found["query_id"] += [query_id] * len(best)
+                found["vec_id"] += ids[rows[best]].tolist()
+                found["score"] += scores[best].tolist()
     return pa.table(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
 
 
-def _candidates(shard: pa.Table, queries: np.ndarray, hashing: HashTables) -> Iterator[np.ndarray]:
-    """For each query, the distinct rows in the buckets that it probes in any table."""
-    tables = len(hashing.offsets)
-    entries = _matrix(shard["buckets"], tables, np.int64).ravel()
+def _candidates(shard: pa.Table, probe_lists: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each list of probes, the distinct rows of the shard that lie in any of those buckets."""
+    held = shard["buckets"].combine_chunks()
+    entries, owners = held.flatten().to_numpy(), np.repeat(np.arange(len(shard)), held.value_lengths())
     order = np.argsort(entries)
     starts = run_starts(entries[order])
-    buckets, sizes, members = entries[order[starts]], np.diff(starts, append=len(order)), order // tables
-    for first in range(0, len(queries), _VECTORS_PER_STEP):
-        for probes in hashing.probes(queries[first : first + _VECTORS_PER_STEP]):
-            probes = np.sort(probes, axis=None)
-            places = np.minimum(np.searchsorted(buckets, probes), len(buckets) - 1)
-            places = places[buckets[places] == probes]
-            seen = np.zeros(len(shard), bool)
-            seen[members[ranges(starts[places], sizes[places])]] = True
-            yield np.flatnonzero(seen)
+    buckets, sizes, members = entries[order[starts]], np.diff(starts, append=len(order)), owners[order]
+    for probes in map(np.sort, probe_lists):
+        places = np.minimum(np.searchsorted(buckets, probes), len(buckets) - 1)
+        places = places[buckets[places] == probes]
+        seen = np.zeros(len(shard), bool)
+        seen[members[ranges(starts[places], sizes[places])]] = True
+        yield np.flatnonzero(seen)
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` highest scores, best first, less those of an id that has come before."""
     lowest = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
     close = np.flatnonzero(scores >= lowest)
-    return close[np.lexsort((ids[close], -scores[close]))[:count]]
+    best = close[np.lexsort((ids[close], -scores[close]))[:count]]
+    return best[np.sort(np.unique(ids[best], return_index=True)[1])]
+
+
+def _probes(hashing: HashTables, queries: np.ndarray) -> Iterator[np.ndarray]:
+    for first in range(0, len(queries), _VECTORS_PER_STEP):
+        yield from map(np.ravel, hashing.probes(queries[first : first + _VECTORS_PER_STEP]))
+
+
+def _with_probes(hashing: HashTables, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the ``buckets`` that each query probes. They far outweigh its vector, so they come in small batches."""
+    for batch in batches:
+        for first in range(0, len(batch), _VECTORS_PER_STEP):
+            part = batch.slice(first, _VECTORS_PER_STEP)
+            probes = _probes(hashing, _matrix(part["embedding"], len(hashing.projections)))
+            yield part.append_column("buckets", list_array(list(probes), np.int64))
 
 
 def _buckets(hashing: HashTables, embeddings: pa.Array) -> pa.Array:
-    return list_array(list(hashing.buckets(_matrix(embeddings, len(hashing.projections), np.float64))), np.int64)
+    return list_array(list(hashing.buckets(_matrix(embeddings, len(hashing.projections)))), np.int64)
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return whole.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(-1, width)
+    return whole.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)

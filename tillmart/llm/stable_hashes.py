@@ -9,9 +9,6 @@ from heapq import heappop, heappush
 
 import numpy as np
 
-# Tuning tries this many vectors of the sample as queries.
-_TRIAL_QUERIES = 256
-
 # The narrowest slot, which holds where nearly all neighbours are copies.
 _MIN_WIDTH = 0.05
 
@@ -49,34 +46,32 @@ class HashTables:
         return (np.floor(positions).astype(np.int64) * self.factors).sum(axis=2) + np.arange(len(self.factors))
 
 
-def tuned_tables(
-    sample: np.ndarray, k: int, recall: float, tables: int, hashes: int, max_probes: int, seed: int
-) -> HashTables:
-    """The narrowest slots, and then the fewest probes, that find this share of the sample's ``k`` nearest.
-
-    Neighbours among all rows are no farther than those in a sample, so they are found at least as often.
-    """
+def random_tables(dimension: int, tables: int, hashes: int, max_probes: int, seed: int) -> HashTables:
+    """Tables of ``hashes`` projections each, with the narrowest slots and all probes, ready to be ``tuned``."""
     random = np.random.default_rng(seed)
-    sample, k = unit(sample), min(k, len(sample) - 1)
-    hashing = HashTables(
-        projections=random.standard_normal((sample.shape[1], tables, hashes)),
+    return HashTables(
+        projections=random.standard_normal((dimension, tables, hashes)),
         offsets=random.random((tables, hashes)),
         factors=random.integers(1 << 32, 1 << 62, (tables, hashes)),
         width=_MIN_WIDTH,
         perturbations=perturbation_sets(hashes, max_probes),
     )
-    if k < 1:
+
+
+def tuned(
+    hashing: HashTables, queries: np.ndarray, neighbours: np.ndarray, owners: np.ndarray, recall: float
+) -> HashTables:
+    """The narrowest slots, and then the fewest probes, that find this share of some known ``neighbours``.
+
+    ``owners`` tells to which of the ``queries`` each neighbour belongs.
+    """
+    if not len(neighbours):
         return hashing
-    queries = sample[:_TRIAL_QUERIES]
-    cosines = queries @ sample.T
-    np.fill_diagonal(cosines, -np.inf)
-    nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-    width = max(np.median(np.linalg.norm(sample[nearest] - queries[:, None], axis=2)), _MIN_WIDTH)
+    width = max(np.median(np.linalg.norm(unit(neighbours) - unit(queries)[owners], axis=1)), _MIN_WIDTH)
     while True:
         hashing = replace(hashing, width=float(width))
-        homes = hashing.buckets(sample[nearest.ravel()]).reshape(len(queries), k, tables, 1)
-        hits = (hashing.probes(queries)[:, None] == homes).any(axis=2)
-        reached = np.logical_or.accumulate(hits, axis=2).mean(axis=(0, 1)) >= recall
+        hits = (hashing.probes(queries)[owners] == hashing.buckets(neighbours)[:, :, None]).any(axis=1)
+        reached = np.logical_or.accumulate(hits, axis=1).mean(axis=0) >= recall
         if reached.any():
             return replace(hashing, perturbations=hashing.perturbations[: reached.argmax() + 1])
         width *= 1.15
