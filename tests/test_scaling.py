@@ -61,6 +61,14 @@ def test_a_salted_join_is_whole_and_balanced(spark, lopsided):
     assert max(task.rows for task in tasks) < ROWS / 5
 
 
+def test_a_hub_whose_edges_lie_in_one_partition_is_spread_by_their_other_end(spark):
+    edges = spark.range(ROWS, numPartitions=1).selectExpr("id AS a", "id DIV 1000000 AS b")
+    with settings(spark, NO_BROADCAST):
+        joined = salted_join(edges, spark.range(3).toDF("b"), Skew(edges).of("b"), spread_by=["a"])
+        tasks = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == ROWS and max(tasks) < ROWS / 3
+
+
 def test_a_salted_join_refuses_keys_of_different_types(spark, lopsided):
     with pytest.raises(TypeError, match="member_id"):
         salted_join(lopsided, spark.range(3).selectExpr("int(id) AS member_id"), Skew(lopsided).of("member_id"))

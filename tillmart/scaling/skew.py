@@ -64,16 +64,16 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(rows.where(~self.matches())).unionByName(hot(rows.where(self.matches())))
 
-    def salted(self, rows: DataFrame) -> DataFrame:
+    def salted(self, rows: DataFrame, spread_by: Sequence[str] = ()) -> DataFrame:
         """Add the salt column, which is 0 unless the row's key is hot.
 
-        The salt follows a row's other ids and its input partition, so that exact copies part too.
-        Unlike a random number, neither changes when a lost task runs again.
+        The salt follows the columns ``spread_by``, by default a row's other ids, and its input partition,
+        so that exact copies part too. Unlike a random number, neither changes when a lost task runs again.
         """
         if not self or self.salt in rows.columns:
             return rows
         other_ids = [name for name in rows.columns if name.endswith("_id") and name not in self.key]
-        piece = F.pmod(F.hash(F.spark_partition_id(), *other_ids), F.lit(self.pieces))
+        piece = F.pmod(F.hash(F.spark_partition_id(), *(spread_by or other_ids)), F.lit(self.pieces))
         return rows.withColumn(self.salt, F.when(self.matches(), piece).otherwise(0))
 
     def shuffled(self, rows: DataFrame) -> DataFrame:
@@ -149,6 +149,7 @@ def salted_join(
     how: str = "left",
     *,
     also_on: Sequence[str] = (),
+    spread_by: Sequence[str] = (),
     nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``summary`` to ``rows`` on ``hot.key``, spreading each hot key over many tasks.
@@ -162,7 +163,7 @@ def salted_join(
         return _join(rows, summary, on, how, nulls_match)
     on.insert(len(hot.key), hot.salt)
     # Without its own shuffle the summary could lend the join its layout by the unsalted key.
-    joined = _join(hot.salted(rows), hot.replicated(summary).repartition(*on), on, how, nulls_match)
+    joined = _join(hot.salted(rows, spread_by), hot.replicated(summary).repartition(*on), on, how, nulls_match)
     return joined if hot.salt in rows.columns else joined.drop(hot.salt)
 
 
