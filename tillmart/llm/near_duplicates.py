@@ -294,8 +294,12 @@ def _at_both_ends(pairs: DataFrame, values: DataFrame) -> DataFrame:
 
 
 def _with_bulk(rows: DataFrame, values: DataFrame, on: str, keys: DataFrame) -> DataFrame:
-    """Join texts, sets or signatures by a salted shuffle. ``keys`` is a stored table that shows which are hot."""
-    return salted_join(rows, values.hint("merge"), Skew(keys).of(on), "inner")
+    """Join texts, sets or signatures by a salted shuffle.
+
+    ``keys`` is a stored table of the narrow columns of ``rows``, which shows the hot ones. Millions of its
+    rows fit into one partition, so a hot key is spread by their values.
+    """
+    return salted_join(rows, values.hint("merge"), Skew(keys).of(on), "inner", spread_by=keys.columns)
 
 
 def _components(links: DataFrame) -> DataFrame:
