@@ -31,6 +31,8 @@ LAYOUTS = [
     "<div class='page with-sidebar'><div>{article}</div><div class=sidebar>{other}</div></div>",
     "<form><table><tr><td>{links}<td>{article}</table></form>",
     "<article>{article}<form><p>{other}</p><input></form><div class=ad>{other}</div></article>",
+    "<div><div>{article}</div><div><h3>12 Comments</h3>" + "<p>{other}" * 12 + "</div></div>",
+    "<article>{article}<section><h2>Kommentare (2)</h2><p>{other}<p>{other}</section></article>",
 ]
 
 
@@ -48,6 +50,7 @@ def model(spark) -> TreeModel:
         ("<p hidden>a<p style='display: none'>b<p>c<button><i>d</i></button><svg><text>e</svg>f", ["cf"]),
         ("</div></b><b><p>a</b>b</p><![odd]><p>c<a href='never closed", ["ab", "c"]),
         ("<pre>x <span class=comment># y</span></pre>&#" + "9" * 5000, ["x # y", "\ufffd"]),
+        ("\ufeff<!doctype html><script src=/a/>x = 1</script><script src='b'/><p>a<svg/>b", ["ab"]),
     ],
 )
 def test_blocks_of_broken_pages(page, blocks):
@@ -71,6 +74,26 @@ def test_marginals_and_gradient_agree_with_enumeration():
     assert model.gradient(evidence, truth).unary == pytest.approx(expected - np.eye(3)[truth])
 
 
+def test_marginals_of_a_large_family_agree_with_enumeration():
+    """Eight leaves weigh as much as six, so each tie is divided by the fourth root of its leaf's message."""
+    random, nodes = np.random.default_rng(1), np.arange(9)
+    forest = Forest(np.minimum(nodes, 1) - 1, np.minimum(nodes, 1))
+    model = TreeModel(random.standard_normal((9, 3)), random.standard_normal((1, 3, 3)))
+    potentials = np.triu(np.exp(model.pairwise[0] + model.unary[:, None]))
+    potentials[1:] /= potentials[1:].sum(axis=2, keepdims=True) ** 0.25
+    expected = np.zeros((9, 3))
+    for states in map(np.array, product(range(3), repeat=9)):
+        expected[nodes, states] += potentials[nodes, states[0] * (nodes > 0), states].prod()
+    found = model.marginals(Evidence(forest, nodes[:, None], np.zeros(9, int)))
+    assert found == pytest.approx(expected / expected.sum(axis=1, keepdims=True))
+
+
+def test_a_heading_in_the_articles_own_flow_does_not_make_it_furniture(spark, model):
+    parts = ["A headline", f"{prose(1, 60)}.", "Comments on the ruling", f"{prose(2, 40)}.", "Comments", f"{prose(3)}."]
+    page = "<article><h1>{}</h1><p>{}<section><h2>{}</h2><p>{}<h3>{}</h3><p>{}</section></article>".format(*parts)
+    assert extract_main_text(spark.createDataFrame([(page,)], "html string"), model).first().text == " ".join(parts)
+
+
 def test_the_article_is_found_in_any_layout(spark, model):
     parts = ["A headline", f"{prose(1, 60)}.", "Short.", "first", "second", f"{prose(2, 40)}."]
     article = "<h1>{}</h1><p>{}<p>{}<ul><li>{}<li>{}</ul><p>{}</p>".format(*parts)

@@ -5,7 +5,7 @@ from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
-# What a node says about itself, by its tag or by the words in its class, id and role.
+# What a node says about itself, by its tag, by the words in its class, id and role, or by its opening heading.
 PLAIN, LANDMARK, NAMED_CONTENT, FURNITURE, NAMED_FURNITURE, NAMED_BOTH, HEADER, TEXT = range(8)
 
 BLOCK_TAGS = (
@@ -43,6 +43,15 @@ FURNITURE_WORDS = frozenset(
     "widget".split()
 )
 
+# Headings that commonly open a section of reader comments, adverts or links to other pages.
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*(?:(?:readers?'? |user |your )?(?:comments?|replies)|leave a (?:comment|reply)|advertisements?|sponsored"
+    r"|related (?:articles|posts|stories)|(?:leser)?kommentare|anzeige|commentaires|publicité|comentarios|publicidad)"
+    r"[\W\d]*",
+    re.I,
+)
+_SUBHEADINGS = frozenset(_TAG_NUMBERS[tag] for tag in _HEADINGS[1:])
+
 _COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\Z))"
 _TAG = r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?"""
 _DECLARATION = r"<[!?/][^>]*+>?"
@@ -77,7 +86,7 @@ class Page(NamedTuple):
 
 def parse_page(html: str) -> Page:
     """Parse a whole page in linear time. Scripts, styles, controls and hidden elements give no text."""
-    builder, position = _Builder(), 0
+    builder, position, html = _Builder(), 0, html.removeprefix("\N{BYTE ORDER MARK}")
     while found := _MARKUP.search(html, position):
         if found.start() > position:
             builder.text(html[position : found.start()])
@@ -90,7 +99,7 @@ def parse_page(html: str) -> Page:
             builder.end(tag)
             continue
         builder.start(tag, attributes)
-        if tag in _RAW and not attributes.endswith("/"):
+        if tag in _RAW and not _closes_itself(attributes):
             closing = _RAW[tag].search(html, position)
             position = closing.end() if closing else len(html)
     builder.text(html[position:])
@@ -135,7 +144,7 @@ class _Builder:
             self._end_implied(tag)
         elif tag == "a":
             self.end(tag)
-        elif attributes.endswith("/"):
+        elif _closes_itself(attributes):
             return
         role, hidden = _described(tag, attributes)
         top, place = self._stack[-1], len(self._stack)
@@ -185,8 +194,17 @@ class _Builder:
             counts = len(text), min(self._link_chars, len(text)), text[-1] in ".!?…。！？", "©" in text
             nodes.append(Node(owner, nodes[owner].depth + 1, nodes[owner].tag, TEXT, *counts))
             self._page.blocks.append(text)
+            if nodes[owner].tag in _SUBHEADINGS and _FURNITURE_HEADING.fullmatch(text):
+                self._name_as_furniture(owner)
         self._parts, self._link_chars = [], 0
 
+    def _name_as_furniture(self, heading: int) -> None:
+        """An element that has no name of its own takes it from the heading that it opens with."""
+        nodes = self._page.nodes
+        section = nodes[heading].parent
+        if 0 < section == heading - 1 and nodes[section].role == PLAIN:
+            nodes[section] = nodes[section]._replace(role=NAMED_FURNITURE)
+
 
 def _pruned(nodes: list[Node]) -> list[Node]:
     """Leave out elements without text, and plain ``div`` elements around a single other, which say nothing."""
@@ -208,6 +226,11 @@ def _pruned(nodes: list[Node]) -> list[Node]:
     return kept
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes[-2:].lstrip("\"' \t\r\n") == "/"
+
+
 def _described(tag: str, attributes: str) -> tuple[int, bool]:
     """An element's role, and whether it is hidden."""
     role = _TAG_ROLES.get(tag, PLAIN)

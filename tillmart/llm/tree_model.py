@@ -2,6 +2,11 @@
 
 Every node is in one of three states. Its features give it a potential for each state, and another
 potential ties it to its parent's state. Many trees are handled at once, level by level.
+
+The model is conditional on the page. In a large family, each tie has one more factor, which depends on
+the parent's state and on the page below the child: the child's upward message to the power of its
+weight less one. That keeps forty comments from counting as forty witnesses. The graph is still a tree,
+so its marginals are exact.
 """
 
 from dataclasses import dataclass
