@@ -74,6 +74,19 @@ def test_tiny_shards_and_crowded_anchors_change_nothing(spark, as_if_huge):
     assert_like_brute_force(rows, 30)
 
 
+@pytest.mark.parametrize(
+    ("length", "shard_bytes", "size", "passage", "places"),
+    [(400, 1 << 18, 300_000, 1000, [280_000, 261_500]), (30, 200, 900, 30, [170, 171, 185, 342, 870])],
+)
+def test_a_passage_repeated_only_across_the_pieces_of_one_text(spark, length, shard_bytes, size, passage, places):
+    """Each text repeats its opening at one place, beside a cut or far behind it. The last repeats nothing."""
+    *fillers, plain = (Random(seed).randbytes(size // 2).hex() for seed in range(len(places) + 1))
+    texts = [text[:at] + text[:passage] + text[at + passage :] for text, at in zip(fillers, places)]
+    rows = find_repeats(documents(spark, [*texts, plain]), length, shard_bytes=shard_bytes).orderBy("doc_id").collect()
+    assert [len(row.spans) for row in rows] == [2] * len(places) + [0]
+    assert_like_brute_force(rows, length)
+
+
 def test_a_cut_through_a_character_leaves_valid_text(spark):
     """The two accented letters begin with the same byte."""
     rows = find_repeats(documents(spark, ["1 repeated é.", "2 repeated è."]), 8).orderBy("doc_id").collect()

@@ -7,8 +7,9 @@ together and merged by binary search.
 
 Runs are cut by *anchor*: the smallest hash of a window's substrings of a fixed length. Equal windows
 have equal anchors, and neighbouring windows mostly share one, so a run travels as one short excerpt
-and a byte for each window. A run whose anchor no other text has stays at home. Hashes only decide
-where bytes are compared, never whether they are equal.
+and a byte for each window. A text is one *piece*, or several if it is longer than a shard, and a run
+whose anchor no other piece has stays at home. Hashes only decide where bytes are compared, never
+whether they are equal.
 """
 
 from collections.abc import Iterable, Iterator
@@ -25,7 +26,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillmart.functions.measures import before
 from tillmart.llm.arrays import (
     GOLDEN,
-    PACK_SIZE,
     SubstringHasher,
     bounds_of,
     list_array,
@@ -77,7 +77,7 @@ def find_repeats(
     data = text_or_empty().cast("binary")
     texts = docs.select(text_digest().alias("digest"), data.alias("data")).where(F.length("data") >= min_bytes)
     distinct = texts.groupBy("digest").agg(F.first("data").alias("data"), F.count("*").alias("copies"))
-    shards = lookup(distinct, _shared_anchors(texts, min_bytes), "digest")
+    shards = lookup(distinct, _shared_anchors(texts, min_bytes, shard_bytes), "digest")
     index = partial(_index_shards, length=min_bytes, shard_bytes=shard_bytes)
     findings = [stored(shards.mapInArrow(index, from_arrow_schema(_FINDINGS)))]
     for level in count(1):
@@ -95,14 +95,15 @@ def find_repeats(
     )
 
 
-def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """For each text that has any, the ``anchors`` which a different text has too."""
-    anchors = batch_function(partial(_anchors_of_texts, length=length), "array<long>")
-    sightings = stored(texts.select("digest", anchors("data").alias("anchors")))
-    sightings = sightings.select("digest", F.explode("anchors").alias("anchor"))
-    text = F.xxhash64("digest")
-    shared = sightings.groupBy("anchor").agg((F.min(text) < F.max(text)).alias("shared")).where("shared")
-    found = joined(sightings, stored(shared.select("anchor")), "anchor", "left_semi")
+def _shared_anchors(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """For each text that has any, the ``anchors`` which a second piece has too, of this text or another."""
+    anchors = batch_function(partial(_anchors_of_pieces, length=length, shard_bytes=shard_bytes), "array<array<long>>")
+    sightings = stored(texts.select("digest", anchors("data").alias("pieces")))
+    sightings = sightings.select("digest", F.posexplode("pieces").alias("piece", "anchors"))
+    sightings = sightings.select("digest", "piece", F.explode("anchors").alias("anchor"))
+    piece = F.xxhash64("digest", "piece")
+    shared = sightings.groupBy("anchor").agg((F.min(piece) < F.max(piece)).alias("shared")).where("shared")
+    found = joined(sightings.drop("piece"), stored(shared.select("anchor")), "anchor", "left_semi")
     return stored(found.groupBy("digest").agg(F.collect_set("anchor").alias("anchors")))
 
 
@@ -218,14 +219,17 @@ class _Shard:
         return part.digest, part.start + position - int(self.bounds[owner])
 
 
-def _anchors_of_texts(texts: pa.Array, length: int) -> pa.Array:
+def _anchors_of_pieces(texts: pa.Array, length: int, shard_bytes: int) -> pa.Array:
+    """For each text, the anchors of each of its pieces, which must be cut just as they are for the shards."""
     anchors_of = _Anchors(length, 0)
 
-    def anchors(text: bytes) -> np.ndarray:
-        found = (anchors_of(piece) for _, piece in pieces(text, PACK_SIZE + length, length - 1))
-        return np.concatenate([each[run_starts(each)] for each in found])
+    def anchors(text: bytes) -> list[np.ndarray]:
+        found = (anchors_of(piece) for _, piece in pieces(text, shard_bytes, length - 1))
+        return [each[run_starts(each)] for each in found]
 
-    return list_array([anchors(text) for text in values_of(texts)], np.int64)
+    by_text = [anchors(text) for text in values_of(texts)]
+    by_piece = list_array([piece for text in by_text for piece in text], np.int64)
+    return pa.ListArray.from_arrays(bounds_of([len(text) for text in by_text]), by_piece)
 
 
 def _index_shards(batches: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
