@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm.support import assert_clashing_columns_survive, documents, prose, with_clashing_columns
 from tests.support import sample_data
+from tillmart.llm import text_signals
 from tillmart.llm.quality import ABSTAIN, GOOD, JUNK, LABELLERS, classify_quality, estimate_accuracies
 from tillmart.llm.queries import quality_scores, read_corpus_table
 from tillmart.llm.text_signals import FEATURE_BITS, RATES, TextReader
@@ -37,6 +38,28 @@ def test_scoring_and_training_see_the_same_features_of_a_whole_text():
     assert TextReader().dot(texts, weights)[1] == pytest.approx(products)
 
 
+@pytest.mark.parametrize("block_size", [150_000, 300_000])
+def test_repeated_phrases_are_counted_over_the_whole_text(block_size):
+    text = prose(3, 60_000)[:block_size] * 10
+    split = text.split()
+    phrases = list(zip(split, split[1:], split[2:]))
+    words, rates = TextReader().rates(pa.array([text]))
+    assert rates[0, RATES.index("repeated_phrase")] == (len(phrases) - len(set(phrases))) / len(split)
+    assert list(words) == [len(split)]
+
+
+@pytest.mark.parametrize("piece_size", [1, 2, 7, 64, 500])
+def test_the_size_of_pieces_changes_no_signal(monkeypatch, piece_size):
+    # Made up for the test: odd words, and words and blanks that span several pieces.
+    odd = f"BUY!! now now | 42 Été… {'aB3#' * 40}?! {' ' * 150}{'ab3#' * 40}?!\n語 a b"
+    repeating = f"{prose(1)} {odd} {prose(2)} {prose(1)} {odd} {prose(1)}"
+    texts = pa.array(["", "a b", repeating, repeating, " " * 70, "now", "x" * 64, "y" * 65, "a " * 200, ""])
+    whole = [*TextReader().rates(texts), *TextReader().features(texts)]
+    monkeypatch.setattr(text_signals, "PACK_SIZE", piece_size)
+    for found, expected in zip([*TextReader().rates(texts), *TextReader().features(texts)], whole):
+        np.testing.assert_array_equal(found, expected)
+
+
 def test_the_verdicts_agree_with_hand_labels(spark):
     folder = sample_data("sf0.01")
     labels = read_corpus_table(spark, folder, "labels").toPandas().set_index("doc_id").quality == 1

@@ -128,3 +128,7 @@ class SubstringHasher:
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(self._powers[: len(values)] * values, out=sums[1:])
         return (sums[stops] - sums[starts]) * self._inverses[starts]
+
+    def joined(self, heads: np.ndarray, head_length: int, tails: np.ndarray) -> np.ndarray:
+        """The hashes of strings of any length, from those of their first ``head_length`` values and of the rest."""
+        return heads + tails * np.uint64(pow(int(self._powers[0]), head_length, 1 << 64))

@@ -1,10 +1,11 @@
 """What the quality classifier sees of a text: a few rates for its labellers, and hashed features for its scorer.
 
-Nothing here depends on a language. Long texts are read in pieces, whose counts add up.
+Nothing here depends on a language. Long texts are read in pieces, and their words and phrases are
+remembered from one piece to the next, so every signal is that of the whole text.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,12 @@ _ECHO_WORDS, _RECENT_WORDS = 2, 64
 # Features are shares of a text's words and so many more, so that a few words are weak evidence.
 _PRIOR_WORDS = 8
 
+# What a word's own characters tell: their number and hash, a bit for each kind, and the kinds of the last two.
+_SPELLING = np.dtype(
+    [("length", np.int64), ("hash", np.uint64), ("kinds", np.uint8), ("last", np.uint8), ("last_but_one", np.uint8)],
+    align=True,
+)
+
 
 class TextReader:
     """Turns batches of texts into signals."""
@@ -78,29 +85,93 @@ class TextReader:
         return sizes, totals / (sizes + _PRIOR_WORDS)
 
     def _words(self, texts: pa.Array) -> Iterator["_Words"]:
-        cut = ((row, piece) for row, text in enumerate(values_of(texts)) for _, piece in pieces(text, PACK_SIZE))
-        for pack in packs(cut, lambda item: len(item[1]) + 1, PACK_SIZE):
+        for pack in packs(enumerate(values_of(texts)), lambda item: len(item[1]) + 1, PACK_SIZE):
             rows, parts = zip(*pack)
-            characters = self._characters(code_points(" ".join((*parts, ""))))
-            yield _Words(characters, np.array(rows), bounds_of([len(part) + 1 for part in parts]), self._hasher)
-
-
-class _Words:
-    """The words of several pieces of text. ``texts`` tells which text each word is from."""
-
-    def __init__(self, characters: np.ndarray, rows: np.ndarray, bounds: np.ndarray, hasher: SubstringHasher) -> None:
+            if len(parts[0]) > PACK_SIZE:
+                yield from self._words_of_long_text(rows[0], parts[0])
+            else:
+                yield self._words_of_short_texts(rows, parts)
+
+    def _words_of_short_texts(self, rows: Sequence[int], texts: Sequence[str]) -> "_Words":
+        starts, spellings = self._spell(" ".join(texts))
+        bounds = bounds_of([len(text) + 1 for text in texts])
+        owners = np.repeat(np.array(rows, np.int64), np.diff(np.searchsorted(starts, bounds)))
+        in_text = mixed(spellings["hash"]) + owners.view(np.uint64) * GOLDEN
+        return _Words(owners, spellings, _gaps(in_text), _gaps(gram_hashes(in_text, 3)))
+
+    def _words_of_long_text(self, row: int, text: str) -> Iterator["_Words"]:
+        words, phrases, latest = _History(), _History(), np.empty(0, np.uint64)
+        for spellings in self._spell_in_pieces(text):
+            hashes = mixed(spellings["hash"])
+            latest = np.concatenate((latest[-2:], hashes))
+            yield _Words(np.full(len(hashes), row), spellings, words.gaps(hashes), phrases.gaps(gram_hashes(latest, 3)))
+
+    def _spell(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts, and its ``_SPELLING``."""
+        characters = self._characters(code_points(text + " "))
         kinds = characters.astype(np.uint8) & (1 << _KIND_BITS) - 1
         edges = np.flatnonzero(np.diff(kinds != _SPACE, prepend=False))
         starts, stops = edges[::2], edges[1::2]
-        piece = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(starts, bounds)))
-        self.texts = rows[piece]
-        self._lengths = stops - starts
-        self._hashes = mixed(hasher(characters.view(np.uint32) >> _KIND_BITS, starts, stops))
-        self._kinds = np.bitwise_or.reduceat(np.uint8(1) << kinds, starts)
-        self._last, self._last_but_one = kinds[stops - 1], kinds[stops - 2]
-        in_piece = self._hashes + piece.view(np.uint64) * GOLDEN
-        self._word_gaps = _gaps(in_piece)
-        self._phrase_gaps = np.concatenate(([0, 0], _gaps(gram_hashes(in_piece, 3))))[: len(starts)]
+        spellings = np.empty(len(starts), _SPELLING)
+        spellings["length"] = stops - starts
+        spellings["hash"] = self._hasher(characters.view(np.uint32) >> _KIND_BITS, starts, stops)
+        spellings["kinds"] = np.bitwise_or.reduceat(np.uint8(1) << kinds, starts)
+        spellings["last"], spellings["last_but_one"] = kinds[stops - 1], kinds[stops - 2]
+        return starts, spellings
+
+    def _spell_in_pieces(self, text: str) -> Iterator[np.ndarray]:
+        """The spellings of the words that end in each piece. A word that is cut waits for its other parts."""
+        head = np.empty(0, _SPELLING)
+        for offset, piece in pieces(text, PACK_SIZE):
+            _, spellings = self._spell(piece)
+            if len(head):
+                word = spellings[:1]
+                word["hash"] = self._hasher.joined(head["hash"], head["length"].item(), word["hash"])
+                word["last_but_one"] = np.where(word["length"] == 1, head["last"], word["last_but_one"])
+                word["kinds"] |= head["kinds"]
+                word["length"] += head["length"]
+            stop = offset + len(piece)
+            is_cut = stop < len(text) and not (text[stop - 1].isspace() or text[stop].isspace())
+            ended, head = np.split(spellings, [len(spellings) - is_cut])
+            yield ended
+
+
+class _History:
+    """Gives the ``_gaps`` of a sequence that comes in parts, by keeping where each value was last seen."""
+
+    def __init__(self) -> None:
+        self._length = 0
+        # Sorted values and their places, oldest first. Only tables of like size merge, so that few values move.
+        self._tables: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def gaps(self, hashes: np.ndarray) -> np.ndarray:
+        gaps, places = _gaps(hashes), self._length + np.arange(len(hashes))
+        for known, last_places in reversed(self._tables):
+            new = np.flatnonzero(gaps == 0)
+            at = np.searchsorted(known, hashes[new]).clip(max=len(known) - 1)
+            gaps[new] = np.where(known[at] == hashes[new], places[new] - last_places[at], 0)
+        self._length += len(hashes)
+        if len(hashes):
+            self._remember(hashes, places)
+        return gaps
+
+    def _remember(self, hashes: np.ndarray, places: np.ndarray) -> None:
+        while self._tables and len(self._tables[-1][0]) <= 2 * len(hashes):
+            hashes, places = map(np.concatenate, zip(self._tables.pop(), (hashes, places)))
+        known, latest = np.unique(hashes[::-1], return_index=True)
+        self._tables.append((known, places[::-1][latest]))
+
+
+class _Words:
+    """The words of several short texts, or of a piece of a long one. ``texts`` tells which text each is from."""
+
+    def __init__(self, texts: np.ndarray, spellings: np.ndarray, gaps: np.ndarray, phrase_gaps: np.ndarray) -> None:
+        self.texts = texts
+        self._lengths, self._hashes, self._kinds = spellings["length"], mixed(spellings["hash"]), spellings["kinds"]
+        self._last, self._last_but_one = spellings["last"], spellings["last_but_one"]
+        self._word_gaps = gaps
+        # A phrase counts at its third word, so the first two have none.
+        self._phrase_gaps = np.pad(phrase_gaps, (len(texts) - len(phrase_gaps), 0))
 
     def flags(self) -> list[np.ndarray]:
         """For each of ``RATES``, which words count towards it."""
