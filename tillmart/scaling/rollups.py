@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.measures import or_zero
 from tillmart.scaling.skew import Transform
+from tillmart.scaling.tasks import sized_tasks, task_count
+from tillmart.sources import materialize
 
 
 def roll_up(
@@ -24,7 +26,8 @@ def roll_up(
 
     Grouping sets with distinct counts would shuffle every row once per level and id. Here ids are
     packed 64 to a word and shuffled at the finest grain only. All levels of a word are then worked
-    out in the task that holds it, and a hot id costs one bit per cell.
+    out in the task that holds it, and a hot id costs one bit per cell. The levels multiply what a task
+    holds, so the words are dealt by the size of the input, and the totals are computed right away.
     """
     totals = rows.groupBy(*cell).agg(*sums)
     words = (
@@ -32,10 +35,10 @@ def roll_up(
         .where("id IS NOT NULL")
         .groupBy(*cell, "counted", F.expr("shiftright(id, 6) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
-        .repartition("counted", "word")
+        .repartition(task_count(rows), "counted", "word")
     )
     counts = to_groups(words).groupBy(*group, "counted", "word").agg(F.bit_count(F.bit_or("bits")).alias("ids"))
-    return (
+    rolled_up = (
         to_groups(totals)
         .unionByName(counts, allowMissingColumns=True)
         .groupBy(*group)
@@ -44,6 +47,8 @@ def roll_up(
             *(or_zero(F.sum(F.when(F.col("counted") == name, F.col("ids")))).alias(name) for name in distinct),
         )
     )
+    with sized_tasks(rows):
+        return materialize(rolled_up)
 
 
 def cube_levels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
