@@ -6,12 +6,14 @@ from datetime import date, datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_tables import odd_tables
 from tests.support import assert_matches_definition, by_key, line, write_table, write_tables
 from tillmart import streaming
 from tillmart.session import settings
 from tillmart.sources import PublishedTable, SchemaError
+from tillmart.streaming.feeds import DEFAULT_REPLAY_DELIVERIES
 from tillmart.streaming.members import purchases_to_rank
 from tillmart.streaming.sales import LATE_LINES_FOLDER
 
@@ -94,6 +96,21 @@ def test_windows_follow_the_stored_clock_and_late_lines_are_set_aside(spark, tmp
     assert sorted(row.order_id for row in late.collect()) == [2, 3, 4]
 
 
+def test_a_replay_keeps_a_file_open_per_delivery_instead_of_sorting(spark, odd_data, monkeypatch):
+    """Spark sorts a partitioned write unless it may keep more files open than there are partitions."""
+    open_files, write = [], DataFrameWriter.parquet
+
+    def noting_open_files(writer, path, **options):
+        if options.get("partitionBy") == "delivery":
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_open_files)
+    windows = streaming.stream_line_sales_windows(spark, odd_data)
+    assert len(open_files) == 1 and open_files[0] > DEFAULT_REPLAY_DELIVERIES
+    assert_matches_definition(windows, odd_data, "stream_line_sales_windows")
+
+
 def test_a_finished_replay_is_not_played_again(spark, odd_data, tmp_path):
     for _ in range(2):
         days = streaming.stream_store_daily_sales(spark, odd_data, str(tmp_path))
