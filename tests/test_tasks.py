@@ -65,3 +65,8 @@ def test_an_input_of_unknown_size_gets_one_task_per_core(spark):
 def test_the_cube_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_by_size):
     with dealt_by_size():
         assert_matches_definition(reports.product_mix_cube(spark, odd_data), odd_data, "product_mix_cube")
+
+
+def test_the_scorecard_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_by_size):
+    with dealt_by_size():
+        assert_matches_definition(reports.sku_role_scorecard(spark, odd_data), odd_data, "sku_role_scorecard")

@@ -17,7 +17,8 @@ from tillmart.operators.sales import effective, list_sales, member_sales, report
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
 from tillmart.scaling.lookups import lookup
 from tillmart.scaling.skew import Skew, salted_join
-from tillmart.sources import Source, read_table
+from tillmart.scaling.tasks import sized_tasks
+from tillmart.sources import Source, materialize, read_table
 from tillmart.views.members import read_profiles
 from tillmart.views.products import catalogued_lines
 
@@ -140,6 +141,11 @@ def sku_buyer_profile(
 def sku_role_scorecard(spark: SparkSession, source: Source, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show each SKU's role per year: winning first purchases, keeping buyers, or selling along with others."""
     order_lines = read_table(spark, source, "order_lines")
+    with sized_tasks(order_lines):
+        return materialize(_sku_roles(order_lines, rules))
+
+
+def _sku_roles(order_lines: DataFrame, rules: Rules) -> DataFrame:
     skew = Skew(order_lines)
 
     def scored(lines: DataFrame) -> DataFrame:
