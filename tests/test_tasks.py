@@ -70,3 +70,8 @@ def test_the_cube_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_by_si
 def test_the_scorecard_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_by_size):
     with dealt_by_size():
         assert_matches_definition(reports.sku_role_scorecard(spark, odd_data), odd_data, "sku_role_scorecard")
+
+
+def test_the_geography_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_by_size):
+    with dealt_by_size():
+        assert_matches_definition(reports.geography_rollup(spark, odd_data), odd_data, "geography_rollup")
