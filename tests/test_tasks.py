@@ -1,6 +1,6 @@
 """Jobs take more tasks as their input grows, whatever the session's own number of partitions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
@@ -8,10 +8,10 @@ from uuid import uuid4
 import pytest
 
 from tests.support import assert_matches_definition
-from tillmart import reports
+from tillmart import plans, reports
 from tillmart.scaling.tasks import MAX_TASKS, TASK_BYTES_SETTING, sized_tasks, task_count
 from tillmart.session import settings, shuffle_partitions
-from tillmart.sources import read_table
+from tillmart.sources import PublishedTable, read_table
 
 
 def stored_bytes(folder: str) -> int:
@@ -75,3 +75,22 @@ def test_the_scorecard_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_
 def test_the_geography_is_dealt_by_the_size_of_its_input(spark, odd_data, dealt_by_size):
     with dealt_by_size():
         assert_matches_definition(reports.geography_rollup(spark, odd_data), odd_data, "geography_rollup")
+
+
+@pytest.fixture
+def partitions_at_each_write(spark, odd_data, monkeypatch) -> Iterator[list[int]]:
+    """The shuffle partitions beyond the session's own under which tables are written, if the lines need one more."""
+    seen, own, write = [], shuffle_partitions(spark), PublishedTable.write_folder
+
+    def noting_partitions(table, *arguments):
+        seen.append(shuffle_partitions(spark) - own)
+        return write(table, *arguments)
+
+    monkeypatch.setattr(PublishedTable, "write_folder", noting_partitions)
+    with settings(spark, {TASK_BYTES_SETTING: str(stored_bytes(odd_data) // (own + 1))}):
+        yield seen
+
+
+def test_every_run_of_the_restart_drill_is_dealt_by_size(spark, odd_data, partitions_at_each_write):
+    assert_matches_definition(plans.sales_mart_restart(spark, odd_data), odd_data, "sales_mart_restart")
+    assert len(partitions_at_each_write) == 3 and min(partitions_at_each_write) > 0

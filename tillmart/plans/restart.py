@@ -13,6 +13,7 @@ from tillmart.functions.measures import money
 from tillmart.plans.late_merge import as_known_at
 from tillmart.plans.mart import build_mart, publish_mart, rebuild_mart
 from tillmart.rules import DEFAULT_RULES, DEFAULT_RUN_TIME, Rules
+from tillmart.scaling.tasks import sized_tasks
 from tillmart.sources import PublishedTable, Source, materialize, open_target, read_tables
 
 DEFAULT_FIRST_RUN_TIME = datetime(2025, 1, 1)
@@ -60,12 +61,13 @@ def sales_mart_restart(
     rebuild_mart(table, as_known_at(tables, first_run_time), first_run_time, rules)
     first = _figures(table, "first")
 
-    refreshed = build_mart(tables, run_time, rules)
-    with suppress(RunStopped):
-        publish_mart(refreshed, StoppingTable(spark, table.folder.path))
-    stopped = _figures(table, "stopped")
+    with sized_tasks(*tables.values()):
+        refreshed = build_mart(tables, run_time, rules)
+        with suppress(RunStopped):
+            publish_mart(refreshed, StoppingTable(spark, table.folder.path))
+        stopped = _figures(table, "stopped")
 
-    publish_mart(refreshed, table)
+        publish_mart(refreshed, table)
     return first.unionByName(stopped).unionByName(_figures(table, "restarted"))
 
 
