@@ -298,6 +298,12 @@ def test_changes_count_copies_and_ignore_load_stamps(mart):
     assert set(changes.collect()) == {("pair", "x", 1, 2), ("guest", "x", 1, 0), ("guest", None, 0, 1)}
 
 
+def test_changed_orders_that_are_too_many_to_broadcast_are_sifted(mart, as_if_huge):
+    changes = mart_changes(mart, mart.where("store_name != 'pair'"))
+    assert "BroadcastHashJoin" in plan_of(changes) and "SortMergeJoin LeftSemi" in plan_of(changes)
+    assert by_key(changes, "store_name", "old_copies", "new_copies") == {"pair": (1, 0)}
+
+
 def test_text_ids_give_the_same_mart_but_only_on_request(spark, scenario, mart, tmp_path):
     tables = read_tables(spark, scenario)
     padded = {**tables, "members": tables["members"].withColumn("member_id", F.expr("' 00' || member_id"))}

@@ -16,7 +16,7 @@ from tests.support import by_key, line, plan_of, write_tables
 from tillmart import mining
 from tillmart.scaling import pairs
 from tillmart.scaling.graphs import connected_components
-from tillmart.scaling.lookups import lookup
+from tillmart.scaling.lookups import lookup, sift
 from tillmart.scaling.scores import with_quantile_scores
 from tillmart.scaling.skew import Skew, keyed_join, salted_join
 from tillmart.session import settings
@@ -90,6 +90,21 @@ def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, lopsided, bu
     assert "Broadcast" not in plan_of(keyed_join(lopsided, cards, Skew(lopsided), "member_id"))
 
 
+@pytest.mark.parametrize(("limit", "most"), [(-1, 10_000), (3200, 400)])
+def test_sifting_loses_no_match_however_small_the_sieve(spark, limit, most):
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 1) AS id")
+    keys = rows.where("id % 100 = 0 OR id IS NULL")
+    with settings(spark, {"spark.tillmart.broadcastBytes": str(limit)}):
+        candidates, others = (part.collect() for part in sift(rows, keys, ["id"]))
+    assert Counter(candidates + others) == Counter(rows.collect())
+    assert set(keys.collect()) <= set(candidates) and len(candidates) <= most
+
+
+def test_texts_are_all_left_to_the_exact_join(spark):
+    rows, keys = (spark.sql(f"SELECT '{text}' COLLATE UTF8_LCASE AS name") for text in "aA")
+    assert [part.count() for part in sift(rows, keys, ["name"])] == [1, 0]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(1000, 2000), 200)
     edges = [tuple(sorted(link)) for link in pairwise(chain)] + [(spoke, 500) for spoke in range(-3, 40)]
