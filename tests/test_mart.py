@@ -319,3 +319,17 @@ def test_a_long_calendar_leaves_every_stage_small_enough_to_compile(spark, scena
     with settings(spark, {**MART_SETTINGS, "spark.sql.adaptive.enabled": "false"}):
         code = plan_of(build_mart(read_tables(spark, scenario), rules=rules), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+
+
+def test_a_merge_of_many_orders_sifts_the_lines_before_it_shuffles_them(spark, odd_data, monkeypatch):
+    written, upsert = [], PublishedTable.upsert
+
+    def noting_plan(table, rows, key):
+        written.append(plan_of(rows))
+        upsert(table, rows, key)
+
+    monkeypatch.setattr(PublishedTable, "upsert", noting_plan)
+    with settings(spark, {"spark.tillmart.broadcastBytes": "64"}):
+        merged = plans.sales_mart_late_merge(spark, odd_data, since=datetime(2023, 6, 8))
+    assert "bit_or" in written[0]
+    assert_matches_definition(merged, odd_data, "sales_mart")

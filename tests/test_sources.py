@@ -160,3 +160,19 @@ def test_validation_publishes_the_failing_lines_whole(spark, table, tmp_path):
     review = table.read()
     assert review.columns == [*SCHEMAS["order_lines"].names, "problems"]
     assert review.select("store_name", "problems").collect() == [("Main", "missing_key,calendar_mismatch,repeated")] * 2
+
+
+def test_rows_that_no_upsert_can_have_replaced_are_read_without_a_shuffle(spark, table):
+    """The keys of the upsert are too many to broadcast. Rows that are not shuffled stay together in one task."""
+    rows = spark.range(20_000, numPartitions=1).withColumn("replaced", F.lit(False))
+    table.replace(rows)
+    table.upsert(rows.where("id % 100 = 0").withColumn("replaced", F.lit(True)), ["id"])
+    beyond_broadcast = {
+        "spark.tillmart.broadcastBytes": "3000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, beyond_broadcast):
+        found = table.read().withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(zip(found.id, found.replaced)) == [(key, key % 100 == 0) for key in range(20_000)]
+    assert found.task.value_counts().max() > 18_000
