@@ -94,3 +94,8 @@ def partitions_at_each_write(spark, odd_data, monkeypatch) -> Iterator[list[int]
 def test_every_run_of_the_restart_drill_is_dealt_by_size(spark, odd_data, partitions_at_each_write):
     assert_matches_definition(plans.sales_mart_restart(spark, odd_data), odd_data, "sales_mart_restart")
     assert len(partitions_at_each_write) == 3 and min(partitions_at_each_write) > 0
+
+
+def test_refreshes_and_merges_under_a_catalog_name_are_dealt_by_size(spark, odd_data, partitions_at_each_write):
+    assert_matches_definition(plans.named_mart_table(spark, odd_data), odd_data, "named_mart_table")
+    assert len(partitions_at_each_write) == 3 and min(partitions_at_each_write) > 0
