@@ -4,6 +4,7 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,13 @@ def test_a_refresh_leaves_no_stale_rows(spark, mart, no_data, tmp_path):
     assert (emptied.columns, emptied.count()) == (MART_COLUMNS, 0)
 
 
+def test_files_keep_statistics_for_dates_and_ids_but_not_for_labels(mart):
+    group = pq.read_metadata(mart.inputFiles()[0]).row_group(0)
+    kept = {column.path_in_schema for column in map(group.column, range(group.num_columns)) if column.is_stats_set}
+    assert {"txn_date", "order_id", "store_id", "sku_id"} <= kept
+    assert not {"audience", "sale_type", "basket_other_sku"} & kept
+
+
 def test_a_faulty_source_stops_the_job_before_it_writes(spark, scenario, tmp_path):
     tables = read_tables(spark, scenario)
     with pytest.raises(SchemaError, match="city_tier is missing"):
