@@ -266,6 +266,19 @@ def test_the_plan_shuffles_whole_lines_twice_and_stays_in_the_jvm(spark):
     assert "EqualTo(is_list_sale,1)" in plan and "ingest_ts" not in plan
 
 
+@pytest.mark.parametrize("hot_key_rows", ["2", "50000"])
+@pytest.mark.parametrize(("hashed_rows", "sorted_joins"), [("1000000", 0), ("1", 3)])
+def test_whole_lines_are_sorted_for_a_join_only_if_a_task_has_too_many_rows_to_hash(
+    spark, odd_data, hot_key_rows, hashed_rows, sorted_joins
+):
+    limits = {"spark.tillmart.hotKeyRows": hot_key_rows, "spark.tillmart.hashedRows": hashed_rows}
+    with settings(spark, {**MART_SETTINGS, **NO_PLANNED_BROADCAST, **limits}):
+        rows = build_mart(read_tables(spark, odd_data))
+        joined = re.findall(r"\) SortMergeJoin\n(?:.+\n)+\n\(\d+\) Project\n(.*)", plan_of(rows))
+        assert sum("store_name" in columns for columns in joined) == sorted_joins
+        assert_matches_definition(rows, odd_data, "sales_mart")
+
+
 def test_guests_stay_spread_when_only_an_order_is_hot(spark, scenario):
     """A third of the lines are one order of many cards and payments, and a quarter of the others are guests'."""
     tables = read_tables(spark, scenario)

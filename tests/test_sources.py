@@ -146,6 +146,36 @@ def test_a_catalog_name_follows_every_write_and_needs_no_replaced_file(spark, tm
     assert reader.table("named_pairs").count() == 4
 
 
+@pytest.mark.parametrize(
+    ("key_type", "limit", "join", "sifted"),
+    [
+        ("int", 10**6, "BroadcastHashJoin", False),
+        ("int", 64, "SortMergeJoin", True),
+        ("string", 64, "SortMergeJoin", False),
+    ],
+)
+def test_a_catalog_name_drops_replaced_rows_by_the_measured_size_of_their_keys(
+    spark, tmp_path, key_type, limit, join, sifted
+):
+    """The reader's own threshold points the other way. In a sieve of two words, many keys share a bit."""
+
+    def numbered(count: int, value: str) -> DataFrame:
+        return spark.range(count).selectExpr(f"{key_type}(nullif(id, 0)) AS k", f"'{value}' AS v")
+
+    table, reader = PublishedTable(spark, str(tmp_path), f"sized_pairs_{key_type}"), spark.newSession()
+    reader.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1" if join == "BroadcastHashJoin" else "1g")
+    with settings(spark, {"spark.tillmart.broadcastBytes": str(limit)}):
+        table.replace(numbered(500, "old"), partition_by=["v"])
+        table.upsert(numbered(50, "new"), ["k"])
+    shown = reader.table(table.catalog_name)
+    plan = plan_of(shown, "simple")
+    assert [join in step for step in plan.splitlines() if "LeftAnti" in step] == [True]
+    assert ("bit_or" in plan) == sifted
+    assert by_key(shown.withColumn("k", F.col("k").cast("int")), "k", "v") == {
+        key or None: "new" if key < 50 else "old" for key in range(500)
+    }
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
