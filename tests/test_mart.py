@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_definition, by_key, line, plan_of, sample_data, write_tables
 from tillmart import Band, Campaign, Rules, plans, quality, reports, views
+from tillmart.plans import late_merge
 from tillmart.plans.change_feed import mart_changes
 from tillmart.plans.late_merge import as_known_at, merge_delivery
 from tillmart.plans.mart import MART_COLUMNS, MART_SETTINGS, build_mart, publish_mart
@@ -354,3 +355,27 @@ def test_a_merge_of_many_orders_sifts_the_lines_before_it_shuffles_them(spark, o
         merged = plans.sales_mart_late_merge(spark, odd_data, since=datetime(2023, 6, 8))
     assert "bit_or" in written[0]
     assert_matches_definition(merged, odd_data, "sales_mart")
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+def test_a_merge_works_out_only_the_profiles_of_its_buyers(spark, tmp_path, monkeypatch, broadcast_bytes):
+    """Member 2 has no late line, but shares an order that has one. Member 3 is not affected."""
+    profiled, label_orders = {}, late_merge.label_orders
+
+    def noting_members(whole_orders, tables, *arguments):
+        for name in ("members", "birthday_history"):
+            profiled[name] = sorted(row.member_id for row in tables[name].collect())
+        return label_orders(whole_orders, tables, *arguments)
+
+    monkeypatch.setattr(late_merge, "label_orders", noting_members)
+    child = {"person_type": 2, "status": 1, "birthday": date(2020, 1, 1)}
+    folder = write_tables(
+        tmp_path,
+        order_lines=[line(1, 1, 2, "2025-08-02"), line(1, 2, 2, "2025-07-30"), line(2, 3, 2, "2024-03-01")],
+        members=[{"member_id": member, "gender_code": 1} for member in (1, 2, 3)],
+        birthday_history=[{"member_id": member, **child} for member in (2, 2, 3)],
+    )
+    with settings(spark, {"spark.tillmart.broadcastBytes": broadcast_bytes}):
+        merged = plans.sales_mart_late_merge(spark, folder)
+    assert profiled == {"members": [1, 2], "birthday_history": [2, 2]}
+    assert_matches_definition(merged, folder, "sales_mart")
