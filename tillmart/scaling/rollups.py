@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.functions.measures import or_zero
-from tillmart.scaling.skew import Transform
+from tillmart.scaling.skew import Skew, Transform, keyed_join
 from tillmart.scaling.tasks import sized_tasks, task_count
 from tillmart.sources import materialize
 
@@ -27,28 +27,34 @@ def roll_up(
     Grouping sets with distinct counts would shuffle every row once per level and id. Here ids are
     packed 64 to a word and shuffled at the finest grain only. All levels of a word are then worked
     out in the task that holds it, and a hot id costs one bit per cell. The levels multiply what a task
-    holds, so the words are dealt by the size of the input, and the totals are computed right away.
+    holds, so the words are dealt by the size of the input and carry a group's number in place of its
+    names. The totals are computed right away.
     """
     totals = rows.groupBy(*cell).agg(*sums)
+    ids = F.posexplode(F.array(*(column.cast("long") for column in distinct.values()))).alias("counted", "id")
     words = (
-        rows.unpivot(list(cell), [ids.alias(name) for name, ids in distinct.items()], "counted", "id")
+        rows.select(*cell, ids)
         .where("id IS NOT NULL")
         .groupBy(*cell, "counted", F.expr("shiftright(id, 6) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
         .repartition(task_count(rows), "counted", "word")
     )
-    counts = to_groups(words).groupBy(*group, "counted", "word").agg(F.bit_count(F.bit_or("bits")).alias("ids"))
-    rolled_up = (
-        to_groups(totals)
-        .unionByName(counts, allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in totals.schema[len(cell) :]),
-            *(or_zero(F.sum(F.when(F.col("counted") == name, F.col("ids")))).alias(name) for name in distinct),
-        )
-    )
+    added = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in totals.schema[len(cell) :]]
+    found = [F.sum(F.when(F.col("counted") == place, F.col("ids"))).alias(name) for place, name in enumerate(distinct)]
     with sized_tasks(rows):
-        return materialize(rolled_up)
+        placed = to_groups(totals.withColumn("_cell", F.struct(*cell)))
+        # Stored, so that every later step sees the same numbers.
+        placed = materialize(placed.withColumn("_number", F.monotonically_increasing_id()))
+        groups = placed.groupBy(*group).agg(F.min("_number").alias("_group"), *added)
+        counts = (
+            keyed_join(words, _groups_of_cells(placed, groups, group), Skew(rows), cell, "inner", nulls_match=True)
+            .groupBy("_group", "counted", "word")
+            .agg(F.bit_count(F.bit_or("bits")).alias("ids"))
+            .groupBy("_group")
+            .agg(*found)
+        )
+        rolled_up = groups.join(counts, "_group", "left").drop("_group")
+        return materialize(rolled_up.withColumns({name: or_zero(name) for name in distinct}))
 
 
 def cube_levels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
@@ -63,3 +69,9 @@ def cube_levels(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
             for bit, name in enumerate(reversed(dimensions))
         }
     )
+
+
+def _groups_of_cells(placed: DataFrame, groups: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each cell with the number of every group that it lies in. Nulls are equal."""
+    same = [F.col(f"placed.{name}").eqNullSafe(F.col(f"groups.{name}")) for name in group]
+    return materialize(placed.alias("placed").join(groups.alias("groups"), same).select("_cell.*", "_group"))
