@@ -31,21 +31,34 @@ def with_converted_ids(table: str, rows: DataFrame) -> DataFrame:
 
 
 def id_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each id of tables as they are stored, its number of rows and of the ``spellings`` that conversion unites."""
+    """For each id of tables as they are stored, its number of rows and of the ``spellings`` that conversion unites.
 
-    def both_forms(name: str) -> Column:
-        spelling = F.col("stored")[name].cast("string")
-        return F.struct(F.lit(name).alias("id_column"), F.col(name).alias("id_value"), spelling.alias("spelling"))
+    Nearly every id is an entry in a hash table, so the entries are kept narrow: a number stands for the
+    table and column, and a spelling is only written out where it differs from the id's plain digits.
+    """
+    columns = [(table, name) for table in tables for name in _id_columns(table)]
+
+    def both_forms(table: str, name: str) -> Column:
+        if isinstance(tables[table].schema[name].dataType, T.IntegralType):
+            spelling = F.lit(None).cast("string")
+        else:
+            spelling = F.nullif(F.col("stored")[name].cast("string"), F.col(name).cast("string"))
+        place = F.lit(columns.index((table, name)))
+        return F.struct(place.alias("place"), F.col(name).alias("id_value"), spelling.alias("spelling"))
 
     def listed(table: str, rows: DataFrame) -> DataFrame:
         names = _id_columns(table)
         loaded = with_converted_ids(table, rows.withColumn("stored", F.struct(*names)))
-        return loaded.select(F.lit(table).alias("table_name"), F.inline(F.array(*map(both_forms, names))))
+        return loaded.select(F.inline(F.array(*(both_forms(table, name) for name in names))))
 
+    table_name, id_column = (F.lit(list(names))[F.col("place")] for names in zip(*columns))
     counted = (
         reduce(DataFrame.union, (listed(table, rows) for table, rows in tables.items()))
-        .groupBy("table_name", "id_column", "id_value")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("spelling").alias("spellings"))
+        .groupBy("place", "id_value", "spelling")
+        .count()
+        .groupBy("place", "id_value")
+        .agg(F.sum("count").alias("row_count"), F.count("id_value").alias("spellings"))
+        .select(table_name.alias("table_name"), id_column.alias("id_column"), "id_value", "row_count", "spellings")
     )
     with sized_tasks(*tables.values()):
         return materialize(counted)
